@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
 from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
-from churnkit.operators import filters
+from churnkit.operators import filters, quality, reports, trends
+from churnkit.schemas import TABLE_NAMES
 from churnkit.sources import tables
 
 
@@ -193,3 +194,83 @@ def model_table_history_only(
         keep_key=True,
         features_before_cutoff=True,
     )
+
+
+# ------------------------------------------------------- quality reports
+def subscription_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.subscription_id_conflicts(tables.subscriptions(spark, data_dir))
+
+
+def orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphans(tables.credit(spark, data_dir), tables.subscriptions(spark, data_dir))
+
+
+def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphans(tables.delivery(spark, data_dir), tables.subscriptions(spark, data_dir))
+
+
+def subscribers_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.subscribers_without_profile(
+        tables.subscriptions(spark, data_dir), tables.customers(spark, data_dir)
+    )
+
+
+def code_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.code_width_violations(
+        {name: tables.read_table(spark, data_dir, name) for name in TABLE_NAMES}
+    )
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile({name: tables.read_table(spark, data_dir, name) for name in TABLE_NAMES})
+
+
+# --------------------------------------------------------------- reports
+def rank_complainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rank_complainers(tables.complaints(spark, data_dir))
+
+
+def rank_complainers_before_cutoff(
+    spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF
+) -> DataFrame:
+    return reports.rank_complainers_before_cutoff(tables.complaints(spark, data_dir), cutoff)
+
+
+def churn_rate_by_product(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return reports.churn_rate_by_product(tables.subscriptions(spark, data_dir), cutoff)
+
+
+def churn_rate_by_district(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return reports.churn_rate_by_district(
+        tables.subscriptions(spark, data_dir), tables.customers(spark, data_dir), cutoff
+    )
+
+
+def renewal_share_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.renewal_share_by_formula(
+        tables.subscriptions(spark, data_dir), tables.formula(spark, data_dir)
+    )
+
+
+def returning_churners(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return reports.returning_churners(tables.subscriptions(spark, data_dir), cutoff)
+
+
+def feature_stats_by_label(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return reports.feature_stats_by_label(model_table(spark, data_dir, cutoff))
+
+
+def approx_subscribers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_subscribers_per_product(tables.subscriptions(spark, data_dir))
+
+
+def approx_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_lifetime_quantiles(tables.subscriptions(spark, data_dir))
+
+
+def active_subscribers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.active_subscribers_per_day(tables.subscriptions(spark, data_dir))
+
+
+def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.churn_rate_by_month(tables.subscriptions(spark, data_dir))
