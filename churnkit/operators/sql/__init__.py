@@ -1,20 +1 @@
-"""Reference SQL (DuckDB dialect) stating what each named query returns.
-
-Each ``<query>.sql`` file here is an independent statement of a query's
-result over the stored tables registered as views under their own names,
-used by the test suite to check the Spark implementation.
-"""
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+"""Reference SQL (DuckDB dialect) for the operator queries; see ``churnkit.reference``."""

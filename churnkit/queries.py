@@ -16,8 +16,10 @@ from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
 from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
 from churnkit.operators import filters, quality, reports, trends
-from churnkit.schemas import TABLE_NAMES
-from churnkit.sources import tables
+from churnkit.modeling import evaluation, model
+from churnkit.plans import ingest, loading, merge, storage, training
+from churnkit.schemas import TABLE_NAMES, TABLE_SCHEMAS
+from churnkit.sources import catalog, feed, tables
 
 
 # ---------------------------------------------------------------- filters
@@ -274,3 +276,149 @@ def active_subscribers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.churn_rate_by_month(tables.subscriptions(spark, data_dir))
+
+
+# ------------------------------------------------------ delivered files
+def _load(spark: SparkSession, data_dir: str, table: str, text_zip: bool = False) -> DataFrame:
+    out_dir = storage.new_run_dir(spark, f"load_{table}")
+    return loading.load_delivered_files(spark, tables.read_feed_lines(spark, data_dir), table, out_dir, text_zip)
+
+
+def load_customers_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "customers")
+
+
+def load_formula_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "formula")
+
+
+def load_subscriptions_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "subscriptions")
+
+
+def load_delivery_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "delivery")
+
+
+def load_complaints_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "complaints")
+
+
+def load_credit_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "credit")
+
+
+def load_customers_text_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "customers", text_zip=True)
+
+
+def rejected_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.rejected_files(tables.read_feed_lines(spark, data_dir))
+
+
+def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.resent_files(tables.read_feed_lines(spark, data_dir))
+
+
+def merge_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.merge_updates_job(
+        spark,
+        tables.subscriptions(spark, data_dir),
+        tables.read_feed_lines(spark, data_dir),
+        "subscriptions",
+        storage.new_run_dir(spark, "merge_subscriptions"),
+    )
+
+
+def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.merge_updates_job(
+        spark,
+        tables.customers(spark, data_dir),
+        tables.read_feed_lines(spark, data_dir),
+        "customers",
+        storage.new_run_dir(spark, "merge_customers"),
+    )
+
+
+def ingest_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_feed_batches(
+        spark, tables.read_feed_lines(spark, data_dir), storage.new_run_dir(spark, "ingest")
+    )
+
+
+def recreate_subscriptions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The name first refers to the stored rows, as after an earlier load.
+    tables.subscriptions(spark, data_dir).createOrReplaceTempView("subscriptions")
+    run_dir = storage.new_run_dir(spark, "catalog")
+    return catalog.recreate_table(spark, "subscriptions", TABLE_SCHEMAS["subscriptions"], run_dir)
+
+
+# -------------------------------------------------------------- modelling
+def _model_rows(spark: SparkSession, data_dir: str, cutoff: DateLike) -> DataFrame:
+    return model_table(spark, data_dir, cutoff)
+
+
+def split_train_test(
+    spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF, test_fraction: float = 0.25, seed: int = 4
+) -> DataFrame:
+    rows = _model_rows(spark, data_dir, cutoff)
+    return model.split_train_test(rows, "customerid", test_fraction, seed).select("customerid", "is_test")
+
+
+def fit_churn_model(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    fitted = model.fit_churn_model(_model_rows(spark, data_dir, cutoff))
+    fitted.write().overwrite().save(storage.new_run_dir(spark, "churn_model"))
+    return model.coefficients(spark, fitted)
+
+
+def predict_churn(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    rows = _model_rows(spark, data_dir, cutoff)
+    return model.predict_churn(model.fit_churn_model(rows), rows)
+
+
+def model_accuracy(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return evaluation.accuracy(predict_churn(spark, data_dir, cutoff))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return evaluation.confusion_matrix(predict_churn(spark, data_dir, cutoff))
+
+
+def class_balance(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return evaluation.class_balance(_model_rows(spark, data_dir, cutoff))
+
+
+def constant_baseline(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return evaluation.constant_baseline(_model_rows(spark, data_dir, cutoff))
+
+
+def baseline_confusion_matrix(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return evaluation.baseline_confusion_matrix(_model_rows(spark, data_dir, cutoff))
+
+
+def baseline_scores(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return evaluation.baseline_scores(predict_churn(spark, data_dir, cutoff))
+
+
+def evaluation_report(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return training.holdout_evaluation(_model_rows(spark, data_dir, cutoff)).report
+
+
+def train_and_evaluate_churn_model(
+    spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF
+) -> DataFrame:
+    return training.train_and_evaluate_job(
+        spark, _model_rows(spark, data_dir, cutoff), storage.new_run_dir(spark, "train_and_evaluate")
+    )
+
+
+def score_customers_at_later_cutoff(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: DateLike = DEFAULT_CUTOFF,
+    score_date: DateLike = "2011-01-05",
+) -> DataFrame:
+    subs = tables.subscriptions(spark, data_dir)
+    credit = tables.credit(spark, data_dir)
+    complaints = tables.complaints(spark, data_dir)
+    return training.score_at_later_cutoff(subs, credit, complaints, cutoff, score_date)
