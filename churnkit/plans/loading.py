@@ -10,12 +10,18 @@ from churnkit.sources import feed as feedmod
 
 
 def load_delivered_files(
-    spark: SparkSession, feed: DataFrame, table: str, out_dir: str, text_zip: bool = False
+    spark: SparkSession,
+    feed: DataFrame,
+    table: str,
+    out_dir: str,
+    text_zip: bool = False,
+    keep_arrival: bool = False,
 ) -> DataFrame:
     """Validate every delivered file of ``table``; write the accepted rows as the
     typed table ``<out_dir>/<table>`` (replacing an earlier one), the rejected
     files' report ``<out_dir>/<table>_rejected_files`` and their raw lines
-    ``<out_dir>/<table>_rejected_lines``.  Returns the typed table as stored.
+    ``<out_dir>/<table>_rejected_lines``.  Returns the typed table as stored
+    (with ``received_at`` too when ``keep_arrival``, for upserts).
     """
     name = f"{table}_text_zip" if text_zip else table
     parsed = feedmod.parse_lines(feed, table, text_zip)
@@ -29,5 +35,6 @@ def load_delivered_files(
     write_table(quarantined, f"{out_dir}/{name}_rejected_lines")
     cols = [n for n, _, _ in feedmod.column_specs(table, text_zip)]
     accepted = parsed.join(rejected.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_anti")
-    write_table(accepted.select(*cols, "batch_id", "line_no"), f"{out_dir}/{name}")
+    extra = ["received_at"] if keep_arrival else []
+    write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{name}")
     return spark.read.parquet(f"{out_dir}/{name}")

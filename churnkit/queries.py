@@ -17,9 +17,10 @@ from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
 from churnkit.operators import filters, quality, reports, trends
 from churnkit.modeling import evaluation, model
-from churnkit.plans import ingest, loading, merge, storage, training
+from churnkit.plans import ingest, loading, merge, pipeline, storage, training
 from churnkit.schemas import TABLE_NAMES, TABLE_SCHEMAS
 from churnkit.sources import catalog, feed, tables
+from churnkit.streaming import feed_stream
 
 
 # ---------------------------------------------------------------- filters
@@ -422,3 +423,40 @@ def score_customers_at_later_cutoff(
     credit = tables.credit(spark, data_dir)
     complaints = tables.complaints(spark, data_dir)
     return training.score_at_later_cutoff(subs, credit, complaints, cutoff, score_date)
+
+
+# -------------------------------------------------------------- streaming
+def stream_subscription_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = feed_stream.FeedFileStream(spark, "subscriptions", storage.new_run_dir(spark, "stream_subscriptions"))
+    return stream.run(tables.table_path(data_dir, "feed_lines"))
+
+
+def stream_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = storage.new_run_dir(spark, "stream_complaints")
+    loader = feed_stream.FeedFileStream(spark, "complaints", f"{work}/load")
+    loader.run(tables.table_path(data_dir, "feed_lines"))
+    return feed_stream.stream_complaint_counts(spark, loader.output, f"{work}/counts")
+
+
+# ------------------------------------------------------------------- jobs
+def build_churn_labels_job(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return pipeline.build_churn_labels_job(
+        spark, tables.subscriptions(spark, data_dir), storage.new_run_dir(spark, "labels"), cutoff
+    )
+
+
+def build_model_table_job(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return pipeline.build_model_table_job(
+        spark,
+        tables.subscriptions(spark, data_dir),
+        tables.credit(spark, data_dir),
+        tables.complaints(spark, data_dir),
+        storage.new_run_dir(spark, "model_table"),
+        cutoff,
+    )
+
+
+def churn_end_to_end_run(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return pipeline.churn_end_to_end_run(
+        spark, data_dir, tables.read_feed_lines(spark, data_dir), storage.new_run_dir(spark, "churn_run"), cutoff
+    )

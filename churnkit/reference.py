@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what a named query returns.
 
 Each ``<query>.sql`` file sits in the ``sql`` folder beside the code of its
-query (``churnkit/operators/sql`` or ``churnkit/sources/sql``).  The
+query (``churnkit/operators/sql``, ``churnkit/sources/sql`` or
+``churnkit/plans/sql``).  The
 statements read the stored tables registered as views under their own
 names; the test suite runs them in DuckDB and compares the results with
 the Spark queries.
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("churnkit.operators.sql", "churnkit.sources.sql")
+PACKAGES = ("churnkit.operators.sql", "churnkit.sources.sql", "churnkit.plans.sql")
 
 
 def reference_sql(name: str) -> str:
