@@ -69,7 +69,7 @@ def parse_lines(feed: DataFrame, table: str, text_zip: bool = False) -> DataFram
     texts = lines.select(
         "batch_id", "source_file", "line_no", "received_at",
         shape_ok.alias("_shape"),
-        *[unquote(F.element_at(F.col("_raw"), i + 1)).alias(f"_t{i}") for i in range(len(specs))],
+        *[unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1))).alias(f"_t{i}") for i in range(len(specs))],
     )
     values, oks = [], []
     for i, (name, kind, width) in enumerate(specs):

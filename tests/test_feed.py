@@ -62,6 +62,7 @@ def test_quoting_and_widths(spark):
             "k3;;RB;20100105;COM;2;3",
         ],
         (2, "credit.txt"): [header, "k4;s;CRX;05/01/2010;COM;1;1", "k5;s;CR;05/01/2010;COM;1;1"],
+        (3, "credit.txt"): [header, "k6;s;CR", "k7;s;CR;05/01/2010;COM;1;1;9"],
     }
     fl = feed_frame(spark, files)
     got = {r.creditid: r for r in feed.load_file(fl, "credit").collect()}
@@ -71,7 +72,10 @@ def test_quoting_and_widths(spark):
     assert got["k2"].actiontype == "CR "
     assert got["k3"].subscriptionid is None and got["k3"].line_no == 5
     rejected = feed.rejected_files(fl).collect()
-    assert [(r.batch_id, r.source_file, r.first_bad_line, r.bad_lines) for r in rejected] == [(2, "credit.txt", 2, 1)]
+    assert sorted((r.batch_id, r.source_file, r.first_bad_line, r.bad_lines) for r in rejected) == [
+        (2, "credit.txt", 2, 1),
+        (3, "credit.txt", 2, 2),
+    ]
 
 
 def test_text_zip_keeps_leading_zero(spark):
