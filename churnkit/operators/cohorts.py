@@ -84,12 +84,16 @@ def customer_summary(
 
 def null_customer_facts(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> tuple[Column, Column]:
     """Scalar columns ``(null_active, null_late)``: does the active set, or the
-    late-joiner set, contain the NULL customer?"""
+    late-joiner set, contain the NULL customer?  Both come from one scalar
+    subquery over the NULL-customer rows (one narrow scan)."""
     facts = subs.where(F.col("customerid").isNull()).agg(
-        F.coalesce(F.max(is_active(cutoff)), F.lit(False)).alias("null_active"),
-        F.coalesce(F.min("startdate") > date_lit(cutoff), F.lit(False)).alias("null_late"),
+        F.struct(
+            F.coalesce(F.max(is_active(cutoff)), F.lit(False)).alias("null_active"),
+            F.coalesce(F.min("startdate") > date_lit(cutoff), F.lit(False)).alias("null_late"),
+        ).alias("facts")
     )
-    return facts.select("null_active").scalar(), facts.select("null_late").scalar()
+    both = facts.scalar()
+    return both.getField("null_active"), both.getField("null_late")
 
 
 def _churned(summary: DataFrame, null_active: Column, null_late: Column) -> Column:

@@ -45,20 +45,29 @@ def flag_keys(df: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame
 def left_join_null_safe(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str
 ) -> DataFrame:
-    """``left LEFT JOIN right ON left_key = right_key`` keeping left's columns first.
+    """``left LEFT JOIN right ON left_key = right_key`` with left's columns first.
 
-    Left rows with a NULL key can match nothing; they bypass the shuffle and
-    are unioned back with NULL right columns, so a mass of NULL keys never
-    lands in one join partition.
+    A left row with a NULL key matches nothing, but a plain shuffle would send
+    every such row to the one partition that NULL hashes to.  The join key is
+    therefore the pair (key is NULL, key or a per-row salt): right keys always
+    carry ``false``, so salted rows still match nothing, and they spread
+    evenly over the partitions.  One scan of each side.
     """
-    right_cols = [c for c in right.columns]
-    nulls = left.where(F.col(left_key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    salt = F.monotonically_increasing_id().cast("string")
+    keyed = left.select(
+        "*",
+        F.col(left_key).isNull().alias("_lnull"),
+        F.coalesce(F.col(left_key), salt).alias("_lkey"),
     )
-    matched = left.where(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == F.col(right_key), "left"
-    ).select(*left.columns, *right_cols)
-    return matched.unionByName(nulls)
+    right_keyed = right.select(
+        "*", F.lit(False).alias("_rnull"), F.col(right_key).alias("_rkey")
+    ).where(F.col("_rkey").isNotNull())
+    joined = keyed.join(
+        right_keyed,
+        (F.col("_lnull") == F.col("_rnull")) & (F.col("_lkey") == F.col("_rkey")),
+        "left",
+    )
+    return joined.select(*[keyed[c] for c in left.columns], *[right_keyed[c] for c in right.columns])
 
 
 def attach_features(base: DataFrame, features: list[DataFrame], key: str = "customerid") -> DataFrame:
