@@ -64,15 +64,32 @@ def split_train_test(
 
 
 def fit_churn_model(
-    train: DataFrame, c: float = 1.0, max_iter: int = 10000, tol: float = 1e-9
+    train: DataFrame,
+    c: float = 1.0,
+    max_iter: int = 10000,
+    tol: float = 1e-9,
+    rows_per_partition: int = 1_000_000,
 ) -> PipelineModel:
-    """Fit the L2-penalised logistic regression on complete rows of ``train``."""
+    """Fit the L2-penalised logistic regression on complete rows of ``train``.
+
+    Every L-BFGS iteration is one pass over the training rows, so they are
+    cached, and re-split into about ``rows_per_partition`` rows per partition:
+    enough tasks for a large table, and no per-iteration cost of many
+    near-empty tasks for a small one.
+    """
     rows = with_numeric_features(complete_rows(train)).select(*FEATURES, "label")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    sized = None
     try:
         n = rows.count()
         if n == 0:
             raise ValueError("no complete training rows")
+        parts = max(1, -(-n // rows_per_partition))
+        sized = rows.repartition(parts) if parts != rows.rdd.getNumPartitions() else rows
+        if sized is not rows:
+            sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
+            sized.count()
+            rows.unpersist()
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         lr = LogisticRegression(
             featuresCol="features",
@@ -84,9 +101,11 @@ def fit_churn_model(
             maxIter=max_iter,
             tol=tol,
         )
-        return Pipeline(stages=[assembler, lr]).fit(rows)
+        return Pipeline(stages=[assembler, lr]).fit(sized)
     finally:
         rows.unpersist()
+        if sized is not None:
+            sized.unpersist()
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -132,3 +132,50 @@ def approx_lifetime_quantiles(
             F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values").alias("v"))
         ).alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.v").cast("int").alias("lifetime_days"))
+
+
+def churn_rate_by_payment_type(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Churn rate among labelled customers by the payment type (exact text) of the
+    terms they began before the cutoff; a customer counts once per type."""
+    held = (
+        subs.where(
+            (F.col("startdate") < date_lit(cutoff))
+            & F.col("paymenttype").isNotNull()
+            & F.col("customerid").isNotNull()
+        )
+        .select("customerid", "paymenttype")
+        .distinct()
+    )
+    return _rates(held.join(_labelled_customers(subs, cutoff), "customerid"), "paymenttype")
+
+
+def deliveries_by_label(
+    subs: DataFrame, delivery: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF, context: str = "NPA"
+) -> DataFrame:
+    """Per churn label: labelled customers, those with a delivery period of the
+    given context code starting before the cutoff on one of their subscriptions,
+    and the share."""
+    periods = delivery.where(
+        (F.col("deliverycontext") == F.lit(context)) & (F.col("startdate") < date_lit(cutoff))
+    ).select("subscriptionid")
+    holders = subs.where(F.col("customerid").isNotNull()).select("subscriptionid", "customerid")
+    touched = (
+        periods.join(holders, "subscriptionid").select("customerid").distinct().withColumn("hit", F.lit(True))
+    )
+    labelled = _labelled_customers(subs, cutoff).join(touched, "customerid", "left")
+    return labelled.groupBy("churn").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("hit")).alias("with_context"),
+    ).withColumn("share", F.col("with_context") / F.col("customers"))
+
+
+def complaint_outcomes_by_label(
+    complaints: DataFrame, subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Complaints filed before the cutoff by labelled customers, counted by churn
+    label, solution type and feedback type (NULL codes form their own groups)."""
+    labels = _labelled_customers(subs, cutoff)
+    filed = complaints_before(complaints, cutoff).join(labels, "customerid")
+    return filed.groupBy("churn", "solutiontype", "feedbacktype").agg(
+        F.count(F.lit(1)).alias("complaints")
+    )

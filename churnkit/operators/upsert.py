@@ -30,7 +30,7 @@ def upsert(
     newest new row per key, plus new rows with a NULL key as they are."""
     value_cols = stored.columns
     winners = newest_versions(new_rows, key, list(order_cols), value_cols)
-    new_keys = new_rows.select(key).where(F.col(key).isNotNull()).distinct()
+    new_keys = winners.select(key)
     kept = stored.join(new_keys, stored[key] == new_keys[key], "left_anti")
     null_keyed = new_rows.where(F.col(key).isNull()).select(*value_cols)
     return kept.select(*value_cols).unionByName(winners).unionByName(null_keyed)

@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from churnkit.plans.storage import path_exists
 from churnkit.schemas import TABLE_SCHEMAS
@@ -35,25 +36,32 @@ def committed_batches(spark: SparkSession, work_dir: str) -> set[int]:
 def _ingest_one(spark: SparkSession, feed: DataFrame, batch_id: int, work_dir: str) -> None:
     lines = feed.where(F.col("batch_id") == F.lit(batch_id))
     verdict_parts = []
-    for table in TABLE_SCHEMAS:
-        parsed = feedmod.parse_lines(lines, table)
-        verdicts = feedmod.file_verdicts(parsed)
-        rejected = verdicts.where(F.col("bad_lines") > 0).select(*feedmod.FILE_KEY)
-        cols = [n for n, _, _ in feedmod.column_specs(table)]
-        accepted = parsed.join(rejected, feedmod.FILE_KEY, "left_anti").select(*cols, "line_no")
-        accepted.write.mode("overwrite").parquet(f"{work_dir}/{table}/batch_id={batch_id}")
-        verdict_parts.append(verdicts)
-    verdicts = reduce(DataFrame.unionByName, verdict_parts)
-    files = lines.select(*feedmod.FILE_KEY).distinct()
-    ledger = files.join(verdicts, feedmod.FILE_KEY, "left").select(
-        "source_file",
-        F.when(F.col("bad_lines") > 0, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-        F.when(F.col("bad_lines") > 0, F.lit(0))
-        .otherwise(F.coalesce(F.col("data_lines"), F.lit(0)))
-        .cast("bigint")
-        .alias("rows_loaded"),
-    )
-    ledger.write.mode("overwrite").parquet(f"{work_dir}/{LEDGER}/batch_id={batch_id}")
+    cached = []
+    try:
+        for table in TABLE_SCHEMAS:
+            parsed = feedmod.parse_lines(lines, table).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(parsed)
+            verdicts = feedmod.file_verdicts(parsed)
+            rejected = verdicts.where(F.col("bad_lines") > 0).select(*feedmod.FILE_KEY)
+            cols = [n for n, _, _ in feedmod.column_specs(table)]
+            accepted = parsed.join(rejected, feedmod.FILE_KEY, "left_anti").select(*cols, "line_no")
+            accepted.write.mode("overwrite").parquet(f"{work_dir}/{table}/batch_id={batch_id}")
+            verdict_parts.append(verdicts)
+        verdicts = reduce(DataFrame.unionByName, verdict_parts)
+        files = lines.select(*feedmod.FILE_KEY).distinct()
+        ledger = files.join(verdicts, feedmod.FILE_KEY, "left").select(
+            "source_file",
+            F.when(F.col("bad_lines") > 0, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+            F.when(F.col("bad_lines") > 0, F.lit(0))
+            .otherwise(F.coalesce(F.col("data_lines"), F.lit(0)))
+            .cast("bigint")
+            .alias("rows_loaded"),
+        )
+        # Written last: its existence marks the batch as committed.
+        ledger.write.mode("overwrite").parquet(f"{work_dir}/{LEDGER}/batch_id={batch_id}")
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def ingest_feed_batches(

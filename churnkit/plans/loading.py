@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from churnkit.plans.storage import write_table
 from churnkit.sources import feed as feedmod
@@ -24,17 +25,22 @@ def load_delivered_files(
     (with ``received_at`` too when ``keep_arrival``, for upserts).
     """
     name = f"{table}_text_zip" if text_zip else table
-    parsed = feedmod.parse_lines(feed, table, text_zip)
-    verdicts = feedmod.file_verdicts(parsed)
-    rejected = verdicts.where(F.col("bad_lines") > 0)
-    write_table(
-        rejected.select("batch_id", "source_file", "first_bad_line", "bad_lines"),
-        f"{out_dir}/{name}_rejected_files",
-    )
-    quarantined = feed.join(rejected.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_semi")
-    write_table(quarantined, f"{out_dir}/{name}_rejected_lines")
-    cols = [n for n, _, _ in feedmod.column_specs(table, text_zip)]
-    accepted = parsed.join(rejected.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_anti")
-    extra = ["received_at"] if keep_arrival else []
-    write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{name}")
+    # Parsed once, used for the verdicts and for the accepted rows.
+    parsed = feedmod.parse_lines(feed, table, text_zip).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        verdicts = feedmod.file_verdicts(parsed)
+        rejected = verdicts.where(F.col("bad_lines") > 0)
+        write_table(
+            rejected.select("batch_id", "source_file", "first_bad_line", "bad_lines"),
+            f"{out_dir}/{name}_rejected_files",
+        )
+        rejected_keys = spark.read.parquet(f"{out_dir}/{name}_rejected_files").select(*feedmod.FILE_KEY)
+        quarantined = feed.join(rejected_keys, feedmod.FILE_KEY, "left_semi")
+        write_table(quarantined, f"{out_dir}/{name}_rejected_lines")
+        cols = [n for n, _, _ in feedmod.column_specs(table, text_zip)]
+        extra = ["received_at"] if keep_arrival else []
+        accepted = parsed.join(rejected_keys, feedmod.FILE_KEY, "left_anti")
+        write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{name}")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/{name}")

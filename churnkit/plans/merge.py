@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from churnkit.operators.upsert import upsert
 from churnkit.plans.storage import write_table
@@ -24,5 +25,9 @@ def merge_updates_job(
     """Write the merged table to ``<out_dir>/<table>`` (replacing an earlier one)
     and return it as stored.  Merging the same feed again gives the same rows."""
     path = f"{out_dir}/{table}"
-    write_table(merged_table(stored, feed, table), path)
+    new_rows = feedmod.load_file(feed, table, keep_arrival=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(upsert(stored, new_rows, KEYS[table]), path)
+    finally:
+        new_rows.unpersist()
     return spark.read.parquet(path)

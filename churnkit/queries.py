@@ -460,3 +460,22 @@ def churn_end_to_end_run(spark: SparkSession, data_dir: str, cutoff: DateLike =
     return pipeline.churn_end_to_end_run(
         spark, data_dir, tables.read_feed_lines(spark, data_dir), storage.new_run_dir(spark, "churn_run"), cutoff
     )
+
+
+# ------------------------------------------------------- further reports
+def churn_rate_by_payment_type(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return reports.churn_rate_by_payment_type(tables.subscriptions(spark, data_dir), cutoff)
+
+
+def npa_deliveries_by_label(
+    spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF, context: str = "NPA"
+) -> DataFrame:
+    return reports.deliveries_by_label(
+        tables.subscriptions(spark, data_dir), tables.delivery(spark, data_dir), cutoff, context
+    )
+
+
+def complaint_outcomes_by_label(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    return reports.complaint_outcomes_by_label(
+        tables.complaints(spark, data_dir), tables.subscriptions(spark, data_dir), cutoff
+    )
