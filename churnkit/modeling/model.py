@@ -45,6 +45,13 @@ def with_numeric_features(df: DataFrame) -> DataFrame:
     return out
 
 
+def assemble_features(df: DataFrame, output: str = "features") -> DataFrame:
+    """Features as one vector column and the label as 0/1 ``label``; the key is
+    never a feature."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol=output)
+    return assembler.transform(with_numeric_features(complete_rows(df)))
+
+
 def test_flag(key: Column, test_fraction: float = 0.25, seed: int = 4) -> Column:
     """True for a test row: the first eight hex digits of md5('<seed>:<key>') fall
     below ``test_fraction * 2^32`` (a NULL key hashes as the empty string).

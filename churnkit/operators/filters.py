@@ -87,3 +87,11 @@ def invalid_subscription_terms(subs: DataFrame) -> DataFrame:
         .when(F.col("enddate") < F.col("startdate"), F.lit("ends_before_start"))
     )
     return subs.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def flag_product(df: DataFrame, subs: DataFrame, product: str = "4", name: str = "badproduct") -> DataFrame:
+    """Add ``name``: true when the row's customer ever held the product (exact
+    text, any date), otherwise false (never NULL)."""
+    from churnkit.operators.joins import flag_keys
+
+    return flag_keys(df, product_subscribers(subs, product), "customerid", name)
