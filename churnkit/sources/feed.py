@@ -145,7 +145,10 @@ def resent_files(feed: DataFrame) -> DataFrame:
     cand_lines = feed.join(candidates, FILE_KEY).select(
         "batch_id", "source_file", "original_batch_id", "n_lines", "line_no", "line"
     )
-    orig_lines = feed.select(
+    originals_used = candidates.select(
+        F.col("original_batch_id").alias("batch_id"), "source_file"
+    ).distinct()
+    orig_lines = feed.join(originals_used, FILE_KEY, "left_semi").select(
         F.col("batch_id").alias("original_batch_id"), "source_file", "line_no",
         F.col("line").alias("orig_line"),
     )

@@ -8,8 +8,9 @@ when the stream has ended (``finish``).
 
 Each trigger (``foreachBatch``):
 
-1. stages its lines under ``staging/epoch=<id>`` (a replayed epoch
-   rewrites the same folder, so a restart never stages a line twice);
+1. stages its lines under ``staging/epoch=<id>/batch_id=<b>`` and the batch
+   ids it saw (of every file kind) under ``seen/epoch=<id>`` (a replayed
+   epoch rewrites the same folders, so a restart never stages a line twice);
 2. judges every complete batch not yet emitted, with the same rules as the
    batch loaders, and writes its accepted rows to
    ``<out>/<table>/batch_id=<b>`` (a rewrite of a batch replaces it);
@@ -38,6 +39,7 @@ class FeedFileStream:
         self.table = table
         self.work_dir = work_dir.rstrip("/")
         self.staging = f"{self.work_dir}/staging"
+        self.seen = f"{self.work_dir}/seen"
         self.emitted = f"{self.work_dir}/emitted"
         self.output = f"{self.work_dir}/{table}"
         self.checkpoint = f"{self.work_dir}/_checkpoint"
@@ -46,8 +48,7 @@ class FeedFileStream:
     def _staged(self) -> DataFrame | None:
         if not path_exists(self.spark, self.staging):
             return None
-        schema = T.StructType([*FEED_LINES_SCHEMA.fields, T.StructField("epoch", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.staging)
+        return self.spark.read.parquet(self.staging)
 
     def _emitted_batches(self) -> set[int]:
         if not path_exists(self.spark, self.emitted):
@@ -60,8 +61,13 @@ class FeedFileStream:
             return
         cols = [n for n, _, _ in feedmod.column_specs(self.table)]
         for b in sorted(batch_ids):
-            lines = staged.where(F.col("batch_id") == F.lit(b)).drop("epoch").dropDuplicates(
-                ["batch_id", "source_file", "line_no"]
+            lines = (
+                staged.where(F.col("batch_id") == F.lit(b))
+                .select(
+                    F.col("batch_id").cast("bigint").alias("batch_id"),
+                    "received_at", "source_file", "line_no", "line",
+                )
+                .dropDuplicates(["batch_id", "source_file", "line_no"])
             )
             rows = feedmod.accepted_lines(feedmod.parse_lines(lines, self.table))
             rows.select(*cols, "line_no").write.mode("overwrite").parquet(f"{self.output}/batch_id={b}")
@@ -70,19 +76,19 @@ class FeedFileStream:
             )
 
     def _pending_complete(self, final: bool) -> list[int]:
-        staged = self._staged()
-        if staged is None:
+        if not path_exists(self.spark, self.seen):
             return []
-        # Batch ids are per-delivery metadata, one value per batch.
-        seen = sorted(r.batch_id for r in staged.select("batch_id").distinct().collect())
+        # Batch ids are per-delivery metadata, one small row per batch and trigger.
+        seen = sorted({r.batch_id for r in self.spark.read.parquet(self.seen).select("batch_id").collect()})
         done = self._emitted_batches()
         complete = seen if final else seen[:-1]
         return [b for b in complete if b not in done]
 
     # -- streaming -------------------------------------------------------------
     def _on_batch(self, df: DataFrame, epoch_id: int) -> None:
+        df.select("batch_id").distinct().write.mode("overwrite").parquet(f"{self.seen}/epoch={epoch_id}")
         mine = df.where(F.col("source_file") == F.lit(SOURCE_FILES[self.table]))
-        mine.write.mode("overwrite").parquet(f"{self.staging}/epoch={epoch_id}")
+        mine.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.staging}/epoch={epoch_id}")
         self._emit(self._pending_complete(final=False))
 
     def start(self, source: str, available_now: bool = True, max_files_per_trigger: int | None = None):
