@@ -44,3 +44,16 @@ def load_delivered_files(
     finally:
         parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/{name}")
+
+
+def quarantine_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Judge every delivered file of every kind; write the report of rejected files
+    (``<out_dir>/rejected_files``) and their raw lines, kept apart for inspection
+    (``<out_dir>/rejected_lines``, partitioned by source file).  Returns the report
+    as stored: batch_id, source_file, first_bad_line, bad_lines."""
+    report = feedmod.rejected_files(feed)
+    write_table(report, f"{out_dir}/rejected_files")
+    stored = spark.read.parquet(f"{out_dir}/rejected_files")
+    lines = feed.join(stored.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_semi")
+    write_table(lines, f"{out_dir}/rejected_lines", partition_by=["source_file"])
+    return stored

@@ -314,7 +314,9 @@ def load_customers_text_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.rejected_files(tables.read_feed_lines(spark, data_dir))
+    return loading.quarantine_feed(
+        spark, tables.read_feed_lines(spark, data_dir), storage.new_run_dir(spark, "quarantine")
+    )
 
 
 def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
