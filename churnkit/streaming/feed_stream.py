@@ -126,11 +126,14 @@ class FeedFileStream:
 def stream_complaint_counts(spark: SparkSession, accepted_dir: str, work_dir: str) -> DataFrame:
     """Running complaint counts per customer over streamed accepted complaint rows.
 
-    ``numcomplaints`` counts distinct complaint ids per customer (a NULL customer
-    is a group too): a streaming ``dropDuplicates`` keeps one row per
-    (customerid, complaintid) in the state store, then a streaming count per
-    customer.  ``latest_complaint`` is a streaming max over every row.  Both
-    aggregates are written in complete mode with their own checkpoints.
+    A streaming aggregation keeps one state row per (customerid, complaintid)
+    with the latest complaint date; copies of a complaint (re-sent files) are
+    combined map-side before they reach the state store, so a complaint
+    repeated many times never floods one task.  Each trigger the complete pair
+    state is summarised per customer (again combined map-side) and the summary
+    table is rewritten: ``numcomplaints`` = distinct non-NULL complaint ids,
+    ``latest_complaint`` = greatest complaint date; the NULL customer is a
+    group too.  The checkpoint lets a restart continue where it stopped.
     """
     schema = T.StructType(
         [
@@ -140,40 +143,25 @@ def stream_complaint_counts(spark: SparkSession, accepted_dir: str, work_dir: st
         ]
     )
     rows = spark.readStream.schema(schema).parquet(accepted_dir)
-    counts = (
-        rows.dropDuplicates(["customerid", "complaintid"])
-        .where(F.col("complaintid").isNotNull())
-        .groupBy("customerid")
-        .agg(F.count(F.lit(1)).alias("numcomplaints"))
+    pairs = rows.groupBy("customerid", "complaintid").agg(F.max("complaintdate").alias("latest"))
+    summary_path = f"{work_dir}/summary"
+
+    def summarise(state: DataFrame, epoch_id: int) -> None:
+        state.groupBy("customerid").agg(
+            F.count("complaintid").alias("numcomplaints"),
+            F.max("latest").alias("latest_complaint"),
+        ).write.mode("overwrite").parquet(summary_path)
+
+    query = (
+        pairs.writeStream.outputMode("complete")
+        .foreachBatch(summarise)
+        .option("checkpointLocation", f"{work_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    latest = rows.groupBy("customerid").agg(F.max("complaintdate").alias("latest_complaint"))
-
-    def sink(path: str):
-        def write(df: DataFrame, epoch_id: int) -> None:
-            df.write.mode("overwrite").parquet(path)
-
-        return write
-
-    queries = []
-    for name, agg in (("counts", counts), ("latest", latest)):
-        q = (
-            agg.writeStream.outputMode("complete")
-            .foreachBatch(sink(f"{work_dir}/{name}"))
-            .option("checkpointLocation", f"{work_dir}/_checkpoint_{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        queries.append(q)
-    for q in queries:
-        q.awaitTermination()
-    latest_df = spark.read.parquet(f"{work_dir}/latest")
-    if path_exists(spark, f"{work_dir}/counts"):
-        counts_df = spark.read.parquet(f"{work_dir}/counts")
-    else:
-        counts_df = spark.createDataFrame([], "customerid string, numcomplaints bigint")
-    joined = latest_df.join(counts_df, latest_df["customerid"].eqNullSafe(counts_df["customerid"]), "left")
-    return joined.select(
-        latest_df["customerid"],
-        F.coalesce(counts_df["numcomplaints"], F.lit(0)).cast("bigint").alias("numcomplaints"),
-        "latest_complaint",
+    query.awaitTermination()
+    if not path_exists(spark, summary_path):
+        return spark.createDataFrame([], "customerid string, numcomplaints bigint, latest_complaint date")
+    return spark.read.parquet(summary_path).select(
+        "customerid", F.col("numcomplaints").cast("bigint"), "latest_complaint"
     )

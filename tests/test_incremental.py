@@ -108,3 +108,19 @@ def test_upsert_is_idempotent(spark, sf_dir, feed_lines, table):
     new_ids = {r[0] for r in feed.load_file(feed_lines, table).select(key).distinct().collect()} - {None}
     counts = {r[0]: r[1] for r in once.groupBy(key).count().collect()}
     assert all(counts[i] == 1 for i in new_ids)
+
+
+def test_complaint_counts_continue_after_restart(spark, feed_lines):
+    loaded = feed.load_file(feed_lines, "complaints")
+    work = run_dir(spark, "complaints-restart")
+    batches = sorted(r.batch_id for r in loaded.select("batch_id").distinct().collect())
+    first, rest = batches[:2], batches[2:]
+    loaded.where(loaded.batch_id.isin(first)).write.mode("append").parquet(f"{work}/accepted")
+    partial = stream_complaint_counts(spark, f"{work}/accepted", f"{work}/counts").collect()
+    # More files arrive; the next run continues from the checkpoint.
+    loaded.where(loaded.batch_id.isin(rest)).write.mode("append").parquet(f"{work}/accepted")
+    resumed = stream_complaint_counts(spark, f"{work}/accepted", f"{work}/counts")
+    loaded.write.parquet(f"{work}/all")
+    fresh = stream_complaint_counts(spark, f"{work}/all", f"{work}/counts-all")
+    assert 0 < len(partial) <= fresh.count()
+    assert rows(resumed) == rows(fresh)
