@@ -83,3 +83,18 @@ def test_assemble_features(spark):
     out = assemble_features(df).collect()
     assert len(out) == 1 and out[0].label == 1.0
     assert list(out[0].features) == [1.0, 10.0, 2.0, 5.0, 0.0, 0.0, 1.0, 1.0]
+
+
+def test_attach_features_keeps_base_rows(spark):
+    base = spark.createDataFrame([("c1", True), ("c2", False), (None, False)], "customerid string, churn boolean")
+    f1 = spark.createDataFrame([("c1", 3), (None, 9)], "customerid string, n bigint")
+    f2 = spark.createDataFrame([("c2", 1.5)], "customerid string, x double")
+    got = {r.customerid: (r.n, r.x) for r in joins.attach_features(base, [f1, f2]).collect()}
+    assert got == {"c1": (3, None), "c2": (None, 1.5), None: (None, None)}
+
+
+def test_session_settings():
+    from churnkit.session import scale_settings
+
+    conf = scale_settings(4000)
+    assert conf["spark.sql.adaptive.enabled"] == "true" and int(conf["spark.sql.shuffle.partitions"]) == 16000
