@@ -1,12 +1,11 @@
 """Customer cohorts at a cutoff, churn labels and the modelling table.
 
-All cohorts come from **one per-customer aggregate** of subscriptions
+All cohorts come from **one per-customer summary** of subscriptions
 (``customer_summary``): first start, whether any term is active at the
 cutoff, distinct products and subscriptions, lifetime, total paid and
 the product flag.  Late joiners, churned and retained customers, labels
 and the subscription features are filters and projections of it, so the
-subscriptions table is scanned and shuffled once however many of them a
-plan uses.
+subscriptions table is aggregated once however many of them a plan uses.
 
 Membership follows SQL ``NOT IN``: if any active (or late-joining)
 subscription has a NULL customer, no customer is churned (and, for late
@@ -52,25 +51,35 @@ def customer_summary(
     With ``features_before_cutoff`` the five subscription features use only
     terms begun strictly before the cutoff (no look-ahead); label inputs always
     use every row.
+
+    The two exact distinct counts are two aggregates, each with a single
+    distinct column, so Spark plans neither with an Expand that copies every
+    row per distinct column; both come out hash-partitioned by customerid and
+    are joined without a further exchange.  The NULL customer's feature values
+    are never used (it matches no feature table) and its numsubscriptions is
+    NULL.
     """
     t = date_lit(cutoff)
 
     def scoped(c: Column) -> Column:
         return F.when(F.col("startdate") < t, c) if features_before_cutoff else c
 
-    agg = subs.groupBy("customerid").agg(
+    main = subs.groupBy("customerid").agg(
         F.min("startdate").alias("first_start"),
         F.coalesce(F.max(is_active(cutoff)), F.lit(False)).alias("active"),
         F.count_distinct(scoped(F.col("productid"))).alias("numproducts"),
         days_between(F.max(scoped(F.col("enddate"))), F.min(scoped(F.col("startdate")))).alias(
             "customerlifetime"
         ),
-        F.count_distinct(scoped(F.col("subscriptionid"))).alias("numsubscriptions"),
         F.sum(scoped(F.col("totalprice"))).alias("totalpaid"),
         F.coalesce(F.max(scoped(F.col("productid") == F.lit(product))), F.lit(False)).alias(
             "badproduct"
         ),
     )
+    ids = subs.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
+        F.count_distinct(scoped(F.col("subscriptionid"))).alias("numsubscriptions")
+    )
+    agg = main.join(ids, "customerid", "left")
     return agg.select(
         "customerid",
         "first_start",
