@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 
 def key_set_facts(other: DataFrame, key: str) -> tuple[Column, Column]:
-    """Scalar-subquery columns ``(is_empty, has_null)`` for ``other[key]``."""
+    """Scalar-subquery columns ``(is_empty, has_null)`` for ``other[key]``, from one
+    aggregate over ``other``."""
     facts = other.agg(
-        (F.count(F.lit(1)) == 0).alias("is_empty"),
-        F.coalesce(F.max(F.col(key).isNull()), F.lit(False)).alias("has_null"),
-    )
-    return facts.select("is_empty").scalar(), facts.select("has_null").scalar()
+        F.struct(
+            (F.count(F.lit(1)) == 0).alias("is_empty"),
+            F.coalesce(F.max(F.col(key).isNull()), F.lit(False)).alias("has_null"),
+        ).alias("facts")
+    ).scalar()
+    return facts.getField("is_empty"), facts.getField("has_null")
 
 
 def exclude_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:

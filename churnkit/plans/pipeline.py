@@ -4,7 +4,6 @@ whole run from delivered files to the evaluation report."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
 from churnkit.operators import cohorts, filters

@@ -4,7 +4,6 @@ column updates and catalog round trips."""
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnkit.modeling.model import assemble_features
 from churnkit.operators import filters, joins
