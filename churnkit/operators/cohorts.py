@@ -105,7 +105,8 @@ def null_customer_facts(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> t
     return both.getField("null_active"), both.getField("null_late")
 
 
-def _churned(summary: DataFrame, null_active: Column, null_late: Column) -> Column:
+def _churned(null_active: Column, null_late: Column) -> Column:
+    """Over ``customer_summary`` rows: in the churned cohort (SQL NOT IN rules)."""
     return (
         F.col("customerid").isNotNull()
         & ~F.col("active")
@@ -124,7 +125,7 @@ def churned_customers(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> Dat
     """Customers with no term active at the cutoff, late joiners excluded."""
     summary = customer_summary(subs, cutoff)
     null_active, null_late = null_customer_facts(subs, cutoff)
-    return summary.where(_churned(summary, null_active, null_late)).select("customerid")
+    return summary.where(_churned(null_active, null_late)).select("customerid")
 
 
 def retained_customers(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
@@ -146,7 +147,7 @@ def labelled_summary(
     summary = customer_summary(subs, cutoff, product, features_before_cutoff)
     null_active, null_late = null_customer_facts(subs, cutoff)
     return summary.where(F.col("labelled")).withColumn(
-        "churn", _churned(summary, null_active, null_late)
+        "churn", _churned(null_active, null_late)
     )
 
 
@@ -159,7 +160,7 @@ def cohort_sizes(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFram
     """One row: sizes of the late, churned, retained and labelled cohorts."""
     summary = customer_summary(subs, cutoff)
     null_active, null_late = null_customer_facts(subs, cutoff)
-    churned = _churned(summary, null_active, null_late)
+    churned = _churned(null_active, null_late)
     retained = F.col("customerid").isNotNull() & F.col("active") & ~F.col("late") & ~null_late
     return summary.agg(
         F.count_if(F.col("late")).alias("late"),

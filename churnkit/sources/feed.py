@@ -23,8 +23,15 @@ from pyspark.sql import functions as F
 from churnkit.functions.parsing import parse_field, split_fields, strip_line, unquote, well_formed
 from churnkit.schemas import CODE_WIDTHS, SOURCE_FILES, TABLE_SCHEMAS
 
-_KIND = {"string": "string", "date": "date", "smallint": "smallint", "int": "int", "double": "double",
-         "short": "smallint", "integer": "int", "long": "bigint", "bigint": "bigint"}
+# Spark type name -> field parser kind.
+_KIND = {
+    "string": "string",
+    "date": "date",
+    "short": "smallint",
+    "integer": "int",
+    "long": "bigint",
+    "double": "double",
+}
 
 FILE_KEY = ["batch_id", "source_file"]
 
