@@ -97,3 +97,12 @@ def test_session_settings():
 
     conf = scale_settings(4000)
     assert conf["spark.sql.adaptive.enabled"] == "true" and int(conf["spark.sql.shuffle.partitions"]) == 16000
+
+
+def test_command_line_writes_a_query(spark, sf_dir):
+    from churnkit.__main__ import main
+
+    out = f"{shared_dir(spark)}/tests/cli-{uuid.uuid4().hex[:8]}"
+    assert main(["query", "churn_labels", "--data-dir", sf_dir, "--out", out]) == 0
+    assert spark.read.parquet(f"{out}/churn_labels").columns == ["customerid", "churn"]
+    assert main(["query", "no_such_query", "--data-dir", sf_dir, "--out", out]) == 2
