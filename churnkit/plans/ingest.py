@@ -16,10 +16,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from churnkit.plans.storage import path_exists
-from churnkit.schemas import TABLE_SCHEMAS
+from churnkit.schemas import SOURCE_FILES, TABLE_SCHEMAS
 from churnkit.sources import feed as feedmod
 from churnkit.sources import tables
 
@@ -35,33 +34,35 @@ def committed_batches(spark: SparkSession, work_dir: str) -> set[int]:
 
 def _ingest_one(spark: SparkSession, feed: DataFrame, batch_id: int, work_dir: str) -> None:
     lines = feed.where(F.col("batch_id") == F.lit(batch_id))
-    verdict_parts = []
-    cached = []
-    try:
-        for table in TABLE_SCHEMAS:
-            parsed = feedmod.parse_lines(lines, table).persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(parsed)
-            verdicts = feedmod.file_verdicts(parsed)
-            rejected = verdicts.where(F.col("bad_lines") > 0).select(*feedmod.FILE_KEY)
-            cols = [n for n, _, _ in feedmod.column_specs(table)]
-            accepted = parsed.join(rejected, feedmod.FILE_KEY, "left_anti").select(*cols, "line_no")
-            accepted.write.mode("overwrite").parquet(f"{work_dir}/{table}/batch_id={batch_id}")
-            verdict_parts.append(verdicts)
-        verdicts = reduce(DataFrame.unionByName, verdict_parts)
-        files = lines.select(*feedmod.FILE_KEY).distinct()
-        ledger = files.join(verdicts, feedmod.FILE_KEY, "left").select(
-            "source_file",
-            F.when(F.col("bad_lines") > 0, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-            F.when(F.col("bad_lines") > 0, F.lit(0))
-            .otherwise(F.coalesce(F.col("data_lines"), F.lit(0)))
-            .cast("bigint")
-            .alias("rows_loaded"),
+    parsed = {table: feedmod.parse_lines(lines, table) for table in TABLE_SCHEMAS}
+    # One job judges every file of the batch; the verdicts are one row per file
+    # (at most one per kind of file), so they are small metadata.
+    verdicts = reduce(DataFrame.unionByName, [feedmod.file_verdicts(p) for p in parsed.values()])
+    files = lines.select("source_file").distinct()
+    judged = files.join(verdicts.drop("batch_id"), "source_file", "left").collect()
+    rejected = {r.source_file for r in judged if (r.bad_lines or 0) > 0}
+    for table, rows in parsed.items():
+        if SOURCE_FILES[table] in rejected:
+            accepted = rows.limit(0)
+        else:
+            accepted = rows
+        cols = [n for n, _, _ in feedmod.column_specs(table)]
+        accepted.select(*cols, "line_no").write.mode("overwrite").parquet(
+            f"{work_dir}/{table}/batch_id={batch_id}"
         )
-        # Written last: its existence marks the batch as committed.
-        ledger.write.mode("overwrite").parquet(f"{work_dir}/{LEDGER}/batch_id={batch_id}")
-    finally:
-        for df in cached:
-            df.unpersist()
+    ledger = spark.createDataFrame(
+        [
+            (
+                r.source_file,
+                "rejected" if r.source_file in rejected else "loaded",
+                0 if r.source_file in rejected else int(r.data_lines or 0),
+            )
+            for r in judged
+        ],
+        "source_file string, status string, rows_loaded bigint",
+    )
+    # Written last: its existence marks the batch as committed.
+    ledger.write.mode("overwrite").parquet(f"{work_dir}/{LEDGER}/batch_id={batch_id}")
 
 
 def ingest_feed_batches(
