@@ -1,0 +1,26 @@
+"""Exact sums and means of floating-point amounts.
+
+A floating-point sum depends on the order of its terms, and a distributed
+aggregate adds in an order that changes with partitioning.  Amounts are
+therefore accumulated as DECIMAL(38,10) — exact for values with up to ten
+decimal places — and the exact total is converted to the nearest double
+once.  The same query gives the same bits at any parallelism.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of the non-NULL values (NULL if none), exact before the final rounding."""
+    return F.sum(c.cast(EXACT)).cast("double")
+
+
+def exact_mean(c: Column) -> Column:
+    """Mean of the non-NULL values (NULL if none): exact sum / count."""
+    n = F.count(c)
+    return F.when(n > 0, F.sum(c.cast(EXACT)).cast("double") / n.cast("double"))

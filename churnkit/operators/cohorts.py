@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, days_between
+from churnkit.functions.numbers import exact_sum
 from churnkit.operators.aggregates import credits_per_customer, prior_complaints_per_customer
 from churnkit.operators.filters import complaints_before, is_active
 
@@ -71,7 +72,7 @@ def customer_summary(
         days_between(F.max(scoped(F.col("enddate"))), F.min(scoped(F.col("startdate")))).alias(
             "customerlifetime"
         ),
-        F.sum(scoped(F.col("totalprice"))).alias("totalpaid"),
+        exact_sum(scoped(F.col("totalprice"))).alias("totalpaid"),
         F.coalesce(F.max(scoped(F.col("productid") == F.lit(product))), F.lit(False)).alias(
             "badproduct"
         ),

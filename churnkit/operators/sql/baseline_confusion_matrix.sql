@@ -13,10 +13,10 @@ labels AS (
 feats AS (
   SELECT customerid, count(DISTINCT productid) AS numproducts,
          CAST(max(enddate) - min(startdate) AS INTEGER) AS customerlifetime,
-         count(DISTINCT subscriptionid) AS numsubscriptions, sum(totalprice) AS totalpaid
+         count(DISTINCT subscriptionid) AS numsubscriptions, CAST(sum(CAST(totalprice AS DECIMAL(38,10))) AS DOUBLE) AS totalpaid
   FROM subscriptions GROUP BY customerid),
 credits AS (
-  SELECT s.customerid, sum(c.amount) AS totalcredit, count(c.creditid) AS numcredits
+  SELECT s.customerid, CAST(sum(CAST(c.amount AS DECIMAL(38,10))) AS DOUBLE) AS totalcredit, count(c.creditid) AS numcredits
   FROM credit c LEFT JOIN subscriptions s ON c.subscriptionid = s.subscriptionid
   WHERE c.creditscore = 'COM' AND c.processingdate < DATE '2010-01-05'
   GROUP BY s.customerid),

@@ -1,5 +1,5 @@
 -- Complaint credit totals and counts per subscription holder before 2010-01-05.
-SELECT s.customerid, sum(c.amount) AS totalcredit, count(c.creditid) AS numcredits
+SELECT s.customerid, CAST(sum(CAST(c.amount AS DECIMAL(38,10))) AS DOUBLE) AS totalcredit, count(c.creditid) AS numcredits
 FROM credit c LEFT JOIN subscriptions s ON c.subscriptionid = s.subscriptionid
 WHERE c.creditscore = 'COM' AND c.processingdate < DATE '2010-01-05'
 GROUP BY s.customerid

@@ -12,7 +12,7 @@ labels AS (
 feats AS (
   SELECT customerid, count(DISTINCT productid) AS numproducts,
          CAST(max(enddate) - min(startdate) AS INTEGER) AS customerlifetime,
-         count(DISTINCT subscriptionid) AS numsubscriptions, sum(totalprice) AS totalpaid
+         count(DISTINCT subscriptionid) AS numsubscriptions, CAST(sum(CAST(totalprice AS DECIMAL(38,10))) AS DOUBLE) AS totalpaid
   FROM subscriptions GROUP BY customerid)
 SELECT l.customerid, l.churn, f.numproducts, f.customerlifetime, f.numsubscriptions, f.totalpaid
 FROM labels l LEFT JOIN feats f ON l.customerid = f.customerid

@@ -1,2 +1,2 @@
 -- Sum of prices per customer.
-SELECT customerid, sum(totalprice) AS totalpaid FROM subscriptions GROUP BY customerid
+SELECT customerid, CAST(sum(CAST(totalprice AS DECIMAL(38,10))) AS DOUBLE) AS totalpaid FROM subscriptions GROUP BY customerid

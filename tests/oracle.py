@@ -20,10 +20,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    """Values compare exactly: money sums and means are exact in both engines, so
+    only NaN (never equal to itself) and time zones need normalising."""
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
