@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from churnkit.plans.storage import write_table
+from churnkit.schemas import TABLE_SCHEMAS
 from churnkit.sources import feed as feedmod
 
 
@@ -57,3 +58,21 @@ def quarantine_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataF
     lines = feed.join(stored.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_semi")
     write_table(lines, f"{out_dir}/rejected_lines", partition_by=["source_file"])
     return stored
+
+
+def load_all_delivered(
+    spark: SparkSession, feed: DataFrame, out_dir: str, keep_arrival: bool = False
+) -> dict[str, DataFrame]:
+    """Judge every delivered file once (``quarantine_feed``), then write each kind's
+    accepted rows as its typed table ``<out_dir>/<table>``.  Returns the stored
+    tables by name."""
+    report = quarantine_feed(spark, feed, out_dir)
+    rejected = report.select(*feedmod.FILE_KEY)
+    loaded = {}
+    for table in TABLE_SCHEMAS:
+        cols = [n for n, _, _ in feedmod.column_specs(table)]
+        extra = ["received_at"] if keep_arrival else []
+        accepted = feedmod.parse_lines(feed, table).join(rejected, feedmod.FILE_KEY, "left_anti")
+        write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{table}")
+        loaded[table] = spark.read.parquet(f"{out_dir}/{table}")
+    return loaded

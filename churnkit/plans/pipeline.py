@@ -61,10 +61,7 @@ def churn_end_to_end_run(
     Every table is written with overwrite into ``out_dir``, so a restarted run
     produces the same stored tables.  Returns the evaluation report.
     """
-    loaded = {
-        table: loading.load_delivered_files(spark, feed, table, f"{out_dir}/loaded", keep_arrival=True)
-        for table in TABLE_SCHEMAS
-    }
+    loaded = loading.load_all_delivered(spark, feed, f"{out_dir}/loaded", keep_arrival=True)
     stored = {table: tables.read_table(spark, data_dir, table) for table in TABLE_SCHEMAS}
 
     subs = upsert(stored["subscriptions"], loaded["subscriptions"], "subscriptionid")
