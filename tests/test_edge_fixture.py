@@ -14,6 +14,9 @@ from churnkit.schemas import TABLE_SCHEMAS
 D = dt.date.fromisoformat
 T = "2010-01-05"
 
+# Made-up rows for the test: one subscription, credit, complaint or delivery
+# per boundary case (cutoff edges, gaps, NULL dates and keys, orphans).
+
 SUBS = [
     ("s01", "c01", "1", "2009-06-01", "2010-05-31", None, 200.0),
     ("s02", "c02", "4", "2008-01-01", "2008-12-31", None, 150.0),

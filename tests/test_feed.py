@@ -52,6 +52,7 @@ def test_field_rules(spark, text, kind, expected, ok):
 
 
 def test_quoting_and_widths(spark):
+    # Made-up delivery files for the test, with deliberately bad lines.
     header = "CreditID;SubscriptionID;ActionType;ProcessingDate;CreditScore;Amount;NbrNewspapers"
     files = {
         (1, "credit.txt"): [
@@ -79,6 +80,7 @@ def test_quoting_and_widths(spark):
 
 
 def test_text_zip_keeps_leading_zero(spark):
+    # A made-up customer line: over-wide gender, zip with a leading zero.
     files = {(1, "customers.txt"): ["CustomerID;Gender;DOB;District;ZIP;StreetID", "c1;MX;1/2/1970;3;0456;7"]}
     fl = feed_frame(spark, files)
     assert feed.load_file(fl, "customers").count() == 0
@@ -108,6 +110,7 @@ def test_rejected_files_match_plain_python(spark, sf_dir, feed_rows):
 
 
 def test_resent_files_need_identical_lines(spark):
+    # Made-up deliveries: copies, a copy differing by a carriage return, another kind.
     header = "FormulaID;FormulaCode;FormulaType;Duration"
     files = {
         (1, "formula.txt"): [header, "1;1;REG;12"],

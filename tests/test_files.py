@@ -55,6 +55,7 @@ def test_line_numbers_across_splits(spark, tmp_path, small_splits):
 
 
 def test_rejected_file_is_reported(spark, tmp_path):
+    # Made-up plan files for the test; b.txt carries an out-of-range code on line 3.
     good = tmp_path / "a.txt"
     bad = tmp_path / "b.txt"
     good.write_text("FormulaID;FormulaCode;FormulaType;Duration\n1;1;REG;12\n")
