@@ -14,6 +14,7 @@ reach; jobs write their tables there.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"churnkit-{args.command}").getOrCreate()
     if args.command == "run":
         feed = tables.read_feed_lines(spark, args.data_dir)

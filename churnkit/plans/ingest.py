@@ -12,6 +12,7 @@ appended partitions.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from churnkit.sources import tables
 
 LEDGER = "_ledger"
 
+log = logging.getLogger(__name__)
+
 
 def committed_batches(spark: SparkSession, work_dir: str) -> set[int]:
     path = f"{work_dir}/{LEDGER}"
@@ -63,6 +66,7 @@ def _ingest_one(spark: SparkSession, feed: DataFrame, batch_id: int, work_dir: s
     )
     # Written last: its existence marks the batch as committed.
     ledger.write.mode("overwrite").parquet(f"{work_dir}/{LEDGER}/batch_id={batch_id}")
+    log.info("batch %s committed; rejected files: %s", batch_id, sorted(rejected) or "none")
 
 
 def ingest_feed_batches(

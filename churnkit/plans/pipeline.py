@@ -3,6 +3,8 @@ whole run from delivered files to the evaluation report."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
@@ -14,6 +16,9 @@ from churnkit.schemas import TABLE_SCHEMAS
 from churnkit.sources import tables
 
 
+log = logging.getLogger(__name__)
+
+
 def build_churn_labels_job(
     spark: SparkSession, subs: DataFrame, out_dir: str, cutoff: DateLike = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -62,6 +67,7 @@ def churn_end_to_end_run(
     produces the same stored tables.  Returns the evaluation report.
     """
     loaded = loading.load_all_delivered(spark, feed, f"{out_dir}/loaded", keep_arrival=True)
+    log.info("delivered files judged and loaded into %s/loaded", out_dir)
     stored = {table: tables.read_table(spark, data_dir, table) for table in TABLE_SCHEMAS}
 
     subs = upsert(stored["subscriptions"], loaded["subscriptions"], "subscriptionid")
@@ -73,6 +79,7 @@ def churn_end_to_end_run(
         write_table(stored[table].unionByName(loaded[table].select(*cols)), tables.table_path(out_dir, table))
     current = {t: tables.read_table(spark, out_dir, t) for t in TABLE_SCHEMAS}
 
+    log.info("stored tables merged with the feed")
     build_churn_labels_job(spark, current["subscriptions"], out_dir, cutoff)
     model_rows = cohorts.model_table(
         current["subscriptions"], current["credit"], current["complaints"], cutoff, keep_key=True
@@ -80,6 +87,7 @@ def churn_end_to_end_run(
     write_table(model_rows, f"{out_dir}/model_table")
     model_rows = spark.read.parquet(f"{out_dir}/model_table")
 
+    log.info("labels and modelling table stored; fitting")
     run = training.holdout_evaluation(model_rows, test_fraction, seed)
     run.fitted.write().overwrite().save(f"{out_dir}/model")
     write_table(run.report, f"{out_dir}/evaluation_report")

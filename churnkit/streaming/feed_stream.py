@@ -22,6 +22,8 @@ stream continues where it stopped and neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,9 @@ from churnkit.schemas import FEED_LINES_SCHEMA, SOURCE_FILES, TABLE_SCHEMAS
 from churnkit.sources import feed as feedmod
 
 
+log = logging.getLogger(__name__)
+
+
 class FeedFileStream:
     """Stream one kind of delivered file (``table``) into its typed table."""
 
@@ -74,6 +79,7 @@ class FeedFileStream:
             self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
                 f"{self.emitted}/batch_id={b}"
             )
+            log.info("%s: batch %s judged and emitted", self.table, b)
 
     def _pending_complete(self, final: bool) -> list[int]:
         if not path_exists(self.spark, self.seen):
