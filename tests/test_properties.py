@@ -65,3 +65,46 @@ def test_cohorts_and_labels_follow_the_rules(spark, terms):
         everyone = {c for c, _, _ in terms}
         assert late | churned | retained == everyone
         assert not (late & churned) and not (late & retained) and not (churned & retained)
+
+
+LO, HI = dt.date(2010, 1, 1), dt.date(2010, 2, 15)
+SPAN_DAYS = st.one_of(st.none(), st.integers(-10, 55).map(lambda d: LO + dt.timedelta(days=d)))
+# Made-up terms for the test: overlapping, reversed, NULL-dated and out-of-span ones.
+SPAN_TERMS = st.lists(
+    st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), SPAN_DAYS, SPAN_DAYS),
+    min_size=1,
+    max_size=10,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(terms=SPAN_TERMS)
+def test_daily_active_counts_match_brute_force(spark, terms):
+    from churnkit.operators.trends import active_subscribers_per_day
+
+    subs = frame(spark, terms)
+    got = {r.on_day: (r.active_subscriptions, r.active_customers)
+           for r in active_subscribers_per_day(subs, LO, HI).collect()}
+    day, want = LO, {}
+    while day <= HI:
+        live = [(i, c) for i, (c, s, e) in enumerate(terms) if s is not None and e is not None and s <= day <= e]
+        want[day] = (len({i for i, _ in live}), len({c for _, c in live if c is not None}))
+        day += dt.timedelta(days=1)
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(terms=SPAN_TERMS)
+def test_monthly_churn_matches_brute_force(spark, terms):
+    from churnkit.operators.trends import churn_rate_by_month
+
+    subs = frame(spark, terms)
+    lo, hi = dt.date(2010, 1, 1), dt.date(2010, 3, 1)
+    got = {r.cutoff: (r.labelled, r.churned) for r in churn_rate_by_month(subs, lo, hi).collect()}
+    want = {}
+    for d in (dt.date(2010, 1, 1), dt.date(2010, 2, 1), dt.date(2010, 3, 1)):
+        known = [(c, s, e) for c, s, e in terms if c is not None]
+        labelled = {c for c, s, _ in known if s is not None and s < d}
+        active = {c for c, s, e in known if s is not None and e is not None and s <= d <= e}
+        want[d] = (len(labelled), len(labelled - active))
+    assert got == want
