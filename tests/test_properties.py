@@ -108,3 +108,38 @@ def test_monthly_churn_matches_brute_force(spark, terms):
         active = {c for c, s, e in known if s is not None and e is not None and s <= d <= e}
         want[d] = (len(labelled), len(labelled - active))
     assert got == want
+
+
+# Made-up credit lines for the test: raw text over an alphabet that stresses
+# quoting, separators and carriage returns, and lines assembled from good and
+# bad field values with six to eight fields.
+FIELD = st.sampled_from(
+    ["k1", "", '""', '"a;b"', '"q""x"', "CR", "CR ", "CRX", "05/01/2010", "5/1/2010", "31/02/2010",
+     "2010-01-05", "20100105", "1.5", "1,5", "-2", "007", "40000", "x", 'a"b']
+)
+ASSEMBLED = st.tuples(st.lists(FIELD, min_size=6, max_size=8), st.booleans()).map(
+    lambda t: ";".join(t[0]) + ("\r" if t[1] else "")
+)
+LINE = st.one_of(st.text(alphabet='a;"\r1/0-.2CROM ', min_size=0, max_size=40), ASSEMBLED, ASSEMBLED)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(LINE, min_size=1, max_size=25))
+def test_parser_agrees_with_plain_rules(spark, lines):
+    from churnkit.schemas import FEED_LINES_SCHEMA
+    from churnkit.sources import feed
+    from tests import feed_oracle
+
+    header = "CreditID;SubscriptionID;ActionType;ProcessingDate;CreditScore;Amount;NbrNewspapers"
+    rows = [(1, dt.datetime(2010, 2, 1), "credit.txt", 1, header)]
+    rows += [(1, dt.datetime(2010, 2, 1), "credit.txt", i + 2, line) for i, line in enumerate(lines)]
+    # Each line also forms a one-line file of its own, so every verdict is checked.
+    rows += [(100 + i, dt.datetime(2010, 2, 1), "credit.txt", 1, header) for i in range(len(lines))]
+    rows += [(100 + i, dt.datetime(2010, 2, 1), "credit.txt", 2, line) for i, line in enumerate(lines)]
+    fl = spark.createDataFrame(rows, FEED_LINES_SCHEMA)
+    plain = [(b, s, n, line) for b, _, s, n, line in rows]
+    accepted, rejected = feed_oracle.load(plain, "credit")
+    from tests.oracle import rows_of
+
+    assert rows_of(tuple(r) for r in feed.load_file(fl, "credit").collect()) == rows_of(accepted)
+    assert rows_of(tuple(r) for r in feed.rejected_files(fl).collect()) == rows_of(rejected)
