@@ -185,10 +185,19 @@ def churner_complaints(
 def churner_complaints_per_product(
     complaints: DataFrame, subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """``(productid, productcount)`` over churner complaints; NULL group counts 0."""
-    return churner_complaints(complaints, subs, cutoff).groupBy("productid").agg(
-        F.count("productid").alias("productcount")
+    """``(productid, productcount)`` over churner complaints; NULL group counts 0.
+
+    Complaints are counted per (customer, product) before the join, so a
+    customer with a large share of all complaints reaches the join as a few
+    rows."""
+    per_customer = (
+        complaints_before(complaints, cutoff)
+        .where(F.col("customerid").isNotNull())
+        .groupBy("customerid", "productid")
+        .agg(F.count("productid").alias("n"))
     )
+    churned = per_customer.join(churned_customers(subs, cutoff), "customerid", "left_semi")
+    return churned.groupBy("productid").agg(F.sum("n").cast("bigint").alias("productcount"))
 
 
 def _null_features_for_null_key(df: DataFrame, columns) -> DataFrame:

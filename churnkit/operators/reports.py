@@ -177,7 +177,14 @@ def complaint_outcomes_by_label(
     """Complaints filed before the cutoff by labelled customers, counted by churn
     label, solution type and feedback type (NULL codes form their own groups)."""
     labels = _labelled_customers(subs, cutoff)
-    filed = complaints_before(complaints, cutoff).join(labels, "customerid")
-    return filed.groupBy("churn", "solutiontype", "feedbacktype").agg(
-        F.count(F.lit(1)).alias("complaints")
+    # Counted per customer first: a customer with many complaints reaches the
+    # join as one row per (solution, feedback) pair.
+    per_customer = (
+        complaints_before(complaints, cutoff)
+        .where(F.col("customerid").isNotNull())
+        .groupBy("customerid", "solutiontype", "feedbacktype")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_customer.join(labels, "customerid").groupBy("churn", "solutiontype", "feedbacktype").agg(
+        F.sum("n").cast("bigint").alias("complaints")
     )
