@@ -91,5 +91,4 @@ def churn_end_to_end_run(
     run = training.holdout_evaluation(model_rows, test_fraction, seed)
     run.fitted.write().overwrite().save(f"{out_dir}/model")
     write_table(run.report, f"{out_dir}/evaluation_report")
-    run.split.unpersist()
     return spark.read.parquet(f"{out_dir}/evaluation_report")

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from churnkit.functions.dates import DateLike
 from churnkit.modeling import evaluation, model
@@ -30,7 +29,6 @@ def holdout_evaluation(
     """Split complete modelling rows by key hash, fit on the train side and score
     the test side; ``report`` is the eight-row evaluation against the baseline."""
     split = model.split_train_test(model.complete_rows(model_rows), "customerid", test_fraction, seed)
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = model.fit_churn_model(split.where(~F.col("is_test")), max_iter=max_iter)
     scored = model.predict_churn(fitted, split.where(F.col("is_test")))
     return Holdout(fitted, split, scored, evaluation.evaluation_report(scored))
@@ -55,7 +53,6 @@ def train_and_evaluate_job(
         F.avg((~F.col("predicted")).cast("double")).alias("model_agreement"),
     )
     write_table(_summary(sizes, scores), f"{out_dir}/summary")
-    run.split.unpersist()
     return spark.read.parquet(f"{out_dir}/summary")
 
 
