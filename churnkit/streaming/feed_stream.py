@@ -2,15 +2,19 @@
 
 Lines arrive in ``received_at`` order and a file's lines may be spread
 over several triggers, so a file is judged only when its batch is
-complete.  Batches arrive one after another: a batch is complete once a
-line of a later batch has arrived, and every staged batch is complete
-when the stream has ended (``finish``).
+complete.  All lines of a batch arrive on one day, and batches of the same
+day may interleave (a re-sent file arrives in a batch of its own while the
+day's main batch is still arriving).  Completion therefore follows event
+time at day granularity: a batch is complete once a line received on a
+later day has arrived, and every staged batch is complete when the stream
+has ended (``finish``).
 
 Each trigger (``foreachBatch``):
 
-1. stages its lines under ``staging/epoch=<id>/batch_id=<b>`` and the batch
-   ids it saw (of every file kind) under ``seen/epoch=<id>`` (a replayed
-   epoch rewrites the same folders, so a restart never stages a line twice);
+1. stages its lines under ``staging/epoch=<id>/batch_id=<b>`` and, for every
+   batch it saw (of every file kind), the batch's arrival day under
+   ``seen/epoch=<id>`` (a replayed epoch rewrites the same folders, so a
+   restart never stages a line twice);
 2. judges every complete batch not yet emitted, with the same rules as the
    batch loaders, and writes its accepted rows to
    ``<out>/<table>/batch_id=<b>`` (a rewrite of a batch replaces it);
@@ -84,15 +88,19 @@ class FeedFileStream:
     def _pending_complete(self, final: bool) -> list[int]:
         if not path_exists(self.spark, self.seen):
             return []
-        # Batch ids are per-delivery metadata, one small row per batch and trigger.
-        seen = sorted({r.batch_id for r in self.spark.read.parquet(self.seen).select("batch_id").collect()})
+        # Per-delivery metadata: one small row per batch and trigger.
+        days = {}
+        for r in self.spark.read.parquet(self.seen).select("batch_id", "day").collect():
+            days[r.batch_id] = min(days.get(r.batch_id, r.day), r.day)
+        latest = max(days.values())
         done = self._emitted_batches()
-        complete = seen if final else seen[:-1]
-        return [b for b in complete if b not in done]
+        return sorted(b for b, day in days.items() if b not in done and (final or day < latest))
 
     # -- streaming -------------------------------------------------------------
     def _on_batch(self, df: DataFrame, epoch_id: int) -> None:
-        df.select("batch_id").distinct().write.mode("overwrite").parquet(f"{self.seen}/epoch={epoch_id}")
+        df.groupBy("batch_id").agg(F.min(F.to_date("received_at")).alias("day")).write.mode(
+            "overwrite"
+        ).parquet(f"{self.seen}/epoch={epoch_id}")
         mine = df.where(F.col("source_file") == F.lit(SOURCE_FILES[self.table]))
         mine.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.staging}/epoch={epoch_id}")
         self._emit(self._pending_complete(final=False))

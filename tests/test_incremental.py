@@ -80,6 +80,47 @@ def test_stream_restart_matches_batch_loader(spark, sf_dir, feed_lines, tmp_path
     assert rows(result) == rows(feed.load_file(feed_lines, "subscriptions"))
 
 
+def test_stream_waits_for_the_day_to_close(spark, tmp_path):
+    """A batch is judged only after a line from a later day arrives: lines of a
+    same-day batch arriving in between do not complete it."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    header = "FormulaID;FormulaCode;FormulaType;Duration"
+    day1, day2 = dt.datetime(2010, 3, 1, 8), dt.datetime(2010, 3, 2, 8)
+    # Made-up arrivals: batch 1 starts, a same-day resend (batch 9) arrives, batch 1
+    # ends with a bad line, then the next day's batch 2 arrives.
+    arrivals = [
+        [(1, day1, "formula.txt", 1, header), (1, day1, "formula.txt", 2, "1;1;REG;12")],
+        [(9, day1, "formula.txt", 1, header), (9, day1, "formula.txt", 2, "2;1;REG;12")],
+        [(1, day1, "formula.txt", 3, "3;40000;REG;12")],
+        [(2, day2, "formula.txt", 1, header), (2, day2, "formula.txt", 2, "4;1;REG;12")],
+    ]
+    live = tmp_path / "live"
+    live.mkdir()
+
+    def arrive(i):
+        cols = list(zip(*arrivals[i]))
+        table = pa.table(
+            {"batch_id": pa.array(cols[0], pa.int64()), "received_at": pa.array(cols[1], pa.timestamp("us")),
+             "source_file": cols[2], "line_no": pa.array(cols[3], pa.int64()), "line": cols[4]}
+        )
+        pq.write_table(table, str(live / f"arrival-{i}.parquet"))
+
+    stream = FeedFileStream(spark, "formula", run_dir(spark, "stream-day"))
+    for i in range(3):
+        arrive(i)
+    stream.start(str(live), available_now=True, max_files_per_trigger=1).awaitTermination()
+    assert stream.result().count() == 0  # day 1 still open: nothing judged yet
+    arrive(3)
+    stream.start(str(live), available_now=True, max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.formulaid for r in stream.result().collect()) == ["2"]  # batch 1 rejected whole
+    stream.finish()
+    assert sorted(r.formulaid for r in stream.result().collect()) == ["2", "4"]
+
+
 def test_stream_complaint_counts(spark, feed_lines):
     work = run_dir(spark, "complaints")
     loaded = feed.load_file(feed_lines, "complaints")
