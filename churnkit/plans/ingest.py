@@ -1,8 +1,9 @@
 """Batch-by-batch ingest of the feed into the typed tables, exactly once.
 
 Each batch is validated with the loaders' rules and its accepted rows are
-written into the partition ``batch_id=<b>`` of each typed table; only then
-is the batch's ledger partition written.  A batch counts as committed when
+written into the partition ``batch_id=<b>`` of each typed table (rejected
+files' raw lines go to ``_quarantine/batch_id=<b>``); only then is the
+batch's ledger partition written.  A batch counts as committed when
 its ledger partition exists.  On restart, committed batches are skipped
 and an interrupted batch is processed again; because every write replaces
 exactly its own ``batch_id`` partition, a retried batch never duplicates
@@ -24,6 +25,7 @@ from churnkit.sources import feed as feedmod
 from churnkit.sources import tables
 
 LEDGER = "_ledger"
+QUARANTINE = "_quarantine"
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +55,11 @@ def _ingest_one(spark: SparkSession, feed: DataFrame, batch_id: int, work_dir: s
         accepted.select(*cols, "line_no").write.mode("overwrite").parquet(
             f"{work_dir}/{table}/batch_id={batch_id}"
         )
+    if rejected:
+        # Rejected files are kept apart, raw, for inspection.
+        lines.where(F.col("source_file").isin(sorted(rejected))).drop("batch_id").write.mode(
+            "overwrite"
+        ).parquet(f"{work_dir}/{QUARANTINE}/batch_id={batch_id}")
     ledger = spark.createDataFrame(
         [
             (

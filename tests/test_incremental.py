@@ -165,3 +165,12 @@ def test_complaint_counts_continue_after_restart(spark, feed_lines):
     fresh = stream_complaint_counts(spark, f"{work}/all", f"{work}/counts-all")
     assert 0 < len(partial) <= fresh.count()
     assert rows(resumed) == rows(fresh)
+
+
+def test_ingest_quarantines_rejected_files(spark, feed_lines):
+    work = run_dir(spark, "ingest-quarantine")
+    ledger = ingest.ingest_feed_batches(spark, feed_lines, work)
+    rejected = {(r.batch_id, r.source_file) for r in ledger.where("status = 'rejected'").collect()}
+    assert rejected == {(r.batch_id, r.source_file) for r in feed.rejected_files(feed_lines).collect()}
+    kept = spark.read.parquet(f"{work}/{ingest.QUARANTINE}")
+    assert {(r.batch_id, r.source_file) for r in kept.select("batch_id", "source_file").distinct().collect()} == rejected
