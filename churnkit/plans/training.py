@@ -12,7 +12,7 @@ from churnkit.functions.dates import DateLike
 from churnkit.modeling import evaluation, model
 from churnkit.operators import cohorts
 from churnkit.operators.ranking import competition_rank
-from churnkit.plans.storage import write_table
+from churnkit.plans.storage import cut_lineage, write_table
 
 
 @dataclass
@@ -27,8 +27,12 @@ def holdout_evaluation(
     model_rows: DataFrame, test_fraction: float = 0.25, seed: int = 4, max_iter: int = 10000
 ) -> Holdout:
     """Split complete modelling rows by key hash, fit on the train side and score
-    the test side; ``report`` is the eight-row evaluation against the baseline."""
-    split = model.split_train_test(model.complete_rows(model_rows), "customerid", test_fraction, seed)
+    the test side; ``report`` is the eight-row evaluation against the baseline.
+    The split rows are stored once, so fitting, scoring and counting read them
+    instead of recomputing the modelling table."""
+    split = cut_lineage(
+        model.split_train_test(model.complete_rows(model_rows), "customerid", test_fraction, seed)
+    )
     fitted = model.fit_churn_model(split.where(~F.col("is_test")), max_iter=max_iter)
     scored = model.predict_churn(fitted, split.where(F.col("is_test")))
     return Holdout(fitted, split, scored, evaluation.evaluation_report(scored))
