@@ -88,7 +88,7 @@ def churn_end_to_end_run(
     model_rows = spark.read.parquet(f"{out_dir}/model_table")
 
     log.info("labels and modelling table stored; fitting")
-    run = training.holdout_evaluation(model_rows, test_fraction, seed)
+    run = training.holdout_evaluation(model_rows, test_fraction, seed, store_split=False)
     run.fitted.write().overwrite().save(f"{out_dir}/model")
     write_table(run.report, f"{out_dir}/evaluation_report")
     return spark.read.parquet(f"{out_dir}/evaluation_report")

@@ -24,15 +24,20 @@ class Holdout:
 
 
 def holdout_evaluation(
-    model_rows: DataFrame, test_fraction: float = 0.25, seed: int = 4, max_iter: int = 10000
+    model_rows: DataFrame,
+    test_fraction: float = 0.25,
+    seed: int = 4,
+    max_iter: int = 10000,
+    store_split: bool = True,
 ) -> Holdout:
     """Split complete modelling rows by key hash, fit on the train side and score
     the test side; ``report`` is the eight-row evaluation against the baseline.
-    The split rows are stored once, so fitting, scoring and counting read them
+    The split rows are stored once (unless ``model_rows`` already reads a stored
+    table: ``store_split=False``), so fitting, scoring and counting read them
     instead of recomputing the modelling table."""
-    split = cut_lineage(
-        model.split_train_test(model.complete_rows(model_rows), "customerid", test_fraction, seed)
-    )
+    split = model.split_train_test(model.complete_rows(model_rows), "customerid", test_fraction, seed)
+    if store_split:
+        split = cut_lineage(split)
     fitted = model.fit_churn_model(split.where(~F.col("is_test")), max_iter=max_iter)
     scored = model.predict_churn(fitted, split.where(F.col("is_test")))
     return Holdout(fitted, split, scored, evaluation.evaluation_report(scored))
