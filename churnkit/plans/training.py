@@ -91,6 +91,8 @@ def score_at_later_cutoff(
     retained = cohorts.retained_customers(subs, score_date)
     candidates = later.join(retained, "customerid", "left_semi")
     scored = model.predict_churn(fitted, candidates, keep=("customerid",)).select("customerid", "probability")
+    # Ranking reads the scores three times (quantiles, value counts, join back).
+    scored = cut_lineage(scored)
     return competition_rank(scored, "probability", "risk_rank").select(
         "customerid", "probability", "risk_rank"
     )
