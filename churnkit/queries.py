@@ -439,7 +439,8 @@ def fit_churn_model(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAU
 
 def predict_churn(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
     """Churn probability and prediction for every complete modelling row."""
-    rows = _model_rows(spark, data_dir, cutoff)
+    # Fitting and scoring both read the modelling rows: store them once.
+    rows = storage.cut_lineage(_model_rows(spark, data_dir, cutoff))
     return model.predict_churn(model.fit_churn_model(rows), rows)
 
 
