@@ -2,8 +2,9 @@
 
 Jobs write to a folder they are given.  Convenience wrappers that are not
 given one take a fresh folder under the cluster's shared
-``spark.checkpoint.dir`` (read from the session); nothing falls back to a
-machine-local temporary folder.
+``spark.checkpoint.dir`` (read from the session), or, when that is unset,
+under the session's table warehouse (``spark.sql.warehouse.dir``); nothing
+falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "jobs store their tables under it"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs store their tables under it"
+            )
+        base = f"{warehouse.rstrip('/')}/_churnkit"
     return base.rstrip("/")
 
 
