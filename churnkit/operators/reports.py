@@ -188,3 +188,23 @@ def complaint_outcomes_by_label(
     return per_customer.join(labels, "customerid").groupBy("churn", "solutiontype", "feedbacktype").agg(
         F.sum("n").cast("bigint").alias("complaints")
     )
+
+
+def credit_share_by_label(
+    credit: DataFrame, subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF, code: str = "COM"
+) -> DataFrame:
+    """Per churn label: labelled customers, those credited with the given code
+    before the cutoff, the share, and the mean credited amount among them."""
+    from churnkit.operators.aggregates import credits_per_customer
+
+    credited = credits_per_customer(credit, subs, cutoff, code).where(
+        F.col("customerid").isNotNull() & (F.col("numcredits") > 0)
+    )
+    labelled = _labelled_customers(subs, cutoff).join(credited, "customerid", "left")
+    return labelled.groupBy("churn").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("numcredits").alias("credited"),
+        exact_mean(F.col("totalcredit")).alias("mean_credit"),
+    ).withColumn("share", F.col("credited") / F.col("customers")).select(
+        "churn", "customers", "credited", "share", "mean_credit"
+    )

@@ -563,3 +563,12 @@ def complaint_outcomes_by_label(spark: SparkSession, data_dir: str, cutoff: Date
     return reports.complaint_outcomes_by_label(
         tables.complaints(spark, data_dir), tables.subscriptions(spark, data_dir), cutoff
     )
+
+
+def credit_share_by_label(
+    spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF, code: str = "COM"
+) -> DataFrame:
+    """Per churn label, the share of labelled customers credited before the cutoff."""
+    return reports.credit_share_by_label(
+        tables.credit(spark, data_dir), tables.subscriptions(spark, data_dir), cutoff, code
+    )
