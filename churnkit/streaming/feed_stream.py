@@ -98,7 +98,9 @@ class FeedFileStream:
 
     # -- streaming -------------------------------------------------------------
     def _on_batch(self, df: DataFrame, epoch_id: int) -> None:
-        df.groupBy("batch_id").agg(F.min(F.to_date("received_at")).alias("day")).write.mode(
+        # Arrival day in UTC, whatever the session's time zone.
+        utc_day = F.to_date(F.to_utc_timestamp(F.col("received_at"), F.current_timezone()))
+        df.groupBy("batch_id").agg(F.min(utc_day).alias("day")).write.mode(
             "overwrite"
         ).parquet(f"{self.seen}/epoch={epoch_id}")
         mine = df.where(F.col("source_file") == F.lit(SOURCE_FILES[self.table]))
