@@ -106,3 +106,24 @@ def test_command_line_writes_a_query(spark, sf_dir):
     assert main(["query", "churn_labels", "--data-dir", sf_dir, "--out", out]) == 0
     assert spark.read.parquet(f"{out}/churn_labels").columns == ["customerid", "churn"]
     assert main(["query", "no_such_query", "--data-dir", sf_dir, "--out", out]) == 2
+
+
+@pytest.mark.parametrize("command", ["run", "labels", "features", "ingest", "stream"])
+def test_command_line_jobs(spark, data_root, command):
+    from churnkit.__main__ import main
+
+    small = f"{data_root}/sf0.001"
+    out = f"{shared_dir(spark)}/tests/cli-{command}-{uuid.uuid4().hex[:8]}"
+    if command == "stream":
+        args = ["stream", "--feed", f"{small}/feed_lines.parquet", "--out", out]
+    else:
+        args = [command, "--data-dir", small, "--out", out]
+    assert main(args) == 0
+    written = {
+        "run": "evaluation_report",
+        "labels": "labels",
+        "features": "model_table",
+        "ingest": "_ledger",
+        "stream": "subscriptions",
+    }[command]
+    assert spark.read.parquet(f"{out}/{written}").count() > 0
