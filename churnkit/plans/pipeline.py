@@ -57,9 +57,10 @@ def churn_end_to_end_run(
 
     1. validate and load every delivered file kind, quarantining rejected files;
     2. upsert subscription and customer lines into the stored tables (newest
-       version of an id wins); complaints and credits are the stored rows plus
-       the loaded ones;
-    3. label churn at ``cutoff`` and build the modelling table;
+       version of an id wins) and write both; complaints and credits are the
+       stored rows plus the loaded ones, read as unions (no copy);
+    3. build and write the modelling table at ``cutoff`` and, as its
+       projection, the labels table;
     4. fit on the train split, score the test split, store the model and the
        evaluation report.
 
@@ -70,23 +71,22 @@ def churn_end_to_end_run(
     log.info("delivered files judged and loaded into %s/loaded", out_dir)
     stored = {table: tables.read_table(spark, data_dir, table) for table in TABLE_SCHEMAS}
 
-    subs = upsert(stored["subscriptions"], loaded["subscriptions"], "subscriptionid")
-    customers = upsert(stored["customers"], loaded["customers"], "customerid")
-    write_table(subs, tables.table_path(out_dir, "subscriptions"))
-    write_table(customers, tables.table_path(out_dir, "customers"))
-    for table in ("complaints", "credit", "delivery", "formula"):
-        cols = stored[table].columns
-        write_table(stored[table].unionByName(loaded[table].select(*cols)), tables.table_path(out_dir, table))
-    current = {t: tables.read_table(spark, out_dir, t) for t in TABLE_SCHEMAS}
-
-    log.info("stored tables merged with the feed")
-    build_churn_labels_job(spark, current["subscriptions"], out_dir, cutoff)
-    model_rows = cohorts.model_table(
-        current["subscriptions"], current["credit"], current["complaints"], cutoff, keep_key=True
+    # Upserts rewrite the two versioned tables; complaints and credits are the
+    # stored rows plus the loaded ones, read as a union rather than copied.
+    write_table(
+        upsert(stored["subscriptions"], loaded["subscriptions"], "subscriptionid"),
+        tables.table_path(out_dir, "subscriptions"),
     )
-    write_table(model_rows, f"{out_dir}/model_table")
-    model_rows = spark.read.parquet(f"{out_dir}/model_table")
+    write_table(upsert(stored["customers"], loaded["customers"], "customerid"), tables.table_path(out_dir, "customers"))
+    subs = tables.read_table(spark, out_dir, "subscriptions")
+    complaints = stored["complaints"].unionByName(loaded["complaints"].select(*stored["complaints"].columns))
+    credit = stored["credit"].unionByName(loaded["credit"].select(*stored["credit"].columns))
+    log.info("stored tables merged with the feed")
 
+    write_table(cohorts.model_table(subs, credit, complaints, cutoff, keep_key=True), f"{out_dir}/model_table")
+    model_rows = spark.read.parquet(f"{out_dir}/model_table")
+    # Every labelled customer has one modelling row, so the labels are a projection.
+    write_table(model_rows.select("customerid", "churn"), f"{out_dir}/labels")
     log.info("labels and modelling table stored; fitting")
     run = training.holdout_evaluation(model_rows, test_fraction, seed, store_split=False)
     run.fitted.write().overwrite().save(f"{out_dir}/model")

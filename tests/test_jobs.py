@@ -90,6 +90,12 @@ def test_end_to_end_laws_and_rerun(spark, sf_dir):
     fed = feed.load_file(fl, "subscriptions").select("subscriptionid").where("subscriptionid is not null").distinct()
     dup = merged.join(fed, "subscriptionid", "left_semi").groupBy("subscriptionid").count().where("count > 1")
     assert dup.count() == 0
+    # The stored labels are those of the merged subscriptions.
+    from churnkit.operators import cohorts
+
+    labels = spark.read.parquet(f"{out}/labels")
+    expected = cohorts.churn_labels(tables.read_table(spark, out, "subscriptions"))
+    assert rows_of(tuple(r) for r in labels.collect()) == rows_of(tuple(r) for r in expected.collect())
 
 
 def test_jobs_replace_their_tables(spark, sf_dir):
