@@ -208,3 +208,15 @@ def credit_share_by_label(
     ).withColumn("share", F.col("credited") / F.col("customers")).select(
         "churn", "customers", "credited", "share", "mean_credit"
     )
+
+
+def churn_rate_by_tenure(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Churn rate among labelled customers per tenure band at the cutoff: whole
+    365-day years from the first start to the cutoff (no look-ahead)."""
+    t = date_lit(cutoff)
+    summary = cohorts.labelled_summary(subs, cutoff).where(F.col("customerid").isNotNull())
+    banded = summary.select(
+        F.floor(days_between(t, F.col("first_start")) / F.lit(365)).cast("int").alias("tenure_years"),
+        "churn",
+    )
+    return _rates(banded, "tenure_years").select("tenure_years", "customers", "churned", "churn_rate")

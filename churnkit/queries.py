@@ -572,3 +572,8 @@ def credit_share_by_label(
     return reports.credit_share_by_label(
         tables.credit(spark, data_dir), tables.subscriptions(spark, data_dir), cutoff, code
     )
+
+
+def churn_rate_by_tenure(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Churn rate among labelled customers per whole year of tenure at the cutoff."""
+    return reports.churn_rate_by_tenure(tables.subscriptions(spark, data_dir), cutoff)
