@@ -77,6 +77,8 @@ def test_quoting_and_widths(spark):
         (2, "credit.txt", 2, 1),
         (3, "credit.txt", 2, 2),
     ]
+    bad = sorted((r.batch_id, r.line_no) for r in feed.rejected_lines(fl, "credit").collect())
+    assert bad == [(2, 2), (3, 2), (3, 3)]
 
 
 def test_text_zip_keeps_leading_zero(spark):
