@@ -10,6 +10,8 @@ settings that keep the plans healthy from a laptop to a large cluster:
   advisory size, so the same job suits 1 GB and 100 TB.
 * ``spark.checkpoint.dir`` names the shared folder where jobs store the
   tables they write when no folder is passed to them.
+* Streaming state (one row per customer and complaint for the running
+  complaint counts) lives in RocksDB, off the JVM heap.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ def scale_settings(total_cores: int, partition_bytes: str = "256m") -> dict[str,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
 
 
