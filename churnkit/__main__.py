@@ -3,7 +3,7 @@
     spark-submit -m churnkit run      --data-dir D --out O [--cutoff 2010-01-05]
     spark-submit -m churnkit labels   --data-dir D --out O
     spark-submit -m churnkit features --data-dir D --out O
-    spark-submit -m churnkit ingest   --data-dir D --out O [--stop-after N]
+    spark-submit -m churnkit ingest   --data-dir D --out O [--stop-after N] [--batches-per-commit K]
     spark-submit -m churnkit stream   --feed F     --out O [--table subscriptions]
     spark-submit -m churnkit query NAME --data-dir D --out O
 
@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--cutoff", default=DEFAULT_CUTOFF)
         if name == "ingest":
             p.add_argument("--stop-after", type=int, default=None)
+            p.add_argument("--batches-per-commit", type=int, default=1)
     p = sub.add_parser("stream")
     p.add_argument("--feed", required=True, help="folder (or file) of arriving feed-line Parquet files")
     p.add_argument("--out", required=True)
@@ -67,7 +68,9 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.command == "ingest":
         feed = tables.read_feed_lines(spark, args.data_dir)
-        ingest.ingest_feed_batches(spark, feed, args.out, args.stop_after).show(truncate=False)
+        ingest.ingest_feed_batches(spark, feed, args.out, args.stop_after, args.batches_per_commit).show(
+            truncate=False
+        )
     elif args.command == "stream":
         FeedFileStream(spark, args.table, args.out).run(args.feed)
     elif args.command == "query":

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.plans.storage import path_exists
-from churnkit.schemas import SOURCE_FILES, TABLE_SCHEMAS
+from churnkit.schemas import TABLE_SCHEMAS
 from churnkit.sources import feed as feedmod
 from churnkit.sources import tables
 
@@ -37,60 +37,76 @@ def committed_batches(spark: SparkSession, work_dir: str) -> set[int]:
     return {r.batch_id for r in spark.read.parquet(path).select("batch_id").distinct().collect()}
 
 
-def _ingest_one(spark: SparkSession, feed: DataFrame, batch_id: int, work_dir: str) -> None:
-    lines = feed.where(F.col("batch_id") == F.lit(batch_id))
+def _ingest_chunk(spark: SparkSession, feed: DataFrame, batch_ids: list[int], work_dir: str) -> None:
+    """Validate and append the given batches, then record them as committed.
+
+    Every write replaces exactly the ``batch_id`` partitions of these batches
+    (dynamic partition overwrite), so a chunk interrupted before its ledger
+    write is simply processed again on restart."""
+    lines = feed.where(F.col("batch_id").isin(batch_ids))
     parsed = {table: feedmod.parse_lines(lines, table) for table in TABLE_SCHEMAS}
-    # One job judges every file of the batch; the verdicts are one row per file
-    # (at most one per kind of file), so they are small metadata.
+    # One job judges every file of the chunk; the verdicts are one row per file
+    # (at most one per kind of file and batch), so they are small metadata.
     verdicts = reduce(DataFrame.unionByName, [feedmod.file_verdicts(p) for p in parsed.values()])
-    files = lines.select("source_file").distinct()
-    judged = files.join(verdicts.drop("batch_id"), "source_file", "left").collect()
-    rejected = {r.source_file for r in judged if (r.bad_lines or 0) > 0}
+    files = lines.select(*feedmod.FILE_KEY).distinct()
+    judged = files.join(verdicts, feedmod.FILE_KEY, "left").collect()
+    rejected = sorted({(r.batch_id, r.source_file) for r in judged if (r.bad_lines or 0) > 0})
+    rejected_df = spark.createDataFrame(rejected, "batch_id bigint, source_file string")
+
+    def replace_partitions(df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id"
+        ).parquet(path)
+
     for table, rows in parsed.items():
-        if SOURCE_FILES[table] in rejected:
-            accepted = rows.limit(0)
-        else:
-            accepted = rows
         cols = [n for n, _, _ in feedmod.column_specs(table)]
-        accepted.select(*cols, "line_no").write.mode("overwrite").parquet(
-            f"{work_dir}/{table}/batch_id={batch_id}"
-        )
+        # The rejected-file list has at most one row per file of the chunk.
+        accepted = rows.join(F.broadcast(rejected_df), feedmod.FILE_KEY, "left_anti")
+        replace_partitions(accepted.select(*cols, "line_no", "batch_id"), f"{work_dir}/{table}")
     if rejected:
         # Rejected files are kept apart, raw, for inspection.
-        lines.where(F.col("source_file").isin(sorted(rejected))).drop("batch_id").write.mode(
-            "overwrite"
-        ).parquet(f"{work_dir}/{QUARANTINE}/batch_id={batch_id}")
+        quarantined = lines.join(F.broadcast(rejected_df), feedmod.FILE_KEY, "left_semi")
+        replace_partitions(quarantined, f"{work_dir}/{QUARANTINE}")
+    rejected_set = set(rejected)
     ledger = spark.createDataFrame(
         [
             (
+                r.batch_id,
                 r.source_file,
-                "rejected" if r.source_file in rejected else "loaded",
-                0 if r.source_file in rejected else int(r.data_lines or 0),
+                "rejected" if (r.batch_id, r.source_file) in rejected_set else "loaded",
+                0 if (r.batch_id, r.source_file) in rejected_set else int(r.data_lines or 0),
             )
             for r in judged
         ],
-        "source_file string, status string, rows_loaded bigint",
+        "batch_id bigint, source_file string, status string, rows_loaded bigint",
     )
-    # Written last: its existence marks the batch as committed.
-    ledger.write.mode("overwrite").parquet(f"{work_dir}/{LEDGER}/batch_id={batch_id}")
-    log.info("batch %s committed; rejected files: %s", batch_id, sorted(rejected) or "none")
+    # Written last: its partitions mark the batches as committed.
+    replace_partitions(ledger, f"{work_dir}/{LEDGER}")
+    log.info("batches %s committed; rejected files: %s", batch_ids, rejected or "none")
 
 
 def ingest_feed_batches(
-    spark: SparkSession, feed: DataFrame, work_dir: str, stop_after: int | None = None
+    spark: SparkSession,
+    feed: DataFrame,
+    work_dir: str,
+    stop_after: int | None = None,
+    batches_per_commit: int = 1,
 ) -> DataFrame:
     """Ingest pending batches in increasing batch_id; returns the ledger, one row per
     file: batch_id, source_file, status ('loaded' or 'rejected'), rows_loaded.
 
-    ``stop_after`` ends the run after that many newly committed batches (a
-    planned stop; a later call resumes)."""
+    Batches are committed ``batches_per_commit`` at a time (one batch by
+    default; larger chunks make a backfill cheaper).  ``stop_after`` ends the
+    run after that many newly committed batches (a planned stop; a later call
+    resumes)."""
     done = committed_batches(spark, work_dir)
     # Batch ids are metadata (one value per delivery), not table rows.
     pending = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect() if r.batch_id not in done)
-    for n, batch_id in enumerate(pending):
-        if stop_after is not None and n >= stop_after:
-            break
-        _ingest_one(spark, feed, batch_id, work_dir)
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    step = max(1, batches_per_commit)
+    for i in range(0, len(pending), step):
+        _ingest_chunk(spark, feed, pending[i : i + step], work_dir)
     return ledger(spark, work_dir)
 
 

@@ -174,3 +174,13 @@ def test_ingest_quarantines_rejected_files(spark, feed_lines):
     assert rejected == {(r.batch_id, r.source_file) for r in feed.rejected_files(feed_lines).collect()}
     kept = spark.read.parquet(f"{work}/{ingest.QUARANTINE}")
     assert {(r.batch_id, r.source_file) for r in kept.select("batch_id", "source_file").distinct().collect()} == rejected
+
+
+def test_ingest_in_chunks_matches_batch_by_batch(spark, feed_lines):
+    one = run_dir(spark, "ingest-one")
+    expected = rows(ingest.ingest_feed_batches(spark, feed_lines, one))
+    chunked = run_dir(spark, "ingest-chunked")
+    ingest.ingest_feed_batches(spark, feed_lines, chunked, stop_after=3, batches_per_commit=2)
+    assert rows(ingest.ingest_feed_batches(spark, feed_lines, chunked, batches_per_commit=2)) == expected
+    for table in TABLE_SCHEMAS:
+        assert rows(ingest.ingested_rows(spark, chunked, table)) == rows(ingest.ingested_rows(spark, one, table))
