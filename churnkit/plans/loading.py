@@ -36,11 +36,11 @@ def load_delivered_files(
             f"{out_dir}/{name}_rejected_files",
         )
         rejected_keys = spark.read.parquet(f"{out_dir}/{name}_rejected_files").select(*feedmod.FILE_KEY)
-        quarantined = feed.join(rejected_keys, feedmod.FILE_KEY, "left_semi")
+        quarantined = feed.join(F.broadcast(rejected_keys), feedmod.FILE_KEY, "left_semi")
         write_table(quarantined, f"{out_dir}/{name}_rejected_lines")
         cols = [n for n, _, _ in feedmod.column_specs(table, text_zip)]
         extra = ["received_at"] if keep_arrival else []
-        accepted = parsed.join(rejected_keys, feedmod.FILE_KEY, "left_anti")
+        accepted = parsed.join(F.broadcast(rejected_keys), feedmod.FILE_KEY, "left_anti")
         write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{name}")
     finally:
         parsed.unpersist()
@@ -55,7 +55,7 @@ def quarantine_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataF
     report = feedmod.rejected_files(feed)
     write_table(report, f"{out_dir}/rejected_files")
     stored = spark.read.parquet(f"{out_dir}/rejected_files")
-    lines = feed.join(stored.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_semi")
+    lines = feed.join(F.broadcast(stored.select(*feedmod.FILE_KEY)), feedmod.FILE_KEY, "left_semi")
     write_table(lines, f"{out_dir}/rejected_lines", partition_by=["source_file"])
     return stored
 
@@ -72,7 +72,7 @@ def load_all_delivered(
     for table in TABLE_SCHEMAS:
         cols = [n for n, _, _ in feedmod.column_specs(table)]
         extra = ["received_at"] if keep_arrival else []
-        accepted = feedmod.parse_lines(feed, table).join(rejected, feedmod.FILE_KEY, "left_anti")
+        accepted = feedmod.parse_lines(feed, table).join(F.broadcast(rejected), feedmod.FILE_KEY, "left_anti")
         write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{table}")
         loaded[table] = spark.read.parquet(f"{out_dir}/{table}")
     return loaded

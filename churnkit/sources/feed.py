@@ -9,8 +9,10 @@ any bad line is rejected whole.
 
 File verdicts are an aggregate per file (map-side combined, so one huge
 file never lands in one task) and are applied back with a join on the
-file key; the verdict table has one row per file, so AQE normally
-broadcasts it after measuring it.
+file key.  Tables keyed by file hold one row per delivered file — delivery
+metadata, bounded by the number of deliveries, not by their size — so
+those joins broadcast them and the lines themselves are never shuffled
+(a shuffle by file key would put a huge file into one task).
 """
 
 from __future__ import annotations
@@ -101,7 +103,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines of files with no bad line."""
     rejected = file_verdicts(parsed).where(F.col("bad_lines") > 0).select(*FILE_KEY)
-    return parsed.join(rejected, FILE_KEY, "left_anti")
+    return parsed.join(F.broadcast(rejected), FILE_KEY, "left_anti")
 
 
 def load_file(feed: DataFrame, table: str, text_zip: bool = False, keep_arrival: bool = False) -> DataFrame:
@@ -149,13 +151,13 @@ def resent_files(feed: DataFrame) -> DataFrame:
     candidates = prints.join(originals, group).where(
         F.col("batch_id") > F.col("original_batch_id")
     ).select("batch_id", "source_file", "original_batch_id", "n_lines")
-    cand_lines = feed.join(candidates, FILE_KEY).select(
+    cand_lines = feed.join(F.broadcast(candidates), FILE_KEY).select(
         "batch_id", "source_file", "original_batch_id", "n_lines", "line_no", "line"
     )
     originals_used = candidates.select(
         F.col("original_batch_id").alias("batch_id"), "source_file"
     ).distinct()
-    orig_lines = feed.join(originals_used, FILE_KEY, "left_semi").select(
+    orig_lines = feed.join(F.broadcast(originals_used), FILE_KEY, "left_semi").select(
         F.col("batch_id").alias("original_batch_id"), "source_file", "line_no",
         F.col("line").alias("orig_line"),
     )
