@@ -73,6 +73,26 @@ def left_join_null_safe(
     return joined.select(*[keyed[c] for c in left.columns], *[right_keyed[c] for c in right.columns])
 
 
+def anti_join_keep_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Rows of ``left`` whose ``left_key`` equals no ``right_key`` (``NOT EXISTS``);
+    rows with a NULL key always qualify.  As in ``left_join_null_safe`` the NULL
+    keys are salted so they spread over the partitions instead of all hashing to
+    one."""
+    salt = F.monotonically_increasing_id().cast("string")
+    keyed = left.select(
+        "*",
+        F.col(left_key).isNull().alias("_lnull"),
+        F.coalesce(F.col(left_key), salt).alias("_lkey"),
+    )
+    keys = right.select(F.lit(False).alias("_rnull"), F.col(right_key).alias("_rkey")).where(
+        F.col("_rkey").isNotNull()
+    )
+    kept = keyed.join(
+        keys, (F.col("_lnull") == F.col("_rnull")) & (F.col("_lkey") == F.col("_rkey")), "left_anti"
+    )
+    return kept.select(*left.columns)
+
+
 def attach_features(base: DataFrame, features: list[DataFrame], key: str = "customerid") -> DataFrame:
     """Left-join each per-key feature table onto ``base`` by exact key equality.
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.operators.joins import anti_join_keep_nulls
 from churnkit.schemas import CODE_WIDTHS
 
 
@@ -36,9 +37,7 @@ def subscription_id_conflicts(subs: DataFrame) -> DataFrame:
 
 def orphans(child: DataFrame, parent: DataFrame, key: str = "subscriptionid") -> DataFrame:
     """Rows of ``child`` whose ``key`` is NULL or matches no ``parent`` key (exact text)."""
-    return child.join(
-        parent.select(key).where(F.col(key).isNotNull()), key, "left_anti"
-    ).select(*child.columns)
+    return anti_join_keep_nulls(child, parent, key, key)
 
 
 def subscribers_without_profile(subs: DataFrame, customers: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.operators.joins import anti_join_keep_nulls
+
 
 def newest_versions(rows: DataFrame, key: str, order_cols: list[str], value_cols: list[str]) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order_cols``."""
@@ -30,7 +32,6 @@ def upsert(
     newest new row per key, plus new rows with a NULL key as they are."""
     value_cols = stored.columns
     winners = newest_versions(new_rows, key, list(order_cols), value_cols)
-    new_keys = winners.select(key)
-    kept = stored.join(new_keys, stored[key] == new_keys[key], "left_anti")
+    kept = anti_join_keep_nulls(stored, winners.select(key), key, key)
     null_keyed = new_rows.where(F.col(key).isNull()).select(*value_cols)
     return kept.select(*value_cols).unionByName(winners).unionByName(null_keyed)

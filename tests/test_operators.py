@@ -127,3 +127,8 @@ def test_command_line_jobs(spark, data_root, command):
         "stream": "subscriptions",
     }[command]
     assert spark.read.parquet(f"{out}/{written}").count() > 0
+
+
+def test_anti_join_keeps_null_keys(spark, left):
+    right = spark.createDataFrame([("a",), (None,)], "rk string")
+    assert vs(joins.anti_join_keep_nulls(left, right, "k", "rk")) == [2, 3]
