@@ -143,3 +143,65 @@ def test_parser_agrees_with_plain_rules(spark, lines):
 
     assert rows_of(tuple(r) for r in feed.load_file(fl, "credit").collect()) == rows_of(accepted)
     assert rows_of(tuple(r) for r in feed.rejected_files(fl).collect()) == rows_of(rejected)
+
+
+# Made-up versioned customer rows: (customerid, district) stored, and fed rows
+# with arrival order (received second, batch, line).
+STORED = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("pqrs")), st.integers(1, 3)), max_size=8)
+FED = st.lists(
+    st.tuples(st.one_of(st.none(), st.sampled_from("pqrs")), st.integers(1, 3), st.integers(0, 3), st.integers(1, 3)),
+    max_size=8,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stored=STORED, fed=FED)
+def test_upsert_matches_brute_force(spark, stored, fed):
+    from collections import Counter
+
+    from churnkit.operators.upsert import upsert
+
+    stored_df = spark.createDataFrame(stored, "customerid string, district int")
+    new_rows = [
+        (c, d, dt.datetime(2010, 1, 1, 0, 0, s), b, i + 1) for i, (c, d, s, b) in enumerate(fed)
+    ]
+    new_df = spark.createDataFrame(
+        new_rows, "customerid string, district int, received_at timestamp, batch_id bigint, line_no bigint"
+    )
+    got = Counter(tuple(r) for r in upsert(stored_df, new_df, "customerid").collect())
+    winners = {}
+    for c, d, at, b, n in new_rows:
+        if c is not None and (c not in winners or (at, b, n) > winners[c][0]):
+            winners[c] = ((at, b, n), d)
+    want = Counter((c, d) for c, d in stored if c is None or c not in winners)
+    want.update((c, v[1]) for c, v in winners.items())
+    want.update((c, d) for c, d, *_ in new_rows if c is None)
+    assert got == want
+
+
+# Made-up deliveries: files drawn from a few bodies, so copies occur.
+BODIES = [["h", "x"], ["h", "x\r"], ["h", "y"], ["h"]]
+DELIVERIES = st.lists(st.tuples(st.integers(1, 6), st.sampled_from(["a.txt", "b.txt"]), st.integers(0, 3)), max_size=8)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(deliveries=DELIVERIES)
+def test_resent_files_match_brute_force(spark, deliveries):
+    from churnkit.schemas import FEED_LINES_SCHEMA
+    from churnkit.sources import feed
+
+    files = {}
+    for batch, name, body in deliveries:
+        files.setdefault((batch, name), BODIES[body])
+    rows = [
+        (b, dt.datetime(2010, 1, 1), n, i + 1, line)
+        for (b, n), body in files.items()
+        for i, line in enumerate(body)
+    ]
+    got = {tuple(r) for r in feed.resent_files(spark.createDataFrame(rows, FEED_LINES_SCHEMA)).collect()}
+    want = set()
+    for (b, n), body in files.items():
+        earlier = [b2 for (b2, n2), body2 in files.items() if n2 == n and b2 < b and body2 == body]
+        if earlier:
+            want.add((b, n, min(earlier)))
+    assert got == want
