@@ -4,7 +4,7 @@
     spark-submit -m churnkit labels   --data-dir D --out O
     spark-submit -m churnkit features --data-dir D --out O
     spark-submit -m churnkit ingest   --data-dir D --out O [--stop-after N] [--batches-per-commit K]
-    spark-submit -m churnkit stream   --feed F     --out O [--table subscriptions]
+    spark-submit -m churnkit stream   --feed F     --out O [--table subscriptions ...]
     spark-submit -m churnkit query NAME --data-dir D --out O
 
 (or ``python -m churnkit ...``).  ``--out`` is a folder every executor can
@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("stream")
     p.add_argument("--feed", required=True, help="folder (or file) of arriving feed-line Parquet files")
     p.add_argument("--out", required=True)
-    p.add_argument("--table", default="subscriptions")
+    p.add_argument("--table", action="append", help="kind of file to load (repeatable); default subscriptions")
     p = sub.add_parser("query")
     p.add_argument("name")
     p.add_argument("--data-dir", required=True)
@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
             truncate=False
         )
     elif args.command == "stream":
-        FeedFileStream(spark, args.table, args.out).run(args.feed)
+        FeedFileStream(spark, args.table or ["subscriptions"], args.out).run(args.feed)
     elif args.command == "query":
         if not hasattr(queries, args.name) or args.name.startswith("_"):
             print(f"unknown query {args.name}", file=sys.stderr)

@@ -1,4 +1,5 @@
-"""Load delivered files from a stream of feed lines.
+"""Load delivered files from a stream of feed lines (one or several kinds per
+stream).
 
 Lines arrive in ``received_at`` order and a file's lines may be spread
 over several triggers, so a file is judged only when its batch is
@@ -41,18 +42,23 @@ log = logging.getLogger(__name__)
 
 
 class FeedFileStream:
-    """Stream one kind of delivered file (``table``) into its typed table."""
+    """Stream delivered files of one or several kinds (``tables``) into their
+    typed tables ``<work_dir>/<table>``, partitioned by batch."""
 
-    def __init__(self, spark: SparkSession, table: str, work_dir: str):
+    def __init__(self, spark: SparkSession, tables: str | list[str], work_dir: str):
         self.spark = spark
-        self.table = table
+        self.tables = [tables] if isinstance(tables, str) else list(tables)
+        self.table = self.tables[0]
         self.work_dir = work_dir.rstrip("/")
         self.staging = f"{self.work_dir}/staging"
         self.seen = f"{self.work_dir}/seen"
         self.emitted = f"{self.work_dir}/emitted"
-        self.output = f"{self.work_dir}/{table}"
+        self.output = self.output_path(self.table)
         self.checkpoint = f"{self.work_dir}/_checkpoint"
 
+    def output_path(self, table: str) -> str:
+        return f"{self.work_dir}/{table}"
+
     # -- state kept in storage -------------------------------------------------
     def _staged(self) -> DataFrame | None:
         if not path_exists(self.spark, self.staging):
@@ -68,7 +74,6 @@ class FeedFileStream:
         staged = self._staged()
         if staged is None:
             return
-        cols = [n for n, _, _ in feedmod.column_specs(self.table)]
         for b in sorted(batch_ids):
             lines = (
                 staged.where(F.col("batch_id") == F.lit(b))
@@ -78,12 +83,17 @@ class FeedFileStream:
                 )
                 .dropDuplicates(["batch_id", "source_file", "line_no"])
             )
-            rows = feedmod.accepted_lines(feedmod.parse_lines(lines, self.table))
-            rows.select(*cols, "line_no").write.mode("overwrite").parquet(f"{self.output}/batch_id={b}")
+            for table in self.tables:
+                cols = [n for n, _, _ in feedmod.column_specs(table)]
+                rows = feedmod.accepted_lines(feedmod.parse_lines(lines, table))
+                rows.select(*cols, "line_no").write.mode("overwrite").parquet(
+                    f"{self.output_path(table)}/batch_id={b}"
+                )
+            # Written last: the batch counts as emitted once every table has it.
             self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
                 f"{self.emitted}/batch_id={b}"
             )
-            log.info("%s: batch %s judged and emitted", self.table, b)
+            log.info("%s: batch %s judged and emitted", ", ".join(self.tables), b)
 
     def _pending_complete(self, final: bool) -> list[int]:
         if not path_exists(self.spark, self.seen):
@@ -103,7 +113,8 @@ class FeedFileStream:
         df.groupBy("batch_id").agg(F.min(utc_day).alias("day")).write.mode(
             "overwrite"
         ).parquet(f"{self.seen}/epoch={epoch_id}")
-        mine = df.where(F.col("source_file") == F.lit(SOURCE_FILES[self.table]))
+        wanted = [SOURCE_FILES[t] for t in self.tables]
+        mine = df.where(F.col("source_file").isin(wanted))
         mine.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.staging}/epoch={epoch_id}")
         self._emit(self._pending_complete(final=False))
 
@@ -125,14 +136,18 @@ class FeedFileStream:
         """The stream has ended: every staged batch is complete."""
         self._emit(self._pending_complete(final=True))
 
-    def result(self) -> DataFrame:
-        cols = [n for n, _, _ in feedmod.column_specs(self.table)]
-        if not path_exists(self.spark, self.output):
-            return feedmod.load_file(self.spark.createDataFrame([], FEED_LINES_SCHEMA), self.table)
-        return self.spark.read.parquet(self.output).select(*cols, F.col("batch_id").cast("bigint"), "line_no")
+    def result(self, table: str | None = None) -> DataFrame:
+        """Typed rows emitted so far for ``table`` (the first kind by default)."""
+        table = table or self.table
+        cols = [n for n, _, _ in feedmod.column_specs(table)]
+        path = self.output_path(table)
+        if not path_exists(self.spark, path):
+            return feedmod.load_file(self.spark.createDataFrame([], FEED_LINES_SCHEMA), table)
+        return self.spark.read.parquet(path).select(*cols, F.col("batch_id").cast("bigint"), "line_no")
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Process everything available, then finish; returns the typed rows."""
+        """Process everything available, then finish; returns the typed rows of
+        the first kind."""
         query = self.start(source, available_now=True, max_files_per_trigger=max_files_per_trigger)
         query.awaitTermination()
         self.finish()

@@ -184,3 +184,12 @@ def test_ingest_in_chunks_matches_batch_by_batch(spark, feed_lines):
     assert rows(ingest.ingest_feed_batches(spark, feed_lines, chunked, batches_per_commit=2)) == expected
     for table in TABLE_SCHEMAS:
         assert rows(ingest.ingested_rows(spark, chunked, table)) == rows(ingest.ingested_rows(spark, one, table))
+
+
+def test_one_stream_for_every_kind(spark, sf_dir, feed_lines):
+    from churnkit.schemas import TABLE_SCHEMAS as ALL
+
+    stream = FeedFileStream(spark, list(ALL), run_dir(spark, "stream-all"))
+    stream.run(tables.table_path(sf_dir, "feed_lines"))
+    for table in ALL:
+        assert rows(stream.result(table)) == rows(feed.load_file(feed_lines, table)), table
