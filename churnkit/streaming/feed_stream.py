@@ -40,6 +40,11 @@ from churnkit.sources import feed as feedmod
 
 log = logging.getLogger(__name__)
 
+# Bookkeeping tables are read with their schemas: a trigger that saw no rows
+# leaves a folder without data files, from which no schema can be inferred.
+STAGED_SCHEMA = "received_at timestamp, source_file string, line_no bigint, line string, epoch bigint, batch_id bigint"
+SEEN_SCHEMA = "batch_id bigint, day date, epoch bigint"
+
 
 class FeedFileStream:
     """Stream delivered files of one or several kinds (``tables``) into their
@@ -63,7 +68,7 @@ class FeedFileStream:
     def _staged(self) -> DataFrame | None:
         if not path_exists(self.spark, self.staging):
             return None
-        return self.spark.read.parquet(self.staging)
+        return self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
 
     def _emitted_batches(self) -> set[int]:
         if not path_exists(self.spark, self.emitted):
@@ -100,8 +105,10 @@ class FeedFileStream:
             return []
         # Per-delivery metadata: one small row per batch and trigger.
         days = {}
-        for r in self.spark.read.parquet(self.seen).select("batch_id", "day").collect():
+        for r in self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen).select("batch_id", "day").collect():
             days[r.batch_id] = min(days.get(r.batch_id, r.day), r.day)
+        if not days:
+            return []
         latest = max(days.values())
         done = self._emitted_batches()
         return sorted(b for b, day in days.items() if b not in done and (final or day < latest))
@@ -173,6 +180,8 @@ def stream_complaint_counts(spark: SparkSession, accepted_dir: str, work_dir: st
             T.StructField("line_no", T.LongType()),
         ]
     )
+    if not path_exists(spark, accepted_dir):
+        return spark.createDataFrame([], "customerid string, numcomplaints bigint, latest_complaint date")
     rows = spark.readStream.schema(schema).parquet(accepted_dir)
     pairs = rows.groupBy("customerid", "complaintid").agg(F.max("complaintdate").alias("latest"))
     summary_path = f"{work_dir}/summary"

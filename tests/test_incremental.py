@@ -193,3 +193,21 @@ def test_one_stream_for_every_kind(spark, sf_dir, feed_lines):
     stream.run(tables.table_path(sf_dir, "feed_lines"))
     for table in ALL:
         assert rows(stream.result(table)) == rows(feed.load_file(feed_lines, table)), table
+
+
+def test_streams_accept_an_empty_feed(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    live = tmp_path / "live"
+    live.mkdir()
+    empty = pa.table(
+        {"batch_id": pa.array([], pa.int64()), "received_at": pa.array([], pa.timestamp("us")),
+         "source_file": pa.array([], pa.string()), "line_no": pa.array([], pa.int64()),
+         "line": pa.array([], pa.string())}
+    )
+    pq.write_table(empty, str(live / "arrival-0.parquet"))
+    stream = FeedFileStream(spark, ["subscriptions", "complaints"], run_dir(spark, "stream-empty"))
+    assert stream.run(str(live)).count() == 0
+    work = run_dir(spark, "counts-empty")
+    assert stream_complaint_counts(spark, f"{work}/missing", f"{work}/counts").count() == 0
