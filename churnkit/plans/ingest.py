@@ -127,7 +127,11 @@ def ingested_rows(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
         return spark.createDataFrame([], TABLE_SCHEMAS[table]).withColumn("batch_id", F.lit(None).cast("bigint")).withColumn(
             "line_no", F.lit(None).cast("bigint")
         )
-    return spark.read.parquet(path).select(*cols, F.col("batch_id").cast("bigint"), "line_no")
+    # Read with the declared schema: a kind whose files were all rejected has a
+    # folder without data files.
+    fields = [f"{n} {k}" for n, k, _ in feedmod.column_specs(table)]
+    schema = ", ".join([*fields, "line_no bigint", "batch_id bigint"])
+    return spark.read.schema(schema).parquet(path).select(*cols, "batch_id", "line_no")
 
 
 def typed_table(spark: SparkSession, data_dir: str, work_dir: str, table: str) -> DataFrame:
