@@ -63,16 +63,32 @@ def quarantine_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataF
 def load_all_delivered(
     spark: SparkSession, feed: DataFrame, out_dir: str, keep_arrival: bool = False
 ) -> dict[str, DataFrame]:
-    """Judge every delivered file once (``quarantine_feed``), then write each kind's
-    accepted rows as its typed table ``<out_dir>/<table>``.  Returns the stored
-    tables by name."""
-    report = quarantine_feed(spark, feed, out_dir)
-    rejected = report.select(*feedmod.FILE_KEY)
-    loaded = {}
+    """Judge and load every kind of delivered file, parsing each kind once.
+
+    Per kind: the parsed lines are cached, judged (one verdict row per file),
+    and the accepted rows written as the typed table ``<out_dir>/<table>``.
+    The verdicts of all kinds form the quarantine report
+    ``<out_dir>/rejected_files``; the raw lines of rejected files go to
+    ``<out_dir>/rejected_lines``.  Returns the stored tables by name."""
+    loaded, verdict_paths = {}, []
     for table in TABLE_SCHEMAS:
         cols = [n for n, _, _ in feedmod.column_specs(table)]
         extra = ["received_at"] if keep_arrival else []
-        accepted = feedmod.parse_lines(feed, table).join(F.broadcast(rejected), feedmod.FILE_KEY, "left_anti")
-        write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{table}")
+        parsed = feedmod.parse_lines(feed, table).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            verdict_path = f"{out_dir}/_verdicts/{table}"
+            rejected = feedmod.file_verdicts(parsed).where(F.col("bad_lines") > 0)
+            write_table(rejected.select("batch_id", "source_file", "first_bad_line", "bad_lines"), verdict_path)
+            verdict_paths.append(verdict_path)
+            keys = spark.read.parquet(verdict_path).select(*feedmod.FILE_KEY)
+            accepted = parsed.join(F.broadcast(keys), feedmod.FILE_KEY, "left_anti")
+            write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{table}")
+        finally:
+            parsed.unpersist()
         loaded[table] = spark.read.parquet(f"{out_dir}/{table}")
+    report = spark.read.parquet(*verdict_paths)
+    write_table(report, f"{out_dir}/rejected_files")
+    report = spark.read.parquet(f"{out_dir}/rejected_files")
+    lines = feed.join(F.broadcast(report.select(*feedmod.FILE_KEY)), feedmod.FILE_KEY, "left_semi")
+    write_table(lines, f"{out_dir}/rejected_lines", partition_by=["source_file"])
     return loaded

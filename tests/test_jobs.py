@@ -90,6 +90,11 @@ def test_end_to_end_laws_and_rerun(spark, sf_dir):
     fed = feed.load_file(fl, "subscriptions").select("subscriptionid").where("subscriptionid is not null").distinct()
     dup = merged.join(fed, "subscriptionid", "left_semi").groupBy("subscriptionid").count().where("count > 1")
     assert dup.count() == 0
+    # The quarantine report covers every rejected file of every kind.
+    report = spark.read.parquet(f"{out}/loaded/rejected_files")
+    assert rows_of(tuple(r) for r in report.collect()) == rows_of(
+        tuple(r) for r in feed.rejected_files(fl).collect()
+    )
     # The stored labels are those of the merged subscriptions.
     from churnkit.operators import cohorts
 
