@@ -25,9 +25,12 @@ def merge_updates_job(
     """Write the merged table to ``<out_dir>/<table>`` (replacing an earlier one)
     and return it as stored.  Merging the same feed again gives the same rows."""
     path = f"{out_dir}/{table}"
-    new_rows = feedmod.load_file(feed, table, keep_arrival=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once: judging the files and taking their rows both read the cache.
+    parsed = feedmod.parse_lines(feed, table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        cols = [n for n, _, _ in feedmod.column_specs(table)]
+        new_rows = feedmod.accepted_lines(parsed).select(*cols, "batch_id", "line_no", "received_at")
         write_table(upsert(stored, new_rows, KEYS[table]), path)
     finally:
-        new_rows.unpersist()
+        parsed.unpersist()
     return spark.read.parquet(path)
