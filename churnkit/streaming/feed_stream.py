@@ -32,6 +32,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from churnkit.plans.storage import is_directory, path_exists
 from churnkit.schemas import FEED_LINES_SCHEMA, SOURCE_FILES, TABLE_SCHEMAS
@@ -90,10 +91,14 @@ class FeedFileStream:
             )
             for table in self.tables:
                 cols = [n for n, _, _ in feedmod.column_specs(table)]
-                rows = feedmod.accepted_lines(feedmod.parse_lines(lines, table))
-                rows.select(*cols, "line_no").write.mode("overwrite").parquet(
-                    f"{self.output_path(table)}/batch_id={b}"
-                )
+                # Parsed once: judging the files and writing their rows read the cache.
+                parsed = feedmod.parse_lines(lines, table).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    feedmod.accepted_lines(parsed).select(*cols, "line_no").write.mode("overwrite").parquet(
+                        f"{self.output_path(table)}/batch_id={b}"
+                    )
+                finally:
+                    parsed.unpersist()
             # Written last: the batch counts as emitted once every table has it.
             self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
                 f"{self.emitted}/batch_id={b}"
