@@ -63,3 +63,12 @@ def test_rejected_file_is_reported(spark, tmp_path):
     assert [r.formulaid for r in files.load_formula(spark, str(tmp_path)).collect()] == ["1"]
     rejected = files.rejected_table_files(spark, str(tmp_path), "formula").collect()
     assert [(os.path.basename(r.file_path), r.first_bad_line, r.bad_lines) for r in rejected] == [("b.txt", 3, 1)]
+
+
+def test_text_zip_files_keep_leading_zeros(spark, tmp_path):
+    # A made-up customer file: zip with a leading zero, free-text gender.
+    path = tmp_path / "customers.txt"
+    path.write_text("CustomerID;Gender;DOB;District;ZIP;StreetID\nc1;MX;1/2/1970;3;0456;7\n")
+    row = files.load_customers_text_zip(spark, str(path)).first()
+    assert (row.customerid, row.gender, row.zip, row.district) == ("c1", "MX", "0456", 3)
+    assert files.load_customers(spark, str(path)).count() == 0
