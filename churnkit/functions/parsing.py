@@ -41,8 +41,11 @@ def strip_line(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw (still quoted) fields of a line, as an array of strings."""
-    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), 1)
+    """Raw (still quoted) fields of a line, as an array of strings.  A line
+    without any quote character is split directly; only quoted lines need the
+    quote-aware pattern."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ";", -1)).otherwise(quoted)
 
 
 def well_formed(line: Column, fields: Column) -> Column:
