@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import subwords
+from churnkit.llm import contamination, line_windows, sharding, subwords, warc
+from churnkit.plans.storage import new_run_dir
 from churnkit.sources.tables import table_path
 
 
@@ -38,3 +39,52 @@ def subword_round_trip(spark: SparkSession, data_dir: str, model_path: str | Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark's items."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination.find_passages(docs, table(spark, data_dir, "benchmark")).drop("text")
+    return contamination.contamination(found).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "passages",
+    )
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of lines that earlier ones have."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_windows.remove_repeated_passages(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document; no shard holds more than 64 MiB of text."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return sharding.assign_shards(docs).select("doc_id", "shard", "shard_depth", "shard_bytes")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every page in web archives and list the records read back.
+
+    The compression dictionary is trained on up to 200 pages; it affects the
+    archives' size only.
+    """
+    pages = table(spark, data_dir, "pages")
+    payload = F.encode("html", "UTF-8")
+    samples = [bytes(r[0]) for r in pages.where("html is not null").select(F.substring(payload, 1, 1 << 14)).limit(200).collect()]
+    path = new_run_dir(spark, "archives")
+    records = pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("target_uri"), payload.alias("payload"))
+    warc.write_archives(warc.mark_revisits(records), path, warc.train_dictionary(samples))
+    return warc.read_archives(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "error",
+    )
