@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import contamination, line_windows, sharding, subwords, warc
+from churnkit.llm import contamination, licenses, line_quality, line_windows, sharding, subwords, toxicity, warc
 from churnkit.plans.storage import new_run_dir
 from churnkit.sources.tables import table_path
 
@@ -88,3 +88,28 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"),
         "error",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document.
+
+    A third of the documents (by a checksum of doc_id) is held out: their labels
+    are never read, so that they can be used to measure the scores.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return line_quality.apply_quality_rules(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs).select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
