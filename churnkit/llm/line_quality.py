@@ -93,7 +93,7 @@ def apply_quality_rules(
     docs: DataFrame, host: str = "source", text: str = "text", min_documents: int = 20, min_share: float = 0.002
 ) -> DataFrame:
     """One row per document: doc_id, the statistics, ``boilerplate_words``,
-    ``base_failed`` and ``kept``.  A document that loses more than half its words
+    ``base_failed`` and ``kept``.  A document that loses more than 70 % of its words
     as boilerplate is rejected."""
     stats = text_statistics(docs.select("doc_id", text, F.xxhash64(text).alias("version")), text).drop(text)
     lost = boilerplate_words(docs, host, text, min_documents, min_share)
@@ -104,6 +104,6 @@ def apply_quality_rules(
         stats["doc_id"],
         *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         failed.alias("base_failed"),
-        (~failed & (2 * removed <= F.col("n_words"))).alias("kept"),
+        (~failed & (10 * removed <= 7 * F.col("n_words"))).alias("kept"),
         removed.alias("boilerplate_words"),
     )

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import contamination, licenses, line_quality, line_windows, sharding, subwords, toxicity, warc
+from churnkit.llm import contamination, licenses, line_quality, line_windows, near_duplicates, sharding, subwords, toxicity, warc
 from churnkit.plans.storage import new_run_dir
 from churnkit.sources.tables import table_path
 
@@ -113,3 +113,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return licenses.find_licenses(docs).select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to; ``kept`` marks
+    the document that stands for its group."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    groups = near_duplicates.group_near_duplicates(docs)
+    return groups.select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
