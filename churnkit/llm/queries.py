@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import contamination, licenses, line_quality, line_windows, near_duplicates, sharding, subwords, toxicity, warc
+from churnkit.llm import contamination, licenses, line_quality, line_windows, near_duplicates, repeated_text, sharding, subwords, toxicity, warc
 from churnkit.plans.storage import new_run_dir
 from churnkit.sources.tables import table_path
 
@@ -121,3 +121,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     groups = near_duplicates.group_near_duplicates(docs)
     return groups.select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier text repeats, and a digest of the rest."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeated_text(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
