@@ -87,6 +87,20 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at[new], starts[new], starts[last], hashes[at[new]]
 
 
+def all_anchors(data: np.ndarray, offsets: np.ndarray, step: int = 1 << 20) -> tuple[np.ndarray, ...]:
+    """``anchors`` of many texts, worked out for about ``step`` bytes at a time."""
+    found, row = [], 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + step, side="right")) - 1)
+        first = offsets[row]
+        if offsets[end] - first >= LENGTH:
+            at, low, high, hashes = anchors(data[first : offsets[end]], offsets[row : end + 1] - first)
+            found.append((at + first, low + first, high + first, hashes))
+        row = end
+    empty = np.empty(0, np.int64)
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (empty, empty, empty, empty.view(np.uint64))
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans as maximal runs, in order."""
     order = np.argsort(starts, kind="stable")
@@ -113,7 +127,7 @@ def packed_run(entries: np.ndarray, keys: list[bytes], ids: np.ndarray) -> bytes
     used, entries["doc"] = np.unique(entries["doc"], return_inverse=True)
     tails = b"".join([k[n:] for k, n in zip(keys, entries["shared"].tolist(), strict=True)])
     columns = b"".join(np.ascontiguousarray(entries[n]).tobytes() for n in ENTRY.names)
-    return zstandard.compress(struct.pack("<II", len(entries), len(used)) + ids[used].tobytes() + columns + tails, 1)
+    return zstandard.compress(struct.pack("<II", len(entries), len(used)) + ids[used].tobytes() + columns + tails, 3)
 
 
 def read_run(run: bytes) -> Iterator[tuple[int, bytes, tuple]]:
@@ -223,7 +237,7 @@ def sorted_runs(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
     if len(data) < LENGTH:
         return
     ids = np.c_[np.asarray(batch.column("doc_id")), np.asarray(batch.column("version"))]
-    at, low, high, hashes = anchors(data, offsets)
+    at, low, high, hashes = all_anchors(data, offsets)
     doc = np.searchsorted(offsets, at, side="right") - 1
     raw = data.tobytes()
     keys = [raw[m : h + LENGTH] + raw[l:m] for m, l, h in zip(at.tolist(), low.tolist(), high.tolist(), strict=True)]
@@ -283,7 +297,7 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def remove_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_bytes`` (of the text), ``n_removed``, ``n_spans`` (runs of
-    bytes removed) and ``kept`` (the remaining bytes)."""
+    bytes removed) and, in place of the text, ``kept`` (the remaining bytes)."""
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.xxhash64(text).alias("version")]
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -298,16 +312,24 @@ def remove_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
     runs = docs.select(*key, F.col(text).alias("text")).mapInArrow(sort, f"part int, run binary, {columns}")
     spans = runs.groupBy("part").applyInArrow(lambda table: pa.Table.from_batches(repeated_spans(iter(table.to_batches())), SPAN), columns)
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *key, F.encode(text, "UTF-8").alias("kept"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    rows = docs.select(F.struct(*others).alias("row"), *key, F.encode(text, "UTF-8").alias("packed"))
     names = ["row", "n_bytes", "n_removed", "n_spans", "kept"]
-    joined = rows.join(spans, ["doc_id", "version"], "left").select("row", "kept", "spans")
+
+    def pack(batches):
+        for batch in batches:
+            for piece in pieces_of(batch, "packed"):
+                packed = [zstandard.compress(value or b"", 3) for value in piece.column("packed").to_pylist()]
+                yield piece.set_column(3, "packed", pa.array(packed, pa.binary()))
+
+    joined = rows.mapInArrow(pack, rows.schema).join(spans, ["doc_id", "version"], "left").select("row", "packed", "spans")
 
     def remove(batches):
         for batch in batches:
-            for piece in pieces_of(batch, "kept"):
+            for piece in pieces_of(batch, "packed", 1 << 20):
                 out = []
-                for value, own in zip(piece.column("kept").to_pylist(), piece.column("spans"), strict=True):
-                    value, removed, count = value or b"", 0, 0
+                for packed, own in zip(piece.column("packed").to_pylist(), piece.column("spans"), strict=True):
+                    value, removed, count = zstandard.decompress(packed), 0, 0
                     size = len(value)
                     if own.is_valid:
                         start, end = merged_spans(*(np.asarray(own.values.field(n)) for n in ("start", "end")))
