@@ -241,7 +241,7 @@ def sorted_runs(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
     doc = np.searchsorted(offsets, at, side="right") - 1
     raw = data.tobytes()
     keys = [raw[m : h + LENGTH] + raw[l:m] for m, l, h in zip(at.tolist(), low.tolist(), high.tolist(), strict=True)]
-    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    part = ((mixed(hashes) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)  # anchors have small hashes
     entries = np.zeros(len(at), ENTRY)
     entries["doc"], entries["anchor"] = doc, at - offsets[doc]
     entries["before"], entries["after"] = at - low, high + LENGTH - at
