@@ -1,7 +1,7 @@
 """Quality rules for documents, with boilerplate found by how often lines recur.
 
 ``text_statistics`` measures each text by itself: its words, symbols, repeated
-lines and repeated runs of words.  ``boilerplate_words`` looks across documents: it
+lines and repeated runs of words.  ``boilerplate_chars`` looks across documents: it
 counts, for every host, in how many documents a normalised line occurs, and takes
 lines above the limits for boilerplate (menus, notices, footers).
 ``apply_quality_rules`` rejects texts that fail the statistics and texts that
@@ -28,8 +28,7 @@ RUN = 8
 
 
 def words_of(text: Column) -> Column:
-    plain = F.trim(F.translate(text, WHITE, " " * len(WHITE)))
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " +"))
+    return F.array_remove(F.split(text, f"[{WHITE}]+"), "")
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -37,9 +36,9 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     n_dup_lines (lines equal to an earlier line) and n_repeat_words (words inside
     runs of eight that occur twice or more)."""
     full = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(full, "\n"), lambda line: F.trim(F.translate(line, WHITE, " " * len(WHITE))) != "")
-    names = ["_hashes", "_lines", "_runs", "_sorted", "_again"]
-    stats = docs.withColumns({"_hashes": F.transform(words_of(full), lambda w: F.xxhash64(w)), "_lines": lines})
+    lines = F.filter(F.split(full, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
+    names = ["_words", "_hashes", "_lines", "_runs", "_sorted", "_again"]
+    stats = docs.withColumns({"_words": words_of(full), "_lines": lines}).withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     count = F.size("_hashes")
     runs = F.transform(F.sequence(F.lit(1), count - RUN + 1), lambda i: F.xxhash64(F.slice("_hashes", i, RUN)))
     stats = stats.withColumn("_runs", F.when(count >= RUN, runs))
@@ -54,23 +53,21 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return stats.withColumns(
         {
             "n_words": count.cast("long"),
-            "word_chars": F.char_length(F.translate(full, WHITE, "")).cast("long"),
-            "n_symbols": (F.char_length(full) - F.char_length(F.translate(full, SYMBOLS, ""))).cast("long"),
+            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
+            "n_symbols": (F.char_length(full) - F.char_length(F.regexp_replace(full, f"[{SYMBOLS}]+", ""))).cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": F.coalesce(F.size(inside), F.lit(0)).cast("long"),
         }
     ).drop(*names)
 
 
-def boilerplate_words(docs: DataFrame, host: str, text: str, min_documents: int, min_share: float) -> DataFrame:
-    """For each (doc_id, version) with boilerplate, its number of words in lines
+def boilerplate_chars(docs: DataFrame, host: str, text: str, min_documents: int, min_share: float) -> DataFrame:
+    """For each (doc_id, version) with boilerplate, its number of characters in lines
     that occur in more than ``min_documents`` documents of the host and in more than
-    ``min_share`` of them."""
-    normal = F.lower(F.regexp_replace(F.trim(F.translate(text, WHITE.replace("\n", ""), " " * 5)), "[0-9]+", "0"))
-    lines = F.filter(F.split(normal, "\n"), lambda line: F.trim(line) != "")
-    hashed = F.transform(
-        lines, lambda line, i: F.struct(F.xxhash64(F.trim(line)).alias("line"), i.alias("i"), F.size(F.split(F.trim(line), " +")).alias("words"))
-    )
+    ``min_share`` of them.  Lines are compared in lower case, without the white space
+    around them."""
+    lines = F.filter(F.transform(F.split(F.lower(text), "\n"), lambda line: F.btrim(line, F.lit(WHITE))), lambda line: line != "")
+    hashed = F.transform(lines, lambda line, i: F.struct(F.xxhash64(line).alias("line"), i.alias("i"), F.char_length(line).alias("chars")))
     own = docs.select("doc_id", F.xxhash64(text).alias("version"), F.xxhash64(host).alias("host"), hashed.alias("lines"))
     own = own.withColumn("family", F.array_min("lines.line"))
     each = own.select("doc_id", "version", "host", "family", F.explode("lines").alias("l")).select("doc_id", "version", "host", "family", "l.*")
@@ -85,25 +82,26 @@ def boilerplate_words(docs: DataFrame, host: str, text: str, min_documents: int,
         .where(F.col("documents") > min_share * F.col("total"))
         .select("host", "line")
     )
-    found = each.join(frequent, ["host", "line"]).select("doc_id", "version", "i", "words").distinct()
-    return found.groupBy("doc_id", "version").agg(F.sum("words").alias("boilerplate_words"))
+    found = each.join(frequent, ["host", "line"]).select("doc_id", "version", "i", "chars").distinct()
+    return found.groupBy("doc_id", "version").agg(F.sum("chars").alias("boilerplate_chars"))
 
 
 def apply_quality_rules(
     docs: DataFrame, host: str = "source", text: str = "text", min_documents: int = 20, min_share: float = 0.002
 ) -> DataFrame:
-    """One row per document: doc_id, the statistics, ``boilerplate_words``,
-    ``base_failed`` and ``kept``.  A document that loses more than 70 % of its words
+    """One row per document: doc_id, the statistics, ``boilerplate_chars``,
+    ``base_failed`` and ``kept``.  A document that loses more than 70 % of its characters
     as boilerplate is rejected."""
-    stats = text_statistics(docs.select("doc_id", text, F.xxhash64(text).alias("version")), text).drop(text)
-    lost = boilerplate_words(docs, host, text, min_documents, min_share)
+    sized = docs.select("doc_id", text, F.xxhash64(text).alias("version"), F.char_length(text).alias("n_chars"))
+    stats = text_statistics(sized, text).drop(text)
+    lost = boilerplate_chars(docs, host, text, min_documents, min_share)
     same = [stats["doc_id"].eqNullSafe(lost["doc_id"]), stats["version"] == lost["version"]]
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    removed = F.coalesce("boilerplate_words", F.lit(0))
+    removed = F.coalesce("boilerplate_chars", F.lit(0))
     return stats.join(lost, same, "left").select(
         stats["doc_id"],
         *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         failed.alias("base_failed"),
-        (~failed & (10 * removed <= 7 * F.col("n_words"))).alias("kept"),
-        removed.alias("boilerplate_words"),
+        (~failed & (10 * removed <= 7 * F.col("n_chars"))).alias("kept"),
+        removed.alias("boilerplate_chars"),
     )
