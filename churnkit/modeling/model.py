@@ -75,14 +75,13 @@ def fit_churn_model(
     c: float = 1.0,
     max_iter: int = 10000,
     tol: float = 1e-9,
-    rows_per_partition: int = 1_000_000,
+    rows_per_partition: int = 100_000,
 ) -> PipelineModel:
     """Fit the L2-penalised logistic regression on complete rows of ``train``.
 
     Every L-BFGS iteration is one pass over the training rows, so they are
-    cached, and re-split into about ``rows_per_partition`` rows per partition:
-    enough tasks for a large table, and no per-iteration cost of many
-    near-empty tasks for a small one.
+    cached.  More partitions than cores are merged to about ``rows_per_partition``
+    rows each, which saves every iteration many near-empty tasks.
     """
     rows = with_numeric_features(complete_rows(train)).select(*FEATURES, "label")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -91,7 +90,8 @@ def fit_churn_model(
         n = rows.count()
         if n == 0:
             raise ValueError("no complete training rows")
-        parts = max(1, -(-n // rows_per_partition))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        parts = min(rows.rdd.getNumPartitions(), max(cores, -(-n // rows_per_partition)))
         sized = rows.repartition(parts) if parts != rows.rdd.getNumPartitions() else rows
         if sized is not rows:
             sized = sized.persist(StorageLevel.MEMORY_AND_DISK)

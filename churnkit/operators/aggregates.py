@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, days_between
-from churnkit.functions.numbers import exact_sum
 from churnkit.operators.filters import complaints_before, credits_before
 from churnkit.operators.joins import left_join_null_safe
 
@@ -82,7 +81,7 @@ def subscriptions_per_customer(subs: DataFrame) -> DataFrame:
 
 def total_paid(subs: DataFrame) -> DataFrame:
     """Sum of prices per customer over every row, whatever the payment status."""
-    return subs.groupBy("customerid").agg(exact_sum(F.col("totalprice")).alias("totalpaid"))
+    return subs.groupBy("customerid").agg(F.sum(F.col("totalprice")).alias("totalpaid"))
 
 
 def complaint_credit_detail(
@@ -118,7 +117,7 @@ def credits_per_customer(
         "sub_subscriptionid",
     )
     return paired.groupBy("customerid").agg(
-        exact_sum(F.col("amount")).alias("totalcredit"), F.count("creditid").alias("numcredits")
+        F.sum(F.col("amount")).alias("totalcredit"), F.count("creditid").alias("numcredits")
     )
 
 

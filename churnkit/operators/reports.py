@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, days_between
-from churnkit.functions.numbers import exact_mean
 from churnkit.operators import cohorts
 from churnkit.operators.aggregates import complaints_per_customer, customer_lifetime
 from churnkit.operators.filters import complaints_before
@@ -105,7 +104,7 @@ def returning_churners(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> Da
 def feature_stats_by_label(model: DataFrame) -> DataFrame:
     """Row count and mean of each feature (badproduct as 1/0) per churn value."""
     means = [
-        exact_mean(F.col(f).cast("double") if f == "badproduct" else F.col(f)).alias(f"mean_{f}")
+        F.avg(F.col(f).cast("double") if f == "badproduct" else F.col(f)).alias(f"mean_{f}")
         for f in FEATURES
     ]
     return model.groupBy("churn").agg(F.count(F.lit(1)).alias("n_rows"), *means)
@@ -204,7 +203,7 @@ def credit_share_by_label(
     return labelled.groupBy("churn").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count("numcredits").alias("credited"),
-        exact_mean(F.col("totalcredit")).alias("mean_credit"),
+        F.avg(F.col("totalcredit")).alias("mean_credit"),
     ).withColumn("share", F.col("credited") / F.col("customers")).select(
         "churn", "customers", "credited", "share", "mean_credit"
     )

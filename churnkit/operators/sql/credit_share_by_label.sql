@@ -10,14 +10,13 @@ labels AS (
          coalesce(customerid IN (SELECT customerid FROM churned), false) AS churn
   FROM subscriptions WHERE startdate < DATE '2010-01-05' AND customerid IS NOT NULL),
 credits AS (
-  SELECT s.customerid, CAST(sum(CAST(c.amount AS DECIMAL(38,10))) AS DOUBLE) AS totalcredit,
+  SELECT s.customerid, sum(c.amount) AS totalcredit,
          count(c.creditid) AS numcredits
   FROM credit c JOIN subscriptions s ON c.subscriptionid = s.subscriptionid
   WHERE c.creditscore = 'COM' AND c.processingdate < DATE '2010-01-05' AND s.customerid IS NOT NULL
   GROUP BY s.customerid HAVING count(c.creditid) > 0)
 SELECT l.churn, count(*) AS customers, count(cr.numcredits) AS credited,
        count(cr.numcredits) / count(*) AS share,
-       CASE WHEN count(cr.totalcredit) > 0
-            THEN CAST(sum(CAST(cr.totalcredit AS DECIMAL(38,10))) AS DOUBLE) / count(cr.totalcredit) END AS mean_credit
+       avg(cr.totalcredit) AS mean_credit
 FROM labels l LEFT JOIN credits cr ON l.customerid = cr.customerid
 GROUP BY l.churn

@@ -11,7 +11,7 @@ from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
 from churnkit.operators import cohorts, filters
 from churnkit.operators.upsert import upsert
 from churnkit.plans import loading, training
-from churnkit.plans.storage import write_table
+from churnkit.plans.storage import same_folder, write_table
 from churnkit.schemas import TABLE_SCHEMAS
 from churnkit.sources import tables
 
@@ -67,6 +67,8 @@ def churn_end_to_end_run(
     Every table is written with overwrite into ``out_dir``, so a restarted run
     produces the same stored tables.  Returns the evaluation report.
     """
+    if same_folder(spark, data_dir, out_dir):
+        raise ValueError("the results need another folder than the stored tables, which are read while they are written")
     loaded = loading.load_all_delivered(spark, feed, f"{out_dir}/loaded", keep_arrival=True)
     log.info("delivered files judged and loaded into %s/loaded", out_dir)
     stored = {table: tables.read_table(spark, data_dir, table) for table in TABLE_SCHEMAS}

@@ -2,9 +2,8 @@
 
 Jobs write to a folder they are given.  Convenience wrappers that are not
 given one take a fresh folder under the cluster's shared
-``spark.checkpoint.dir`` (read from the session), or, when that is unset,
-under the session's table warehouse (``spark.sql.warehouse.dir``); nothing
-falls back to a machine-local temporary folder.
+``spark.checkpoint.dir`` (read from the session); without that setting they stop
+with an error, since a folder on one machine would lose data on a cluster.
 """
 
 from __future__ import annotations
@@ -17,13 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach; "
-                "jobs store their tables under it"
-            )
-        base = f"{warehouse.rstrip('/')}/_churnkit"
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach; jobs store their tables under it")
     return base.rstrip("/")
 
 
@@ -46,6 +39,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def same_folder(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two paths name one folder, however they are written."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def place(path: str) -> tuple:
+        full = jvm.org.apache.hadoop.fs.Path(path)
+        full = full.getFileSystem(conf).makeQualified(full).toUri().normalize()
+        return full.getScheme(), full.getAuthority() or "", full.getPath().rstrip("/")
+
+    return place(a) == place(b)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

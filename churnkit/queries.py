@@ -510,10 +510,9 @@ def stream_subscription_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running complaint counts per customer from streamed complaint lines."""
-    work = storage.new_run_dir(spark, "stream_complaints")
-    loader = feed_stream.FeedFileStream(spark, "complaints", f"{work}/load")
+    loader = feed_stream.FeedFileStream(spark, "complaints", storage.new_run_dir(spark, "stream_complaints"))
     loader.run(tables.table_path(data_dir, "feed_lines"))
-    return feed_stream.stream_complaint_counts(spark, loader.output, f"{work}/counts")
+    return feed_stream.stream_complaint_counts(spark, loader.output)
 
 
 # ------------------------------------------------------------------- jobs

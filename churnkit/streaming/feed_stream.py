@@ -16,10 +16,13 @@ Each trigger (``foreachBatch``):
    batch it saw (of every file kind), the batch's arrival day under
    ``seen/epoch=<id>`` (a replayed epoch rewrites the same folders, so a
    restart never stages a line twice);
-2. judges every complete batch not yet emitted, with the same rules as the
-   batch loaders, and writes its accepted rows to
+2. judges every complete batch that has lines it wasn't judged with, by the same
+   rules as the batch loaders, and writes its accepted rows to
    ``<out>/<table>/batch_id=<b>`` (a rewrite of a batch replaces it);
-3. records the batch in ``emitted/batch_id=<b>``.
+3. records in ``emitted/batch_id=<b>`` the last epoch the batch was judged with.
+
+Lines that arrive after their batch was judged (over midnight, or between two
+bounded runs) therefore cause it to be judged again, as a whole.
 
 The query's checkpoint records which input was consumed, so a restarted
 stream continues where it stopped and neither loses nor repeats rows.
@@ -31,7 +34,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from churnkit.plans.storage import is_directory, path_exists
@@ -71,16 +73,17 @@ class FeedFileStream:
             return None
         return self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
 
-    def _emitted_batches(self) -> set[int]:
+    def _judged_epochs(self) -> dict[int, int]:
+        """The last epoch that each judged batch was judged with."""
         if not path_exists(self.spark, self.emitted):
-            return set()
-        return {r.batch_id for r in self.spark.read.parquet(self.emitted).select("batch_id").distinct().collect()}
+            return {}
+        return {r.batch_id: r.epoch for r in self.spark.read.parquet(self.emitted).select("batch_id", "epoch").collect()}
 
-    def _emit(self, batch_ids: list[int]) -> None:
+    def _emit(self, batches: dict[int, int]) -> None:
         staged = self._staged()
         if staged is None:
             return
-        for b in sorted(batch_ids):
+        for b, epoch in sorted(batches.items()):
             lines = (
                 staged.where(F.col("batch_id") == F.lit(b))
                 .select(
@@ -100,23 +103,23 @@ class FeedFileStream:
                 finally:
                     parsed.unpersist()
             # Written last: the batch counts as emitted once every table has it.
-            self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
+            self.spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("overwrite").parquet(
                 f"{self.emitted}/batch_id={b}"
             )
             log.info("%s: batch %s judged and emitted", ", ".join(self.tables), b)
 
-    def _pending_complete(self, final: bool) -> list[int]:
+    def _pending_complete(self, final: bool) -> dict[int, int]:
+        """Complete batches with lines they weren't judged with, and their last epoch."""
         if not path_exists(self.spark, self.seen):
-            return []
+            return {}
         # Per-delivery metadata: one small row per batch and trigger.
-        days = {}
-        for r in self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen).select("batch_id", "day").collect():
+        days, last = {}, {}
+        for r in self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen).select("batch_id", "day", "epoch").collect():
             days[r.batch_id] = min(days.get(r.batch_id, r.day), r.day)
-        if not days:
-            return []
-        latest = max(days.values())
-        done = self._emitted_batches()
-        return sorted(b for b, day in days.items() if b not in done and (final or day < latest))
+            last[r.batch_id] = max(last.get(r.batch_id, r.epoch), r.epoch)
+        latest = max(days.values(), default=None)
+        judged = self._judged_epochs()
+        return {b: last[b] for b, day in days.items() if judged.get(b, -1) < last[b] and (final or day < latest)}
 
     # -- streaming -------------------------------------------------------------
     def _on_batch(self, df: DataFrame, epoch_id: int) -> None:
@@ -166,47 +169,22 @@ class FeedFileStream:
         return self.result()
 
 
-def stream_complaint_counts(spark: SparkSession, accepted_dir: str, work_dir: str) -> DataFrame:
-    """Running complaint counts per customer over streamed accepted complaint rows.
+def stream_complaint_counts(spark: SparkSession, accepted_dir: str) -> DataFrame:
+    """Complaint counts per customer over the complaint rows streamed so far.
 
-    A streaming aggregation keeps one state row per (customerid, complaintid)
-    with the latest complaint date; copies of a complaint (re-sent files) are
-    combined map-side before they reach the state store, so a complaint
-    repeated many times never floods one task.  Each trigger the complete pair
-    state is summarised per customer (again combined map-side) and the summary
-    table is rewritten: ``numcomplaints`` = distinct non-NULL complaint ids,
-    ``latest_complaint`` = greatest complaint date; the NULL customer is a
-    group too.  The checkpoint lets a restart continue where it stopped.
+    ``accepted_dir`` is the stream's table of complaints.  A batch is replaced there
+    when more of its lines arrive, and a file can still be rejected then, so the counts
+    are taken from the table as it stands: ``numcomplaints`` = distinct non-NULL
+    complaint ids, ``latest_complaint`` = greatest complaint date.  Copies of a
+    complaint are combined before the shuffle; the NULL customer is a group too.
     """
-    schema = T.StructType(
-        [
-            *TABLE_SCHEMAS["complaints"].fields,
-            T.StructField("batch_id", T.LongType()),
-            T.StructField("line_no", T.LongType()),
-        ]
-    )
     if not path_exists(spark, accepted_dir):
         return spark.createDataFrame([], "customerid string, numcomplaints bigint, latest_complaint date")
-    rows = spark.readStream.schema(schema).parquet(accepted_dir)
-    pairs = rows.groupBy("customerid", "complaintid").agg(F.max("complaintdate").alias("latest"))
-    summary_path = f"{work_dir}/summary"
-
-    def summarise(state: DataFrame, epoch_id: int) -> None:
-        state.groupBy("customerid").agg(
-            F.count("complaintid").alias("numcomplaints"),
-            F.max("latest").alias("latest_complaint"),
-        ).write.mode("overwrite").parquet(summary_path)
-
-    query = (
-        pairs.writeStream.outputMode("complete")
-        .foreachBatch(summarise)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    pairs = (
+        spark.read.schema(TABLE_SCHEMAS["complaints"]).parquet(accepted_dir)
+        .groupBy("customerid", "complaintid")
+        .agg(F.max("complaintdate").alias("latest"))
     )
-    query.awaitTermination()
-    if not path_exists(spark, summary_path):
-        return spark.createDataFrame([], "customerid string, numcomplaints bigint, latest_complaint date")
-    return spark.read.parquet(summary_path).select(
-        "customerid", F.col("numcomplaints").cast("bigint"), "latest_complaint"
+    return pairs.groupBy("customerid").agg(
+        F.count("complaintid").alias("numcomplaints"), F.max("latest").alias("latest_complaint")
     )

@@ -20,10 +20,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    """Values compare exactly: money sums and means are exact in both engines, so
-    only NaN (never equal to itself) and time zones need normalising."""
-    if isinstance(v, float) and math.isnan(v):
-        return "nan"
+    """Sums and means of doubles depend on the order of addition, so they are
+    compared to nine digits; NaN never equals itself."""
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

@@ -125,7 +125,7 @@ def test_stream_complaint_counts(spark, feed_lines):
     work = run_dir(spark, "complaints")
     loaded = feed.load_file(feed_lines, "complaints")
     loaded.write.parquet(f"{work}/accepted")
-    got = stream_complaint_counts(spark, f"{work}/accepted", f"{work}/counts")
+    got = stream_complaint_counts(spark, f"{work}/accepted")
     expected = {}
     for r in loaded.collect():
         ids, latest = expected.get(r.customerid, (set(), None))
@@ -157,12 +157,12 @@ def test_complaint_counts_continue_after_restart(spark, feed_lines):
     batches = sorted(r.batch_id for r in loaded.select("batch_id").distinct().collect())
     first, rest = batches[:2], batches[2:]
     loaded.where(loaded.batch_id.isin(first)).write.mode("append").parquet(f"{work}/accepted")
-    partial = stream_complaint_counts(spark, f"{work}/accepted", f"{work}/counts").collect()
+    partial = stream_complaint_counts(spark, f"{work}/accepted").collect()
     # More files arrive; the next run continues from the checkpoint.
     loaded.where(loaded.batch_id.isin(rest)).write.mode("append").parquet(f"{work}/accepted")
-    resumed = stream_complaint_counts(spark, f"{work}/accepted", f"{work}/counts")
+    resumed = stream_complaint_counts(spark, f"{work}/accepted")
     loaded.write.parquet(f"{work}/all")
-    fresh = stream_complaint_counts(spark, f"{work}/all", f"{work}/counts-all")
+    fresh = stream_complaint_counts(spark, f"{work}/all")
     assert 0 < len(partial) <= fresh.count()
     assert rows(resumed) == rows(fresh)
 
@@ -210,4 +210,47 @@ def test_streams_accept_an_empty_feed(spark, tmp_path):
     stream = FeedFileStream(spark, ["subscriptions", "complaints"], run_dir(spark, "stream-empty"))
     assert stream.run(str(live)).count() == 0
     work = run_dir(spark, "counts-empty")
-    assert stream_complaint_counts(spark, f"{work}/missing", f"{work}/counts").count() == 0
+    assert stream_complaint_counts(spark, f"{work}/missing").count() == 0
+
+
+HEADER = "FormulaID;FormulaCode;FormulaType;Duration"
+
+
+def arrive(folder, name, lines):
+    """Write made-up feed lines (batch, day, line number, line) as one arrival file."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder.mkdir(exist_ok=True)
+    batch, day, number, line = zip(*lines, strict=True)
+    columns = {
+        "batch_id": pa.array(batch, pa.int64()),
+        "received_at": pa.array([dt.datetime(2010, 3, d, 8) for d in day], pa.timestamp("us")),
+        "source_file": ["formula.txt"] * len(lines),
+        "line_no": pa.array(number, pa.int64()),
+        "line": line,
+    }
+    pq.write_table(pa.table(columns), str(folder / f"{name}.parquet"))
+
+
+def test_batch_over_midnight_keeps_its_last_lines(spark, tmp_path):
+    live = tmp_path / "live"
+    arrive(live, "a", [(1, 1, 1, HEADER), (1, 1, 2, "1;1;REG;12")])
+    arrive(live, "b", [(2, 2, 1, HEADER), (2, 2, 2, "2;1;REG;12")])
+    arrive(live, "c", [(1, 2, 3, "3;1;REG;12")])
+    stream = FeedFileStream(spark, "formula", run_dir(spark, "stream-midnight"))
+    assert sorted(r.formulaid for r in stream.run(str(live), max_files_per_trigger=1).collect()) == ["1", "2", "3"]
+
+
+def test_bounded_runs_during_a_batch_lose_nothing(spark, tmp_path):
+    live = tmp_path / "live"
+    stream = FeedFileStream(spark, "formula", run_dir(spark, "stream-twice"))
+    arrive(live, "a", [(1, 1, 1, HEADER), (1, 1, 2, "1;1;REG;12")])
+    assert [r.formulaid for r in stream.run(str(live)).collect()] == ["1"]
+    arrive(live, "b", [(1, 1, 3, "3;1;REG;12")])
+    assert sorted(r.formulaid for r in stream.run(str(live)).collect()) == ["1", "3"]
+    # A bad line that arrives last rejects the file after all.
+    arrive(live, "c", [(1, 1, 4, "4;40000;REG;12")])
+    assert stream.run(str(live)).count() == 0

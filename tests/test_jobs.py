@@ -118,3 +118,31 @@ def test_risk_ranks(spark, sf_dir):
     neg = sorted(-r.probability for r in got)
     for r in got:
         assert r.risk_rank == 1 + bisect.bisect_left(neg, -r.probability)
+
+
+def test_same_folder_however_written(spark, tmp_path):
+    from churnkit.plans.storage import same_folder
+
+    for other in (f"{tmp_path}/", f"file:{tmp_path}", f"file://{tmp_path}/", f"{tmp_path}/x/.."):
+        assert same_folder(spark, str(tmp_path), other), other
+    assert not same_folder(spark, str(tmp_path), f"{tmp_path}/x")
+
+
+def test_whole_run_refuses_to_write_over_its_input(spark, tmp_path):
+    """Only an empty temporary folder is at stake here, never real tables."""
+    from churnkit.plans.pipeline import churn_end_to_end_run
+    from churnkit.schemas import FEED_LINES_SCHEMA
+
+    feed = spark.createDataFrame([], FEED_LINES_SCHEMA)
+    with pytest.raises(ValueError, match="another folder"):
+        churn_end_to_end_run(spark, str(tmp_path), feed, f"file:{tmp_path}/")
+    assert not list(tmp_path.iterdir())
+
+
+def test_sums_keep_special_values(spark):
+    from churnkit.operators.aggregates import total_paid
+
+    rows = [("a", 1e30), ("a", 1.0), ("b", float("inf")), ("c", float("nan")), ("d", 1e-11), ("e", None)]
+    paid = {r.customerid: r.totalpaid for r in total_paid(spark.createDataFrame(rows, "customerid string, totalprice double")).collect()}
+    assert paid["a"] == 1e30 and paid["b"] == float("inf") and paid["c"] != paid["c"]
+    assert paid["d"] == 1e-11 and paid["e"] is None
