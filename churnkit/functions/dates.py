@@ -27,7 +27,7 @@ def to_date(value: DateLike) -> _dt.date:
 
 def date_lit(value: DateLike) -> Column:
     """A typed DATE literal, so comparisons with date columns fold as constants."""
-    return F.lit(to_date(value))
+    return F.lit(to_date(value).isoformat()).cast("date")
 
 
 def days_between(later: Column, earlier: Column) -> Column:

@@ -105,19 +105,17 @@ def credits_per_customer(
     credit: DataFrame, subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF, code: str = "COM"
 ) -> DataFrame:
     """``totalcredit`` and ``numcredits`` per subscription holder; orphan credits
-    and NULL-holder subscriptions form the NULL group.  A credit is repeated once
-    per stored row of its subscription id."""
-    owners = subs.select(
-        F.col("subscriptionid").alias("sub_subscriptionid"), "customerid"
-    )
-    paired = left_join_null_safe(
-        credits_before(credit, cutoff, code).select("creditid", "subscriptionid", "amount"),
-        owners,
-        "subscriptionid",
-        "sub_subscriptionid",
+    and NULL-holder subscriptions form the NULL group.  A credit counts once per
+    stored row of its subscription id.
+
+    Credits are summed per subscription id before the join, so an id repeated on
+    both sides gives one row per subscription row, not one per pair."""
+    per_subscription = credits_before(credit, cutoff, code).groupBy("subscriptionid").agg(
+        F.sum("amount").alias("amount"), F.count("creditid").alias("credits")
     )
+    paired = per_subscription.join(subs.select("subscriptionid", "customerid"), "subscriptionid", "left")
     return paired.groupBy("customerid").agg(
-        F.sum(F.col("amount")).alias("totalcredit"), F.count("creditid").alias("numcredits")
+        F.sum("amount").alias("totalcredit"), F.sum("credits").alias("numcredits")
     )
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, days_between
 from churnkit.operators.aggregates import credits_per_customer, prior_complaints_per_customer
 from churnkit.operators.filters import complaints_before, is_active
+from churnkit.schemas import FEATURES
 
 SUBSCRIPTION_FEATURES = ("numproducts", "customerlifetime", "numsubscriptions", "totalpaid")
 
@@ -130,11 +131,16 @@ def churned_customers(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> Dat
 
 def retained_customers(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
     """Customers with a term active at the cutoff, late joiners excluded."""
-    summary = customer_summary(subs, cutoff)
+    return retained_summary(subs, cutoff).select("customerid")
+
+
+def retained_summary(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF, product: str = "4") -> DataFrame:
+    """``customer_summary`` restricted to retained customers."""
+    summary = customer_summary(subs, cutoff, product)
     _, null_late = null_customer_facts(subs, cutoff)
     return summary.where(
         F.col("customerid").isNotNull() & F.col("active") & ~F.col("late") & ~null_late
-    ).select("customerid")
+    )
 
 
 def labelled_summary(
@@ -240,19 +246,33 @@ def model_table(
         labelled.select("customerid", "churn", *SUBSCRIPTION_FEATURES, "badproduct"),
         (*SUBSCRIPTION_FEATURES, "badproduct"),
     )
+    joined = with_credits_and_complaints(labelled, subs, credit, complaints, cutoff, code)
+    return joined.select(*(["customerid"] if keep_key else []), "churn", *FEATURES)
+
+
+def with_credits_and_complaints(
+    customers: DataFrame,
+    subs: DataFrame,
+    credit: DataFrame,
+    complaints: DataFrame,
+    cutoff: DateLike = DEFAULT_CUTOFF,
+    code: str = "COM",
+) -> DataFrame:
+    """``customers`` (one row per customerid, with ``badproduct``) with totalcredit,
+    numcredits and numcomplaints before the cutoff; what is missing becomes 0 or false."""
     credits = credits_per_customer(credit, subs, cutoff, code).where(F.col("customerid").isNotNull())
     prior = prior_complaints_per_customer(complaints, cutoff).where(F.col("customerid").isNotNull())
-    joined = (
-        labelled.join(credits, "customerid", "left")
+    return (
+        customers.join(credits, "customerid", "left")
         .join(prior, "customerid", "left")
         .fillna({"totalcredit": 0.0, "numcredits": 0, "numcomplaints": 0, "badproduct": False})
     )
-    cols = [
-        "churn",
-        *SUBSCRIPTION_FEATURES,
-        "totalcredit",
-        "numcredits",
-        "numcomplaints",
-        "badproduct",
-    ]
-    return joined.select(*(["customerid"] if keep_key else []), *cols)
+
+
+def retained_features(
+    subs: DataFrame, credit: DataFrame, complaints: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The eight features of every retained customer, also of those whose first term
+    starts on the cutoff and who therefore have no label."""
+    retained = retained_summary(subs, cutoff)
+    return with_credits_and_complaints(retained, subs, credit, complaints, cutoff).select("customerid", *FEATURES)

@@ -1,11 +1,13 @@
-"""Trends across the whole history: daily active counts and monthly churn rate."""
+"""Trends across the whole history: active counts, churn, movements, retention and spells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions.dates import DateLike
+from churnkit.functions.dates import DateLike, date_lit, to_date
 from churnkit.operators.intervals import (
     calendar,
     coverage_changes,
@@ -66,3 +68,104 @@ def churn_rate_by_month(
         )
         .orderBy("cutoff")
     )
+
+
+def _month_changes(subs: DataFrame, lo: DateLike, hi: DateLike) -> DataFrame:
+    """``(customerid, at, change)``: +1 at the first month start on which a customer
+    is active after one without, -1 at the first without.  A pause between two month
+    starts doesn't show."""
+    cover = coverage_changes(subs, "customerid", lo, hi)
+    net = cover.groupBy("customerid", month_start_on_or_after(F.col("day")).alias("at")).agg(
+        F.sum("change").alias("change")
+    )
+    return net.where(F.col("change") != 0)
+
+
+def _first_starts(subs: DataFrame) -> DataFrame:
+    known = subs.where(F.col("customerid").isNotNull() & F.col("startdate").isNotNull())
+    return known.groupBy("customerid").agg(F.min("startdate").alias("first_start"))
+
+
+def subscriber_movements_by_month(
+    subs: DataFrame, lo: DateLike = "2006-01-01", hi: DateLike = "2012-12-01"
+) -> DataFrame:
+    """Per month: customers active at its start (opening), those who joined, returned
+    or were lost by the start of the next month, and those active then (closing)."""
+    months = calendar(subs, lo, hi, "1 month", name="month")
+    # 31 days reach the start of the month after the last one, and no further one.
+    changes = _month_changes(subs, lo, to_date(hi) + timedelta(days=31))
+    opening = running_total(changes.withColumnRenamed("at", "month"), months, "month", "change", "opening")
+    came = F.col("change") > 0
+    new = F.col("first_start") > F.add_months("at", -1)
+    flows = (
+        changes.join(_first_starts(subs), "customerid")
+        .groupBy(F.add_months("at", -1).alias("month"))
+        .agg(
+            F.count_if(came & new).alias("joined"),
+            F.count_if(came & ~new).alias("returned"),
+            F.count_if(~came).alias("lost"),
+        )
+    )
+    return (
+        opening.join(flows, "month", "left")
+        .fillna(0, ["joined", "returned", "lost"])
+        .withColumn("closing", F.expr("opening + joined + returned - lost"))
+        .orderBy("month")
+    )
+
+
+def retention_by_joining_month(subs: DataFrame, hi: DateLike = "2012-12-01") -> DataFrame:
+    """Of the customers whose first term starts in a month (the cohort), how many are
+    active one, two, ... months after its first day, up to ``hi``."""
+    cohort = F.trunc("first_start", "month")
+    first = _first_starts(subs).select("customerid", cohort.alias("cohort"))
+    last = F.months_between(date_lit(hi), F.col("cohort")).cast("int")
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("customers")).where(last >= 1)
+    grid = sizes.select("cohort", "customers", F.explode(F.sequence(F.lit(1), last)).alias("months"))
+    # The first point in time is one month on; what changed before counts from there.
+    months = F.greatest(F.months_between("at", "cohort").cast("int"), F.lit(1))
+    changes = (
+        _month_changes(subs, "0001-01-01", hi)
+        .join(first, "customerid")
+        .groupBy("cohort", months.alias("months"))
+        .agg(F.sum("change").alias("change"))
+    )
+    so_far = Window.partitionBy("cohort").orderBy("months").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        grid.join(changes, ["cohort", "months"], "left")
+        .withColumn("active", F.coalesce(F.sum("change").over(so_far), F.lit(0)))
+        .select("cohort", "months", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"))
+    )
+
+
+def subscription_spells(subs: DataFrame) -> DataFrame:
+    """Each customer's uninterrupted spells of subscription and the gaps before them.
+
+    Terms are first reduced to one per customer and start day, so a customer with very
+    many terms reaches the ordered steps with at most one row per day."""
+    terms = subs.where("startdate <= enddate").select("customerid", "subscriptionid", "startdate", "enddate")
+    by_start = terms.groupBy("customerid", "startdate").agg(F.max("enddate").alias("enddate"))
+    ordered = Window.partitionBy("customerid").orderBy("startdate")
+    covered = F.max("enddate").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.datediff("startdate", covered) > 1, F.lit(True)).cast("long")
+    placed = by_start.withColumn("opens", opens).withColumn("spell_no", F.sum("opens").over(ordered))
+    spells = placed.groupBy("customerid", "spell_no").agg(
+        F.min("startdate").alias("spell_start"), F.max("enddate").alias("spell_end")
+    )
+    ids = terms.select("customerid", "startdate", "subscriptionid").distinct().alias("t")
+    starts = placed.select("customerid", "startdate", "spell_no").alias("p")
+    same_start = F.col("t.customerid").eqNullSafe(F.col("p.customerid")) & (F.col("t.startdate") == F.col("p.startdate"))
+    counts = ids.join(starts, same_start).groupBy("p.customerid", "spell_no").agg(
+        F.count_distinct("subscriptionid").alias("subscriptions")
+    ).alias("c")
+    same_spell = F.col("s.customerid").eqNullSafe(F.col("c.customerid")) & (F.col("s.spell_no") == F.col("c.spell_no"))
+    before = F.lag("spell_end").over(Window.partitionBy("s.customerid").orderBy("s.spell_no"))
+    return spells.alias("s").join(counts, same_spell).select(
+        "s.customerid",
+        "s.spell_no",
+        "spell_start",
+        "spell_end",
+        F.datediff("spell_end", "spell_start").alias("spell_days"),
+        "subscriptions",
+        (F.datediff("spell_start", before) - 1).alias("gap_days"),
+    )

@@ -9,11 +9,15 @@ and an interrupted batch is processed again; because every write replaces
 exactly its own ``batch_id`` partition, a retried batch never duplicates
 rows.  The typed table seen by readers is the stored table plus the
 appended partitions.
+
+The pending lines are first stored by batch, so that each batch reads its own
+lines only and the feed is read once, whatever the number of batches.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,7 @@ from churnkit.sources import feed as feedmod
 from churnkit.sources import tables
 
 LEDGER = "_ledger"
+PENDING = "_pending"
 QUARANTINE = "_quarantine"
 
 log = logging.getLogger(__name__)
@@ -104,6 +109,12 @@ def ingest_feed_batches(
     pending = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect() if r.batch_id not in done)
     if stop_after is not None:
         pending = pending[:stop_after]
+    if not pending:
+        return ledger(spark, work_dir)
+    by_batch = f"{work_dir}/{PENDING}/{uuid.uuid4().hex[:12]}"
+    todo = feed.where(F.col("batch_id").isin(pending)).sortWithinPartitions("batch_id", "source_file", "line_no")
+    todo.write.partitionBy("batch_id").parquet(by_batch)
+    feed = spark.read.schema(feed.schema).parquet(by_batch)
     step = max(1, batches_per_commit)
     for i in range(0, len(pending), step):
         _ingest_chunk(spark, feed, pending[i : i + step], work_dir)

@@ -83,13 +83,11 @@ def score_at_later_cutoff(
     cutoff: DateLike,
     score_date: DateLike,
 ) -> DataFrame:
-    """Fit at ``cutoff`` on every complete modelling row, then score the customers
-    retained at ``score_date`` using features built at ``score_date``; rank them
+    """Fit at ``cutoff`` on every complete modelling row, then score every customer
+    retained at ``score_date`` whose features at that date are complete; rank them
     by churn probability (1 = most at risk)."""
     fitted = model.fit_churn_model(cohorts.model_table(subs, credit, complaints, cutoff))
-    later = cohorts.model_table(subs, credit, complaints, score_date)
-    retained = cohorts.retained_customers(subs, score_date)
-    candidates = later.join(retained, "customerid", "left_semi")
+    candidates = cohorts.retained_features(subs, credit, complaints, score_date)
     scored = model.predict_churn(fitted, candidates, keep=("customerid",)).select("customerid", "probability")
     # Ranking reads the scores three times (quantiles, value counts, join back).
     scored = cut_lineage(scored)

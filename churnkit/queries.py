@@ -17,7 +17,7 @@ from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
 from churnkit.operators import filters, quality, reports, trends
 from churnkit.modeling import evaluation, model
-from churnkit.plans import ingest, loading, merge, pipeline, storage, training
+from churnkit.plans import forecast, ingest, loading, merge, pipeline, storage, training
 from churnkit.schemas import TABLE_NAMES, TABLE_SCHEMAS
 from churnkit.sources import catalog, feed, tables
 from churnkit.streaming import feed_stream
@@ -327,6 +327,21 @@ def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.churn_rate_by_month(tables.subscriptions(spark, data_dir))
 
 
+def subscriber_movements_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly balance of subscribers: opening, joined, returned, lost, closing."""
+    return trends.subscriber_movements_by_month(tables.subscriptions(spark, data_dir))
+
+
+def retention_by_joining_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers still subscribed after each further month."""
+    return trends.retention_by_joining_month(tables.subscriptions(spark, data_dir))
+
+
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uninterrupted subscription spells per customer and the gaps between them."""
+    return trends.subscription_spells(tables.subscriptions(spark, data_dir))
+
+
 # ------------------------------------------------------ delivered files
 def _load(spark: SparkSession, data_dir: str, table: str, text_zip: bool = False) -> DataFrame:
     out_dir = storage.new_run_dir(spark, f"load_{table}")
@@ -501,6 +516,24 @@ def score_customers_at_later_cutoff(
     return training.score_at_later_cutoff(subs, credit, complaints, cutoff, score_date)
 
 
+def build_next_year_churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly snapshots of current subscribers and whether they left within a year,
+    stored as a catalog table of its own for every run."""
+    run_dir = storage.new_run_dir(spark, "churn_panel")
+    run = run_dir.rsplit("-", 1)[-1]
+    names = {}
+    for name in ("subscriptions", "credit", "complaints"):
+        names[name] = f"{name}_{run}"
+        tables.read_table(spark, data_dir, name).createOrReplaceTempView(names[name])
+    return forecast.build_next_year_churn_panel(spark, run_dir, f"next_year_churn_panel_{run}", **names)
+
+
+def backtest_next_year_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, the churn forecast against what happened next."""
+    panel = build_next_year_churn_panel(spark, data_dir)
+    return forecast.backtest_next_year_churn(panel, storage.new_run_dir(spark, "backtest"))
+
+
 # -------------------------------------------------------------- streaming
 def stream_subscription_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving subscription lines with Structured Streaming; restartable."""

@@ -49,9 +49,9 @@ def read_delivered_files(spark: SparkSession, path: str | list[str], source_file
         F.lit(0),
     )
     offsets = blocks.select("file_path", "block_start", "_first", earlier.alias("_before"))
-    # One row per file block (input size / split size: about 800,000 rows for
-    # 100 TB in 128 MB splits), so it is broadcast and the lines never shuffle.
-    numbered = raw.join(F.broadcast(offsets), ["file_path", "block_start"])
+    # One row per file block.  Spark broadcasts it while it is small; with very many
+    # files it shuffles instead, at most one block's lines to a key.
+    numbered = raw.join(offsets, ["file_path", "block_start"])
     name = F.lit(source_file) if source_file else F.col("file_name")
     return numbered.select(
         F.xxhash64("file_path").alias("batch_id"),
