@@ -8,10 +8,13 @@ Jaccard similarity of the documents.  Arrivals later than the latest slot can't
 change anything, and a shingle is dropped at that point.
 
 Signatures are cut into bands.  Documents that agree in a band are candidates: each
-is compared with the first and the last of its band, so a band of n documents gives
-at most 2n pairs.  Candidates count as near duplicates if their sets of shingles
-have a Jaccard similarity of ``similarity`` or more, measured on the whole texts.
-Connected documents form a group.
+is compared with the first and the last of its band.  Where a band then still holds
+documents of several groups, they are compared with up to ``CENTRES`` more of it,
+those with the most links so far, such as the original of many edited copies.  So every
+pair in a band of up to ``CENTRES`` + 3 documents is settled, and a larger band gives a
+number of pairs in proportion to its size.  Candidates count as near duplicates if
+their sets of shingles have a Jaccard similarity of ``similarity`` or more, measured on
+the whole texts.  Connected documents form a group.
 
 Equal texts are one node from the start, so thousands of copies cost one signature
 comparison.  Texts of one to four words are one shingle.  Null texts and texts without
@@ -23,13 +26,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import connected_components, stored
 from churnkit.llm.text_arrays import BASE, mixed, pieces_of, span_hashes, utf8_bytes, window_hashes, word_spans
 
 BANDS, BAND_ROWS = 25, 5
+CENTRES = 8
 WORDS = np.array([48 <= c <= 57 or 97 <= c <= 122 or c >= 128 for c in range(256)])
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,16 +99,37 @@ def jaccard(a: pa.Array, b: pa.Array, size: int) -> np.ndarray:
     return shared / np.maximum(np.bincount(rows, minlength=len(a)) - shared, 1)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs of ``texts`` (node, first_id, bands) that share a band: every one in a
-    band with the smallest and with the largest node there."""
-    node = F.struct("node", "first_id")
-    banded = texts.select(node.alias("own"), F.explode("bands").alias("band"))
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """Each of ``texts`` (node, first_id, bands) in each band it shares with another
+    (own, band), with the smallest and the largest there (low, high)."""
+    banded = texts.select(F.struct("node", "first_id").alias("own"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    pairs = banded.join(shared, "band").select("own", F.explode(F.array("low", "high")).alias("other")).where("own != other")
+    return banded.join(shared, "band")
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).distinct()
 
 
+def outer_pairs(shared: DataFrame) -> DataFrame:
+    """Everyone in a band with the smallest and with the largest there."""
+    return ordered_pairs(shared.select("own", F.explode(F.array("low", "high")).alias("other")).where("own != other"))
+
+
+def central_pairs(shared: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """In bands that hold several groups, everyone with the members of other groups
+    that have the most links.  Pairs of ``outer_pairs`` are left out."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    inner = shared.where("own != low and own != high").select("band", "own", F.col("own.node").alias("node"))
+    placed = inner.join(roots, "node", "left").select("band", "own", "node", F.coalesce("root", "node").alias("root"))
+    several = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("band")
+    placed = placed.join(several, "band").join(degrees, "node", "left").drop("node")
+    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "own"))
+    centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES)
+    others = centres.select("band", F.col("own").alias("other"), F.col("root").alias("other_root"))
+    return ordered_pairs(placed.join(others, "band").where("root != other_root"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     ids = pairs.select(F.col("a.node").alias("a"), F.col("a.first_id").alias("a_id"), F.col("b.node").alias("b"), F.col("b.first_id").alias("b_id"))
@@ -137,8 +162,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = own.mapInArrow(sign, f"node binary, first_id {kind}, bands array<long>")
     texts = stored(signed.groupBy("node").agg(F.min("first_id").alias("first_id"), F.first("bands").alias("bands")), "signatures")
-    links = stored(verified(candidate_pairs(texts), own, size, similarity), "links")
+    shared = stored(shared_bands(texts), "bands")
+    links = stored(verified(outer_pairs(shared), own, size, similarity), "links")
     roots = connected_components(links)
+    more = stored(verified(central_pairs(shared, links, roots), own, size, similarity), "links")
+    if not more.isEmpty():
+        roots = connected_components(roots.toDF("a", "b").union(more))
     placed = texts.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("group_id"))
     groups = placed.join(smallest, "root").select("node", "group_id")

@@ -107,6 +107,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
+def test_edited_copies_join_through_their_original(spark):
+    """Each copy changes another part of 38 words: copies are close to the original
+    (0.81), not to each other (0.64)."""
+    rng = random.Random(11)
+    texts, group = [], []
+    for _ in range(12):
+        words = sentence(rng, 400).split()
+        copies = [" ".join(words[: 44 * k] + sentence(rng, 38).split() + words[44 * k + 38 :]) for k in range(9)]
+        own = [*copies[:5], " ".join(words), *copies[5:]]
+        group += [len(texts)] * len(own)
+        texts += own
+    found = near_duplicates.group_near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**dict.fromkeys(range(1, 41), 0), 101: 100}
