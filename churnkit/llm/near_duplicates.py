@@ -123,7 +123,8 @@ def central_pairs(shared: DataFrame, links: DataFrame, roots: DataFrame) -> Data
     inner = shared.where("own != low and own != high").select("band", "own", F.col("own.node").alias("node"))
     placed = inner.join(roots, "node", "left").select("band", "own", "node", F.coalesce("root", "node").alias("root"))
     several = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("band")
-    placed = placed.join(several, "band").join(degrees, "node", "left").drop("node")
+    # Stored, so that Spark can split a join on a common band and rank it in parts.
+    placed = stored(placed.join(several, "band").join(degrees, "node", "left").drop("node"), "open-bands")
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "own"))
     centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES)
     others = centres.select("band", F.col("own").alias("other"), F.col("root").alias("other_root"))
