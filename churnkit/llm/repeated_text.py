@@ -14,10 +14,13 @@ stretches cover.
    front-coded: the length of the prefix shared with the suffix before, and the rest.
 2. Runs are exchanged in parts, by a hash of the suffixes' first ``PREFIX`` bytes.
    Equal suffixes so meet in one part, and parts are even without sampled bounds.
-3. A loser tree merges the runs of a part.  It carries for each run how many bytes
-   its next suffix shares with the last one taken, and compares only what follows.
-4. Suffixes that share ``PREFIX`` bytes with a neighbour are candidates.  Their
-   stretches are compared, and all but the earliest of equal ones are removed.
+3. Equal stretches share ``HALF`` bytes that start or end with the anchor's.  Suffixes
+   whose hashes of those bytes are unique in the part repeat nothing and are left out.
+   A loser tree merges the others.  It carries for each run how many bytes its next
+   suffix shares with the last one taken, and compares only what follows.
+4. Of suffixes equal in full, the earliest stays.  Those that then share ``PREFIX`` bytes
+   with a neighbour are candidates.  Their stretches are compared, and all but the
+   earliest of equal ones are removed.
 
 Null texts are empty.  Texts shorter than ``LENGTH`` lose nothing.  A null doc_id
 counts as the smallest.  Rows that agree in doc_id and text are one document and lose the
@@ -40,11 +43,12 @@ from churnkit.llm.text_arrays import BASE, mixed, pieces_of, utf8_bytes
 
 LENGTH, PREFIX = 100, 16
 PLACES = LENGTH - PREFIX + 1
+HALF = (LENGTH + PREFIX) // 2
 PLACE_BITS = np.uint64((1 << 31) - 1)
 PART_BYTES = 1 << 24
 PART = pa.schema([("part", pa.int32()), ("run", pa.binary()), *((n, pa.int64()) for n in ("doc_id", "version", "start", "end"))])
 SPAN = pa.schema([(n, pa.int64()) for n in ("doc_id", "version", "start", "end")])
-ENTRY = np.dtype([("doc", "<i4"), ("anchor", "<i4"), ("before", "u1"), ("after", "u1"), ("shared", "u1")])
+ENTRY = np.dtype([("doc", "<i4"), ("anchor", "<i4"), ("before", "u1"), ("after", "u1"), ("shared", "u1"), ("left", "<u4"), ("right", "<u4")])
 
 
 def joined_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -64,9 +68,19 @@ def joined_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first and last start of the stretches it stands for, and hash of its
-    first bytes, for every anchor of the texts."""
+def half_hashes(hashes: np.ndarray, first: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Short hashes of ``HALF`` bytes from the given positions on, put together from the
+    hashes of ``PREFIX`` bytes; 0 where they aren't used."""
+    total = np.zeros(len(first), np.uint64)
+    for step in (*range(0, HALF - PREFIX, PREFIX), HALF - PREFIX):
+        total = total * np.uint64(BASE) + hashes[np.clip(first + step, 0, len(hashes) - 1)]
+    return np.where(used, mixed(total) >> np.uint64(32) | np.uint64(1), np.uint64(0)).astype(np.uint32)
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor, first and last start of the stretches it stands for, and hashes of its
+    first bytes and of the ``HALF`` bytes that end and start with them, for every
+    anchor of the texts."""
     hashes = joined_hashes(data, PREFIX)
     ranked = (hashes & ~PLACE_BITS) | np.arange(len(data), dtype=np.uint64)
     lowest, width = ranked, 1
@@ -84,7 +98,10 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at = (lowest[starts] & PLACE_BITS).astype(np.int64)
     new = np.flatnonzero(np.r_[True, np.diff(at) != 0][: len(at)])
     last = np.r_[new[1:], len(at)] - 1
-    return at[new], starts[new], starts[last], hashes[at[new]]
+    at, low, high = at[new], starts[new], starts[last]
+    left = half_hashes(hashes, at + PREFIX - HALF, low <= at + PREFIX - HALF)
+    right = half_hashes(hashes, at, high + LENGTH >= at + HALF)
+    return at, low, high, hashes[at], left, right
 
 
 def all_anchors(data: np.ndarray, offsets: np.ndarray, step: int = 1 << 20) -> tuple[np.ndarray, ...]:
@@ -94,11 +111,11 @@ def all_anchors(data: np.ndarray, offsets: np.ndarray, step: int = 1 << 20) -> t
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + step, side="right")) - 1)
         first = offsets[row]
         if offsets[end] - first >= LENGTH:
-            at, low, high, hashes = anchors(data[first : offsets[end]], offsets[row : end + 1] - first)
-            found.append((at + first, low + first, high + first, hashes))
+            at, low, high, *hashes = anchors(data[first : offsets[end]], offsets[row : end + 1] - first)
+            found.append((at + first, low + first, high + first, *hashes))
         row = end
-    empty = np.empty(0, np.int64)
-    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (empty, empty, empty, empty.view(np.uint64))
+    kinds = (np.int64, np.int64, np.int64, np.uint64, np.uint32, np.uint32)
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else tuple(np.empty(0, k) for k in kinds)
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,22 +147,40 @@ def packed_run(entries: np.ndarray, keys: list[bytes], ids: np.ndarray) -> bytes
     return zstandard.compress(struct.pack("<II", len(entries), len(used)) + ids[used].tobytes() + columns + tails, 3)
 
 
-def read_run(run: bytes) -> Iterator[tuple[int, bytes, tuple]]:
-    """Shared bytes, key, and (doc_id, version, anchor, bytes before the anchor) of
-    every entry in order."""
+def read_run(run: bytes) -> tuple[dict[str, np.ndarray], np.ndarray, bytes]:
+    """The columns of a run's entries, their (doc_id, version), and the keys' tails."""
     raw = zstandard.decompress(run)
     count, docs = struct.unpack_from("<II", raw)
-    ids, at = np.frombuffer(raw, np.int64, 2 * docs, 8).reshape(docs, 2).tolist(), 8 + 16 * docs
-    columns = []
+    ids, at = np.frombuffer(raw, np.int64, 2 * docs, 8).reshape(docs, 2), 8 + 16 * docs
+    columns = {}
     for name in ENTRY.names:
-        columns.append(np.frombuffer(raw, ENTRY[name], count, at).tolist())
+        columns[name] = np.frombuffer(raw, ENTRY[name], count, at)
         at += ENTRY[name].itemsize * count
-    key = b""
-    for doc, anchor, before, after, shared in zip(*columns, strict=True):
-        end = at + before + after - shared
-        key = key[:shared] + raw[at:end]
-        at = end
-        yield shared, key, (*ids[doc], anchor, before)
+    return columns, ids, raw[at:]
+
+
+def repeated(hashes: list[np.ndarray]) -> list[np.ndarray]:
+    """Which of the hashes, other than 0, occur more than once in all the arrays."""
+    if not hashes:
+        return []
+    every = np.sort(np.concatenate(hashes))
+    several = np.unique(every[1:][(every[1:] == every[:-1]) & (every[1:] != 0)])
+    return [np.isin(own, several) for own in hashes]
+
+
+def suffixes(columns: dict[str, np.ndarray], ids: np.ndarray, tails: bytes, wanted: np.ndarray) -> Iterator[tuple[int, bytes, tuple]]:
+    """Bytes shared with the one before, key, and (doc_id, version, anchor, bytes before
+    the anchor) of every wanted entry in order."""
+    sizes = columns["before"].astype(np.int64) + columns["after"] - columns["shared"]
+    key, at, least = b"", 0, 0
+    for i, (shared, size, wants) in enumerate(zip(columns["shared"].tolist(), sizes.tolist(), wanted.tolist(), strict=True)):
+        key = key[:shared] + tails[at : at + size]
+        at += size
+        if shared < least:
+            least = shared
+        if wants:
+            yield least, key, (*ids[columns["doc"][i]].tolist(), int(columns["anchor"][i]), int(columns["before"][i]))
+            least = len(key)
 
 
 def shared_from(a: bytes, b: bytes, known: int) -> int:
@@ -237,7 +272,7 @@ def sorted_runs(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
     if len(data) < LENGTH:
         return
     ids = np.c_[np.asarray(batch.column("doc_id")), np.asarray(batch.column("version"))]
-    at, low, high, hashes = all_anchors(data, offsets)
+    at, low, high, hashes, left, right = all_anchors(data, offsets)
     doc = np.searchsorted(offsets, at, side="right") - 1
     raw = data.tobytes()
     keys = [raw[m : h + LENGTH] + raw[l:m] for m, l, h in zip(at.tolist(), low.tolist(), high.tolist(), strict=True)]
@@ -245,6 +280,7 @@ def sorted_runs(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
     entries = np.zeros(len(at), ENTRY)
     entries["doc"], entries["anchor"] = doc, at - offsets[doc]
     entries["before"], entries["after"] = at - low, high + LENGTH - at
+    entries["left"], entries["right"] = left, right
     order = np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64)
     same = np.zeros(len(order), bool)
     before = entries["before"].tolist()
@@ -277,22 +313,29 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         runs += [read_run(r) for r in batch.column("run").drop_null().to_pylist()]
     if not runs:
         return
-    found, held, previous, candidate = [], 0, None, False
-    for shared, key, place in merge_runs(runs):
-        if shared >= PREFIX:
-            if not candidate:
-                found.append(previous)
-            found.append((key, place))
-            held += len(key)
-            candidate = True
-        else:
-            candidate = False
+    wanted = [a | b for a, b in zip(*(repeated([columns[n] for columns, _, _ in runs]) for n in ("left", "right")), strict=True)]
+    found, held, alike, settled = [], 0, [], []
+    for shared, key, place in merge_runs([suffixes(*run, own) for run, own in zip(runs, wanted, strict=True)]):
+        if alike and shared == len(key) == len(alike[-1][0]) and place[3] == alike[-1][1][3]:
+            first, later = sorted((alike[-1][1], place))
+            alike[-1] = key, first
+            settled.append((*later[:2], later[2] - later[3], later[2] - later[3] + len(key)))
+            continue
+        if shared < PREFIX:
+            if len(alike) > 1:
+                found += alike
+                held += sum(len(k) for k, _ in alike)
+            alike = []
             if held > 1 << 20:
                 yield later_stretches(found)
                 found, held = [], 0
-        previous = key, place
+        alike.append((key, place))
+    if len(alike) > 1:
+        found += alike
     if found:
         yield later_stretches(found)
+    if settled:
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*settled, strict=True)], schema=SPAN)
 
 
 def remove_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -305,7 +348,7 @@ def remove_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def sort(batches):
         for batch in batches:
-            for piece in pieces_of(batch, "text", 1 << 23):
+            for piece in pieces_of(batch, "text", 1 << 24):
                 yield from sorted_runs(piece, parts)
 
     columns = "doc_id long, version long, start long, end long"
