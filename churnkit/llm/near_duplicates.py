@@ -10,11 +10,17 @@ change anything, and a shingle is dropped at that point.
 Signatures are cut into bands.  Documents that agree in a band are candidates: each
 is compared with the first and the last of its band.  Where a band then still holds
 documents of several groups, they are compared with up to ``CENTRES`` more of it,
-those with the most links so far, such as the original of many edited copies.  So every
-pair in a band of up to ``CENTRES`` + 3 documents is settled, and a larger band gives a
-number of pairs in proportion to its size.  Candidates count as near duplicates if
-their sets of shingles have a Jaccard similarity of ``similarity`` or more, measured on
-the whole texts.  Connected documents form a group.
+those with the most links so far, such as the original of many edited copies.  That
+settles every pair in a band of up to ``CENTRES`` + 3 documents.
+
+Larger bands that hold several groups even then are mostly documents on one template,
+a little too different to be near duplicates.  Their shingles are ordered from rare to
+common.  Two near duplicates share so much that the first shingle they have in common
+comes early in both, so documents are compared where an early shingle is the same.  No
+pair is lost by that, and what all have from the template comes too late to count.
+
+Candidates count as near duplicates if their sets of shingles have a Jaccard similarity
+of ``similarity`` or more, measured on the whole texts.  Connected documents form a group.
 
 Equal texts are one node from the start, so thousands of copies cost one signature
 comparison.  Texts of one to four words are one shingle.  Null texts and texts without
@@ -116,20 +122,59 @@ def outer_pairs(shared: DataFrame) -> DataFrame:
     return ordered_pairs(shared.select("own", F.explode(F.array("low", "high")).alias("other")).where("own != other"))
 
 
+def mixed_bands(shared: DataFrame, roots: DataFrame, members: int) -> DataFrame:
+    """The texts (band, own, node, root) of bands that hold several groups and at least
+    ``members`` texts besides the smallest and the largest, which ``outer_pairs`` settles."""
+    inner = shared.where("own != low and own != high").select("band", "own", F.col("own.node").alias("node"))
+    placed = inner.join(roots, "node", "left").select("band", "own", "node", F.coalesce("root", "node").alias("root"))
+    sizes = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2"), F.count("*").alias("members"))
+    return placed.join(sizes.where((F.col("members") >= members) & (F.col("r1") < F.col("r2"))).select("band"), "band")
+
+
 def central_pairs(shared: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """In bands that hold several groups, everyone with the members of other groups
     that have the most links.  Pairs of ``outer_pairs`` are left out."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    inner = shared.where("own != low and own != high").select("band", "own", F.col("own.node").alias("node"))
-    placed = inner.join(roots, "node", "left").select("band", "own", "node", F.coalesce("root", "node").alias("root"))
-    several = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("band")
-    placed = placed.join(several, "band").join(degrees, "node", "left").drop("node")
+    placed = mixed_bands(shared, roots, 2).join(degrees, "node", "left").drop("node")
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "own"))
     centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES)
     others = centres.select("band", F.col("own").alias("other"), F.col("root").alias("other_root"))
     return ordered_pairs(placed.join(others, "band").where("root != other_root"))
 
 
+def early_shingle_pairs(texts: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Every pair of ``texts`` (id, own, root) from different groups that can reach
+    ``similarity``, and few others.
+
+    ``left`` counts a text's shingles from one to the end of the order, without those that
+    only one group has; they come first.  Two texts can't share more than what is left
+    at the first shingle they have in common.
+    """
+    ids = texts.select("id", F.xxhash64("root").alias("root"), F.col("own.node").alias("node"), F.col("own.first_id").alias("doc_id"))
+    whole = ids.join(docs, ["node", "doc_id"]).dropDuplicates(["node", "doc_id"]).select("id", "root", "text")
+
+    def cut(batches):
+        for batch in batches:
+            for part in pieces_of(batch, "text"):
+                rows, hashes, _ = shingles(part.column("text"), size)
+                total = np.bincount(rows, minlength=part.num_rows)[rows]
+                columns = [part.column("id").take(pa.array(rows)), part.column("root").take(pa.array(rows))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(total), pa.array(hashes.view(np.int64))], names=["id", "root", "total", "shingle"])
+
+    each = stored(whole.mapInArrow(cut, "id long, root long, total long, shingle long"), "shingles")
+    common = each.groupBy("shingle").agg(F.min("root").alias("r1"), F.max("root").alias("r2"), F.count("*").alias("texts"))
+    ordered = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("shingle"))
+    placed = each.join(common.where("r1 < r2").select("shingle", "texts"), "shingle").withColumn("left", F.row_number().over(ordered))
+    needed = similarity / (1 + similarity) - 1e-9
+    longer = placed.where(F.col("left") >= (similarity - 1e-9) * F.col("total")).drop("texts")
+    shorter = longer.where(F.col("left") >= 2 * needed * F.col("total")).toDF("shingle", "a", "a_root", "a_total", "a_left")
+    close = F.least("left", "a_left") >= needed * (F.col("total") + F.col("a_total"))
+    pairs = shorter.join(longer, "shingle").where((F.col("root") != F.col("a_root")) & (F.col("a_total") <= F.col("total")) & close)
+    pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    first, second = texts.select(F.col("id").alias("a"), "own"), texts.select(F.col("id").alias("b"), F.col("own").alias("other"))
+    return ordered_pairs(pairs.join(first, "a").join(second, "b"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     ids = pairs.select(F.col("a.node").alias("a"), F.col("a.first_id").alias("a_id"), F.col("b.node").alias("b"), F.col("b.first_id").alias("b_id"))
@@ -168,6 +213,11 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
     more = stored(verified(central_pairs(shared, links, roots), own, size, similarity), "links")
     if not more.isEmpty():
         roots = connected_components(roots.toDF("a", "b").union(more))
+    unsettled = mixed_bands(shared, roots, CENTRES + 2).select("own", "root").distinct()
+    unsettled = stored(unsettled.withColumn("id", F.monotonically_increasing_id()), "unsettled")
+    if not unsettled.isEmpty():
+        more = stored(verified(early_shingle_pairs(unsettled, own, size, similarity), own, size, similarity), "links")
+        roots = connected_components(roots.toDF("a", "b").union(more))
     placed = texts.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("group_id"))
     groups = placed.join(smallest, "root").select("node", "group_id")

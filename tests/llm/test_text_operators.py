@@ -122,6 +122,24 @@ def test_edited_copies_join_through_their_original(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
+def test_near_duplicates_on_one_template_are_found(spark):
+    """Forms share 0.77 of their text; every third one has a copy that shares 0.81."""
+    rng = random.Random(12)
+    template, texts, group = sentence(rng, 700), [], []
+    for i in range(90):
+        fields = sentence(rng, 100).split()
+        group.append(len(texts))
+        texts.append(f"{template} {' '.join(fields)}")
+        if i % 3 == 0:
+            group.append(group[-1])
+            texts.append(f"{template} {' '.join(fields[:20])} {sentence(rng, 80)}")
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(796)} for t in texts]
+    close = [(i, j) for j in range(len(texts)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert close == [(g, i) for i, g in enumerate(group) if g != i]
+    found = near_duplicates.group_near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**dict.fromkeys(range(1, 41), 0), 101: 100}
