@@ -7,9 +7,9 @@ lines above the limits for boilerplate (menus, notices, footers).
 ``apply_quality_rules`` rejects texts that fail the statistics and texts that
 consist mostly of boilerplate.
 
-Copies of a document must not turn its own lines into boilerplate.  Documents with
-a line in common are therefore counted by their longest other line, which copies and
-near copies share and which documents that have only a notice in common don't.
+Copies of a document must not turn its own lines into boilerplate.  Documents that
+consist of the same lines are therefore counted once.  Those that differ in a line count
+separately, however much they share: pages that are mostly notices differ in little else.
 
 Everything is a DataFrame operation.  Lines are counted before they are joined, so
 a line that a third of all documents share is a few partial counts.  A word is a run
@@ -69,15 +69,11 @@ def boilerplate_chars(docs: DataFrame, host: str, text: str, min_documents: int,
     lines = F.filter(F.transform(F.split(F.lower(text), "\n"), lambda line: F.btrim(line, F.lit(WHITE))), lambda line: line != "")
     hashed = F.transform(lines, lambda line, i: F.struct(F.xxhash64(line).alias("line"), i.alias("i"), F.char_length(line).alias("chars")))
     own = docs.select("doc_id", F.xxhash64(text).alias("version"), F.xxhash64(host).alias("host"), hashed.alias("lines"))
-    by_size = F.transform("lines", lambda x: F.struct(x["chars"].alias("chars"), x["line"].alias("line")))
-    longest = F.slice(F.sort_array(F.array_distinct(by_size), asc=False), 1, 2)["line"]
-    own = own.withColumn("longest", longest)
-    each = own.select("doc_id", "version", "host", "longest", F.explode("lines").alias("l")).select("doc_id", "version", "host", "longest", "l.*")
-    family = F.when(F.col("line") == F.get("longest", F.lit(0)), F.get("longest", F.lit(1))).otherwise(F.get("longest", F.lit(0)))
-    each = each.withColumn("family", F.coalesce(family, F.lit(0))).drop("longest")
-    totals = own.select("host", F.get("longest", F.lit(0)).alias("family")).distinct().groupBy("host").agg(F.count("*").alias("total"))
+    own = own.withColumn("content", F.xxhash64(F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))))
+    each = own.select("doc_id", "version", "host", "content", F.explode("lines").alias("l")).select("doc_id", "version", "host", "content", "l.*")
+    totals = own.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("total"))
     frequent = (
-        each.select("host", "line", "family")
+        each.select("host", "line", "content")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("documents"))

@@ -202,6 +202,14 @@ def test_common_notice_depletes_only_documents_without_text_of_their_own(spark):
     assert {r.doc_id for r in line_quality.apply_quality_rules(docs, host="host").where("not kept").collect()} == set(range(5))
 
 
+def test_pages_of_several_long_notices_are_boilerplate(spark):
+    rng = random.Random(8)
+    shared = "\n".join(sentence(rng, size) for size in (60, 50, 10))
+    texts = [f"{shared}\n{sentence(rng, 22)}" for _ in range(40)] + ["\n".join(sentence(rng, 40) for _ in range(3))] * 50
+    docs = frame(spark, texts).withColumn("host", F.lit("a"))
+    assert {r.doc_id for r in line_quality.apply_quality_rules(docs, host="host").where("not kept").collect()} == set(range(40))
+
+
 def test_archives_round_trip_and_report_damage(spark):
     payloads = [None, b"", b"short", b"short", b"long" * 50, b"long" * 50, "é\r\n\r\n".encode() * 40]
     records = spark.createDataFrame([(i, f"http://x/{i}\n", p) for i, p in enumerate(payloads)], "record_id long, target_uri string, payload binary")
