@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from churnkit.llm import contamination, licenses, line_quality, line_windows, near_duplicates
+from churnkit.llm import contamination, license_texts, licenses, line_quality, line_windows, near_duplicates
 from churnkit.llm import repeated_text, sharding, subwords, toxicity, warc
 from churnkit.llm.components import connected_components
 from churnkit.llm.queries import piece_model
@@ -244,5 +244,18 @@ def test_licenses_are_found_in_place(spark):
     assert [(x.license, text[x.start : x.end]) for x in found] == [("MIT", "released under the MIT license")]
 
 
+def test_related_and_complete_licenses_are_told_apart(spark):
+    texts = dict(license_texts.TEMPLATES)
+    header = license_texts.GNU_HEADER
+    cases = [(name, texts[name]) for name in [*license_texts.COMPLETE, "AGPL-3.0", "BSD-2-Clause"]]
+    cases += [(name, header.format(title, version)) for name, title, version in license_texts.GNU]
+    cases += [("MIT", f"MIT License\n\nCopyright 2020 A B\n\n{license_texts.MIT_GRANT}\n\n{license_texts.MIT_WARRANTY}")]
+    rng = random.Random(9)
+    cases += [("GPL-2.0", f"{sentence(rng, 300)} {header.format('General', '2')} {sentence(rng, 300)}")]
+    found = licenses.find_licenses(frame(spark, [text for _, text in cases])).orderBy("doc_id").collect()
+    named = [{x.license for x in r.licenses} - {"LicenseRef-all-rights-reserved"} for r in found]
+    assert named == [{name} for name, _ in cases]
+
+
 def test_model_path_comes_from_the_environment():
     assert os.environ["TOKENIZER_DIR"] and piece_model()
