@@ -5,7 +5,7 @@ lines and repeated runs of words.  ``boilerplate_chars`` looks across documents:
 counts, for every host, in how many documents a normalised line occurs, and takes
 lines above the limits for boilerplate (menus, notices, footers).
 ``apply_quality_rules`` rejects texts that fail the statistics and texts that
-consist mostly of boilerplate.
+consist mostly of boilerplate, and returns every text without its boilerplate lines.
 
 Copies of a document must not turn its own lines into boilerplate.  Documents that
 consist of the same lines are therefore counted once.  Those that differ in a line count
@@ -63,11 +63,12 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def boilerplate_chars(docs: DataFrame, host: str, text: str, min_documents: int, min_share: float) -> DataFrame:
     """For each (doc_id, version) with boilerplate, its number of characters in lines
-    that occur in more than ``min_documents`` documents of the host and in more than
+    (and the positions of these lines, from 0) that occur in more than ``min_documents`` documents of the host and in more than
     ``min_share`` of them.  Lines are compared in lower case, without the white space
     around them."""
-    lines = F.filter(F.transform(F.split(F.lower(text), "\n"), lambda line: F.btrim(line, F.lit(WHITE))), lambda line: line != "")
+    lines = F.transform(F.split(F.lower(text), "\n"), lambda line: F.btrim(line, F.lit(WHITE)))
     hashed = F.transform(lines, lambda line, i: F.struct(F.xxhash64(line).alias("line"), i.alias("i"), F.char_length(line).alias("chars")))
+    hashed = F.filter(hashed, lambda x: x["chars"] > 0)
     own = docs.select("doc_id", F.xxhash64(text).alias("version"), F.xxhash64(host).alias("host"), hashed.alias("lines"))
     own = own.withColumn("content", F.xxhash64(F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))))
     each = own.select("doc_id", "version", "host", "content", F.explode("lines").alias("l")).select("doc_id", "version", "host", "content", "l.*")
@@ -83,25 +84,30 @@ def boilerplate_chars(docs: DataFrame, host: str, text: str, min_documents: int,
         .select("host", "line")
     )
     found = each.join(frequent, ["host", "line"]).select("doc_id", "version", "i", "chars").distinct()
-    return found.groupBy("doc_id", "version").agg(F.sum("chars").alias("boilerplate_chars"))
+    return found.groupBy("doc_id", "version").agg(
+        F.sum("chars").alias("boilerplate_chars"), F.collect_set("i").alias("boilerplate_lines")
+    )
 
 
 def apply_quality_rules(
     docs: DataFrame, host: str = "source", text: str = "text", min_documents: int = 20, min_share: float = 0.002
 ) -> DataFrame:
     """One row per document: doc_id, the statistics, ``boilerplate_chars``,
-    ``base_failed`` and ``kept``.  A document that loses more than 70 % of its characters
+    ``base_failed``, ``kept`` and ``clean_text``, the text without boilerplate lines.  A document that loses more than 70 % of its characters
     as boilerplate is rejected."""
     sized = docs.select("doc_id", text, F.xxhash64(text).alias("version"), F.char_length(text).alias("n_chars"))
-    stats = text_statistics(sized, text).drop(text)
+    stats = text_statistics(sized, text).withColumn("_lines", F.split(text, "\n"))
     lost = boilerplate_chars(docs, host, text, min_documents, min_share)
     same = [stats["doc_id"].eqNullSafe(lost["doc_id"]), stats["version"] == lost["version"]]
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     removed = F.coalesce("boilerplate_chars", F.lit(0))
+    rest = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "boilerplate_lines")
+    clean = F.array_join(F.transform(rest, lambda i: F.get("_lines", i)), "\n")
     return stats.join(lost, same, "left").select(
         stats["doc_id"],
         *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         failed.alias("base_failed"),
         (~failed & (10 * removed <= 7 * F.col("n_chars"))).alias("kept"),
         removed.alias("boilerplate_chars"),
+        F.when(F.col("boilerplate_lines").isNull(), F.col(text)).otherwise(clean).alias("clean_text"),
     )

@@ -106,7 +106,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    return line_quality.apply_quality_rules(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return line_quality.apply_quality_rules(docs).drop("clean_text")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

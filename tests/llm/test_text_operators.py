@@ -210,6 +210,14 @@ def test_pages_of_several_long_notices_are_boilerplate(spark):
     assert {r.doc_id for r in line_quality.apply_quality_rules(docs, host="host").where("not kept").collect()} == set(range(40))
 
 
+def test_clean_text_lacks_only_boilerplate_lines(spark):
+    rng = random.Random(10)
+    own = [f"{sentence(rng, 20)}\n\n  {sentence(rng, 5)}" for _ in range(30)]
+    docs = frame(spark, [f"Menu and more\n{text}\n menu AND more" for text in own] + [None, ""]).withColumn("host", F.lit("a"))
+    found = {r.doc_id: r.clean_text for r in line_quality.apply_quality_rules(docs, host="host").collect()}
+    assert found == dict(enumerate([*own, None, ""]))
+
+
 def test_archives_round_trip_and_report_damage(spark):
     payloads = [None, b"", b"short", b"short", b"long" * 50, b"long" * 50, "é\r\n\r\n".encode() * 40]
     records = spark.createDataFrame([(i, f"http://x/{i}\n", p) for i, p in enumerate(payloads)], "record_id long, target_uri string, payload binary")
