@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from churnkit.llm import contamination, license_texts, licenses, line_quality, line_windows, near_duplicates
 from churnkit.llm import repeated_text, sharding, subwords, toxicity, warc
 from churnkit.llm.components import connected_components
@@ -140,6 +141,13 @@ def test_near_duplicates_on_one_template_are_found(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "d e f"), (None, "d e f"), (None, "a b c"), (None, None), (None, None), (3, "")]
+    docs = spark.createDataFrame([(*r, "en", "s", 5) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == [("1", "a b c"), ("3", ""), ("None", "None"), ("None", "None"), ("None", "d e f")]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**dict.fromkeys(range(1, 41), 0), 101: 100}
