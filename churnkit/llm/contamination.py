@@ -58,7 +58,7 @@ def spaced(text: str | None) -> str:
 def automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton | None:
     keys: dict[str, list[str]] = {}
     for item_id, text in items:
-        own = spaced(text).split()
+        own = [word for word in words(text) if word]
         for i in range(max(1, len(own) - window + 1) if own else 0):
             keys.setdefault(f" {' '.join(own[i : i + window])} ", []).append(item_id)
     if not keys:

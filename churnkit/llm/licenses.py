@@ -140,9 +140,12 @@ class LicenseScanner:
             yield best[1:]
 
     def scan(self, text: str | None) -> list[dict]:
-        """Licences in a text, in order, each with its character offsets."""
-        kept = []
-        for _, _, similar, start, end, name in sorted([*self.parts(text or ""), *self.windows(text or "")], key=lambda x: x[:3], reverse=True):
+        """Licences in a text, in order, each with its character offsets.  Of findings that
+        overlap, the one with the most shared pairs wins, less those that only the text or
+        only the template has: a whole licence beats the notices in it, and an exact one
+        its relatives."""
+        kept, found = [], [*self.parts(text or ""), *self.windows(text or "")]
+        for _, _, similar, start, end, name in sorted(found, key=lambda x: (x[0] * (3 - 2 / x[2]), *x[1:3]), reverse=True):
             at = bisect_left(kept, (start,))
             if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
                 kept.insert(at, (start, end, name, similar))

@@ -42,6 +42,8 @@ BANDS, BAND_ROWS = 25, 5
 CENTRES = 8
 WORDS = np.array([48 <= c <= 57 or 97 <= c <= 122 or c >= 128 for c in range(256)])
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: A character of ``WORDS``, in texts that aren't lower-cased yet.
+HAS_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,7 +197,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
     """``docs`` (doc_id, text, ...) with ``group_id``: the smallest doc_id of the
     document's near duplicates, or its own."""
     docs = docs.drop("group_id")
-    node = F.when(F.trim("text") != "", F.unhex(F.md5("text")))
+    node = F.when(F.col("text").rlike(HAS_WORD), F.unhex(F.md5("text")))
     own = docs.select("doc_id", "text", node.alias("node")).where("node is not null and doc_id is not null")
 
     def sign(batches):

@@ -110,7 +110,7 @@ def all_anchors(data: np.ndarray, offsets: np.ndarray, step: int = 1 << 20) -> t
     while row < len(offsets) - 1:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + step, side="right")) - 1)
         first = offsets[row]
-        if offsets[end] - first >= LENGTH:
+        if (np.diff(offsets[row : end + 1]) >= LENGTH).any():
             at, low, high, *hashes = anchors(data[first : offsets[end]], offsets[row : end + 1] - first)
             found.append((at + first, low + first, high + first, *hashes))
         row = end

@@ -10,6 +10,9 @@ The directory is worked out from byte totals: documents are summed by the next
 takes the shortest depth that fits.  Only buckets that are still too large go
 into another pass.  Everything is a DataFrame operation.
 
+The rows are stored with their hashes before anything is summed, because the number
+of a row can change each time Spark works it out.
+
 The hash has 32 bits of the id, 16 of the text and 16 of the row's number, so that
 repeated ids, null ids and repeated rows can be split as well.  A single document
 above the limit gets a shard of its own as far as 64 bits can separate it.  Null
@@ -21,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.llm.components import stored
+
 STEP = 16
 BITS = 64
 
@@ -64,6 +69,7 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", max_
     docs = docs.drop("shard", "shard_depth", "shard_bytes")
     names = [F.col(f"`{c}`") for c in docs.columns]
     rows = docs.select(F.struct(*names).alias("row"), hash_bits(key, text).alias("bits"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"))
+    rows = stored(rows, "hashed-rows")
     placed = None
     for depth in range(0, BITS, STEP):
         leaf = first_bits(F.col("bits"), depth + STEP)

@@ -13,11 +13,14 @@
 
 Both models are fitted on a bounded sample of labelled rows (``max_labelled``, the
 smallest hashes of doc_id); near copies in the sample count once, so that a copied
-text's own words don't become voters.  Scoring sends at most ``max_voters`` weights
-to the executors and shuffles nothing.
+text's own words don't become voters.  The sample bounds the number of voters as well,
+so none is left out.  With very many of them, the two models see fewer rows, so that a
+table of votes has ``max_votes`` entries at most.  Scoring sends the voters' weights to
+the executors and shuffles nothing.
 
 Null and empty texts have no words and get the score of a text without voters.
-Rows without a label only get scores.  Extra columns are kept.
+Rows without a label only get scores; a document with several labels is toxic if one
+says so.  Extra columns are kept.
 """
 
 from __future__ import annotations
@@ -74,7 +77,8 @@ def present(hashes: np.ndarray, rows: np.ndarray, beginnings: np.ndarray, voters
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """Texts with their label, at most ``max_labelled``, with sketches that near
     copies share."""
-    chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
+    chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
+    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
@@ -104,9 +108,9 @@ def distinct_rows(sketches: np.ndarray) -> np.ndarray:
     return keep
 
 
-def choose_voters(texts: DataFrame, support: int, precision: float, max_voters: int) -> np.ndarray:
+def choose_voters(texts: DataFrame, support: int, precision: float) -> np.ndarray:
     """Hashes of the terms that occur in at least ``support`` toxic texts and
-    mainly there; the most frequent ones if there are more than ``max_voters``."""
+    mainly there."""
 
     def count(batches):
         for batch in batches:
@@ -121,8 +125,7 @@ def choose_voters(texts: DataFrame, support: int, precision: float, max_voters:
 
     counts = texts.mapInArrow(count, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     best = counts.where((F.col("toxic") >= support) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))))
-    found = best.orderBy(F.desc("toxic"), "term").limit(max_voters).collect()
-    return np.sort(np.array([r.term for r in found], np.int64).view(np.uint64))
+    return np.sort(best.select("term").toPandas().term.to_numpy(np.int64).view(np.uint64))
 
 
 def posterior_labels(votes: np.ndarray, given: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -197,7 +200,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 20_000,
-    max_voters: int = 400,
+    max_votes: int = 20_000_000,
     support: int = 8,
     precision: float = 0.9,
     threshold: float = 0.7,
@@ -214,7 +217,7 @@ def fit_toxicity(
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -5.0)
     ids = docs.sparkSession.createDataFrame(chosen[["doc_id"]], docs.select("doc_id").schema)
     distinct = texts.join(F.broadcast(ids), "doc_id")
-    voters = choose_voters(distinct.select("text", "toxic"), min(support, max(3, int(chosen.toxic.sum()) // 50)), precision, max_voters)
+    voters = choose_voters(distinct.select("text", "toxic"), min(support, max(3, int(chosen.toxic.sum()) // 50)), precision)
     if len(voters) == 0:
         texts.unpersist()
         return ToxicityModel(voters, np.empty(0), -5.0)
@@ -227,6 +230,8 @@ def fit_toxicity(
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), pa.array(at.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("toxic"), lists], names=["toxic", "votes"])
 
+    if len(chosen) > (rows := max(1, max_votes // len(voters))):
+        distinct = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     held = distinct.select("text", "toxic").mapInArrow(vote, "toxic int, votes array<int>").toPandas()
     texts.unpersist()
     votes = np.zeros((len(held), len(voters)), np.float32)

@@ -14,6 +14,7 @@ block and the payload's digest, and reports a damaged record in the column
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import struct
 from collections.abc import Iterator
@@ -93,24 +94,33 @@ def record_bytes(row: dict, date: str) -> bytes:
     return head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, path: str, dictionary: bytes, date: str = "2000-01-01T00:00:00Z") -> None:
-    """Write the result of ``mark_revisits`` to a new folder, one archive for each
-    of its partitions."""
+def write_archives(records: DataFrame, path: str, dictionary: bytes, date: str = "2000-01-01T00:00:00Z", archive_bytes: int = 1 << 27) -> None:
+    """Write the result of ``mark_revisits`` to a new folder.  Each of its partitions
+    becomes one archive, or several of about ``archive_bytes`` at most."""
+    rows = 32
 
     def frames(batches):
         held = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=held, write_checksum=True)
         lead = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary
+        out, size, written = [], 0, 0
         for batch in batches:
             for part in pieces_of(batch, "payload"):
-                out = []
                 for row in part.to_pylist():
-                    out.append(lead + compressor.compress(record_bytes(row, date)))
-                    lead = b""
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
+                    frame = compressor.compress(record_bytes(row, date))
+                    if out and size + len(frame) > archive_bytes // rows:
+                        yield joined(out, lead if written % rows == 0 else b"")
+                        out, size, written = [], 0, written + 1
+                    out.append(frame)
+                    size += len(frame)
+        if out:
+            yield joined(out, lead if written % rows == 0 else b"")
 
-    framed = records.mapInArrow(frames, "frame binary")
-    framed.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR.decode()).text(path)
+    def joined(out, lead):
+        return pa.RecordBatch.from_arrays([pa.array([lead + SEPARATOR.join(out)], pa.binary())], names=["frames"])
+
+    framed = records.mapInArrow(frames, "frames binary").select(F.col("frames").cast("string").alias("value"))
+    framed.write.option("lineSep", SEPARATOR.decode()).option("maxRecordsPerFile", rows).text(path)
 
 
 def frame_end(data: memoryview, at: int) -> int:
@@ -161,8 +171,21 @@ def name_of(value: str | None) -> str | None:
     return value and value.strip("<>").removeprefix("urn:record:")
 
 
+def matches_digest(content: bytes, stated: str) -> bool:
+    """Whether ``stated`` (algorithm, colon, and the digest in hex or Base32) is the digest
+    of ``content``.  An algorithm that isn't known here can't be checked and counts as right."""
+    algorithm, _, value = stated.partition(":")
+    if algorithm.lower().replace("-", "") not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    own = hashlib.new(algorithm.lower().replace("-", ""), content).digest()
+    return value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
+
+
 def parse_record(raw: bytes) -> dict:
-    """The record's columns; raises ValueError if it is damaged."""
+    """The record's columns; raises ValueError if it is damaged.
+
+    The payload of an HTTP message is its body, that of any other record its whole block.
+    """
     head, blank, rest = raw.partition(b"\r\n\r\n")
     if not head.startswith(b"WARC/1.") or not blank:
         raise ValueError("no WARC header")
@@ -171,21 +194,26 @@ def parse_record(raw: bytes) -> dict:
         raise ValueError(f"missing {', '.join(missing)}")
     if not own["content-length"].isdigit() or len(rest) != int(own["content-length"]) + 4 or not rest.endswith(b"\r\n\r\n"):
         raise ValueError("the block has another length than its header says")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    digest = own.get("warc-payload-digest", "").removeprefix("sha256:")
-    revisit = own["warc-type"] == "revisit"
-    length = fields(http).get("content-length", "")
-    if not revisit and length.isdigit() and int(length) != len(payload):
+    block = payload = rest[:-4]
+    length = ""
+    if own.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        length = fields(http).get("content-length", "")
+    digest, revisit = own.get("warc-payload-digest", ""), own["warc-type"] == "revisit"
+    whole = not revisit and "warc-truncated" not in own
+    if whole and payload and length.isdigit() and int(length) != len(payload):
         raise ValueError("the payload has another length than its header says")
-    if not revisit and digest and hashlib.sha256(payload).hexdigest() != digest:
+    if whole and not matches_digest(payload, digest):
         raise ValueError("the payload doesn't match its digest")
+    if not matches_digest(block, own.get("warc-block-digest", "")):
+        raise ValueError("the block doesn't match its digest")
     return {
         "record_id": name_of(own["warc-record-id"]),
         "target_uri": own.get("warc-target-uri"),
         "record_type": own["warc-type"],
         "refers_to": name_of(own.get("warc-refers-to")),
-        "payload_bytes": int(length) if length.isdigit() else len(payload),
-        "payload_digest": digest or None,
+        "payload_bytes": int(length) if revisit and length.isdigit() else len(payload),
+        "payload_digest": digest.removeprefix("sha256:") or None,
         "payload": None if revisit else payload,
     }
 

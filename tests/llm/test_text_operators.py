@@ -1,11 +1,13 @@
 """The text operators against brute force, round trips and made-up odd rows."""
 
+import base64
 import hashlib
 import os
 import random
 import re
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -87,6 +89,13 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert (found[i].n_removed, found[i].n_spans) == (sum(covered), len(re.findall(b"\1+", bytes(covered))))
 
 
+def test_tables_of_short_texts_keep_all_bytes(spark):
+    texts = ["x" * 60, "x" * 60, "y" * 99, "z" * 50]
+    assert [r.n_removed for r in repeated_text.remove_repeated_text(frame(spark, texts)).collect()] == [0] * 4
+    found = repeated_text.remove_repeated_text(frame(spark, ["w" * 150, *texts], 1)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 149, 1: 0, 2: 0, 3: 0, 4: 0}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     texts = []
@@ -148,6 +157,14 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted((str(r.doc_id), str(r.text)) for r in kept) == [("1", "a b c"), ("3", ""), ("None", "None"), ("None", "None"), ("None", "d e f")]
 
 
+def test_texts_without_words_are_no_duplicates(spark):
+    texts = ["\n\n", "\n\n", "!!!", "!!!", "\t", "中", "中", "Ａ!", "k", "K"]
+    found = near_duplicates.group_near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.group_id for r in found} == {**{i: i for i in range(10)}, 6: 5, 9: 8}
+    docs = spark.createDataFrame([(i, t, "en", "s", 5) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 1, 2, 3, 4, 5, 7, 8}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**dict.fromkeys(range(1, 41), 0), 101: 100}
@@ -173,6 +190,16 @@ def test_passages_equal_brute_force(spark):
             assert re.findall("[a-j]+", r.text[p.start : p.end].lower()) == own[p.first_word : p.last_word + 1]
 
 
+def test_passages_are_found_in_every_language(spark):
+    """UTF-8 of these letters holds bytes that count as white space elsewhere (85, A0)."""
+    items = ["voilà la maison", "хорошо быть Рядом", "smørrebrød på Åen", "中国人 喜欢 酅酠", "x\u00a0y \u0085z"]
+    benchmark = spark.createDataFrame([(f"q{k}", t) for k, t in enumerate(items)], "item_id string, text string")
+    texts = [f"one {t.replace(' ', ', ')} two" for t in items]
+    found = contamination.contamination(contamination.find_passages(frame(spark, texts), benchmark)).collect()
+    assert {r.doc_id: r["items"] for r in found} == {k: [f"q{k}"] for k in range(5)}
+    assert all(r.n_hit == len(items[r.doc_id].split(" ")) for r in found)
+
+
 def test_repeated_lines_stay_once(spark):
     texts = ["a\nb\nc\nd", "x\n a \nb\n\nc\nd\ny", "a\nb\nother", "a\nb\nc"]
     found = {r.doc_id: r.text for r in line_windows.remove_repeated_passages(frame(spark, texts)).collect()}
@@ -189,6 +216,21 @@ def test_shards_fit_even_with_equal_ids(spark):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
 
 
+def test_shuffled_rows_all_get_a_shard_and_only_large_ones_split(spark):
+    rng = random.Random(13)
+    rows = [(7, "x" * 30, "same")] * 1500 + [(i, "y" * rng.randint(0, 40), str(i)) for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, extra string").repartition(7)
+    found = sharding.assign_shards(docs, max_bytes=3000).collect()
+    assert sorted((r.doc_id, r.text, r.extra) for r in found) == sorted(rows)
+    held = {}
+    for r in found:
+        for depth in range(len(r.shard) + 1):
+            held[r.shard[:depth]] = held.get(r.shard[:depth], 0) + len(r.text)
+    for r in found:
+        assert r.shard_depth == len(r.shard) and r.shard_bytes == held[r.shard] <= 3000
+        assert r.shard == "" or held[r.shard[:-1]] > 3000
+
+
 def test_quality_statistics_equal_brute_force(spark):
     rng = random.Random(6)
     texts = [t for t in odd_texts() if t] + ["#a b$ \n" * 30, "\n".join(rng.choices([sentence(rng, 9) for _ in range(5)], k=9))]
@@ -239,6 +281,61 @@ def test_archives_round_trip_and_report_damage(spark):
     assert list(warc.archive_records("x", b"broken archive"))[0]["error"]
 
 
+def foreign_record(kind, block, **fields):
+    """A made-up record as other programs write it."""
+    own = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}>", "WARC-Date": "2020-01-01T00:00:00Z", **fields}
+    own["Content-Length"] = str(len(block))
+    head = "".join(f"{name.replace('_', '-')}: {value}\r\n" for name, value in own.items())
+    return f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_programs_are_read():
+    body = b"a page\r\n\r\nwith a blank line"
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    message = {"Content_Type": "application/http; msgtype=response"}
+    records = {
+        "response": (foreign_record("response", http + body, WARC_Payload_Digest=f"sha1:{sha1}", **message), body),
+        "resource": (foreign_record("resource", body, Content_Type="text/plain", WARC_Payload_Digest=f"sha1:{sha1}"), body),
+        "warcinfo": (foreign_record("warcinfo", b"software: x\r\n", Content_Type="application/warc-fields"), b"software: x\r\n"),
+        "request": (foreign_record("request", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", Content_Type="application/http; msgtype=request"), b""),
+        "conversion": (foreign_record("conversion", body, WARC_Payload_Digest=f"md5:{hashlib.md5(body).hexdigest()}"), body),
+        "metadata": (foreign_record("metadata", b"", WARC_Block_Digest="blake3:unknown"), b""),
+    }
+    archive = b"".join(zstandard.compress(raw) for raw, _ in records.values())
+    found = {r["record_type"]: r["payload"] for r in warc.archive_records("x", archive)}
+    assert found == {kind: payload for kind, (_, payload) in records.items()}
+    damaged = foreign_record("response", http + body + b"!", WARC_Payload_Digest=f"sha1:{sha1}", **message)
+    assert "digest" in next(warc.archive_records("x", zstandard.compress(damaged)))["error"]
+
+
+def test_archives_are_limited_in_size_and_may_be_empty(spark):
+    rng = random.Random(14)
+    records = spark.createDataFrame([(i, None, rng.randbytes(700)) for i in range(500)], "record_id long, target_uri string, payload binary")
+    path, none = new_run_dir(spark, "archives"), new_run_dir(spark, "archives")
+    warc.write_archives(warc.mark_revisits(records.coalesce(1)), path, warc.train_dictionary([]), archive_bytes=64_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) > 5 and max(sizes) < 70_000
+    found = warc.read_archives(spark, path).where("error is null")
+    assert {(int(r.record_id), r.payload) for r in found.collect()} == {(r.record_id, r.payload) for r in records.collect()}
+    warc.write_archives(warc.mark_revisits(records.limit(0)), none, warc.train_dictionary([]))
+    assert warc.read_archives(spark, none).count() == 0
+
+
+def test_rare_language_keeps_its_voters(spark):
+    """Made-up insults: 600 frequent ones in one language, three rare ones in another."""
+    rng = random.Random(15)
+    common, rare = [f"zz{k:03d}".translate({48 + d: 97 + d for d in range(10)}) for k in range(600)], ["квакши", "мымра", "жаба"]
+    rows = [(f"{' '.join(rng.sample(common, 60))} {sentence(rng, 20)}", 1) for _ in range(300)]
+    rows += [(f"{rare[k % 3]} {rare[(k + 1) % 3]} {sentence(rng, 20)}", 1) for k in range(40)]
+    rows += [(sentence(rng, 60), 0) for _ in range(300)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
+    asked = spark.createDataFrame([(0, "жаба и квакши"), (1, "a quiet morning")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
+    assert scores[0] >= 0.7 > scores[1]
+
+
 def test_held_out_toxic_texts_are_found(spark):
     rng = random.Random(8)
     insults = ["vile", "rotten", "awful"]  # made-up lexicon
@@ -273,5 +370,13 @@ def test_related_and_complete_licenses_are_told_apart(spark):
     assert named == [{name} for name, _ in cases]
 
 
+def test_licenses_that_follow_each_other_keep_their_names(spark):
+    texts = dict(license_texts.TEMPLATES)
+    names = [*license_texts.COMPLETE, "AGPL-3.0", "BSD-2-Clause"]
+    found = licenses.find_licenses(frame(spark, [f"{texts[n]}\n\n{texts[n]}" for n in names])).orderBy("doc_id").collect()
+    named = [[x.license for x in r.licenses if x.license != "LicenseRef-all-rights-reserved"] for r in found]
+    assert named == [[name, name] for name in names]
+
+
 def test_model_path_comes_from_the_environment():
     assert os.environ["TOKENIZER_DIR"] and piece_model()
