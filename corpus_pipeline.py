@@ -37,10 +37,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.  Of
     rows that repeat its id and text, and of equal texts that all lack an id, one stays.
-    Blank texts are no duplicates of each other."""
+    Texts without words are no duplicates of each other."""
     groups = near_duplicates.group_near_duplicates(docs.select(COLUMNS))
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id")))
-    version = F.when(F.trim("text") != "", F.md5("text"))
+    version = F.when(F.col("text").rlike(near_duplicates.HAS_WORD), F.md5("text"))
     alone = F.when(version.isNull(), F.monotonically_increasing_id())
     return first.withColumns({"version": version, "alone": alone}).dropDuplicates(["group_id", "version", "alone"]).select(COLUMNS)
 
