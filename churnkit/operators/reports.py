@@ -219,3 +219,23 @@ def churn_rate_by_tenure(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) ->
         "churn",
     )
     return _rates(banded, "tenure_years").select("tenure_years", "customers", "churned", "churn_rate")
+
+
+def churn_rate_breakdown(subs: DataFrame, customers: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Churn rate among labelled customers by product, payment type and district, in every
+    combination of the three, with all subtotals and the total.
+
+    Each customer is reduced to one row per combination before customers are counted, so
+    every figure counts a customer once and nothing depends on how many terms it has."""
+    columns = ["productid", "paymenttype", "district"]
+    labels = _labelled_customers(subs, cutoff)
+    held = subs.where(F.col("startdate") < date_lit(cutoff)).select("customerid", "productid", "paymenttype").distinct()
+    districts = customers.where("district is not null").select("customerid", "district").distinct()
+    rows = labels.join(held, "customerid").join(districts, "customerid", "left")
+    subsets = [[c for k, c in enumerate(columns) if n >> k & 1] for n in range(8)]
+    sets = [[*(F.col(c) for c in own), F.col("customerid")] for own in subsets]
+    flags = {"by_product": "productid", "by_payment": "paymenttype", "by_district": "district"}
+    broken_down = [(F.grouping(c) == 0).alias(name) for name, c in flags.items()]
+    each = rows.groupingSets(sets, *columns, "customerid").agg(*broken_down, F.max("churn").alias("churn"))
+    counts = each.groupBy(*flags, *columns).agg(F.count("*").alias("customers"), F.count_if("churn").alias("churned"))
+    return counts.withColumn("churn_rate", F.col("churned") / F.col("customers"))

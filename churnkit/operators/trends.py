@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions.dates import DateLike, date_lit, to_date
+from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, to_date
 from churnkit.operators.intervals import (
     calendar,
     coverage_changes,
@@ -138,6 +138,44 @@ def retention_by_joining_month(subs: DataFrame, hi: DateLike = "2012-12-01") ->
     )
 
 
+def subscription_survival_curve(subs: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """The share of customers still in their first spell after each number of days (the
+    Kaplan-Meier estimate).  Those still subscribed at the cutoff count up to then.
+
+    Customers are counted per number of days first, so only one row per day of the longest
+    spell is put in order."""
+    t = date_lit(cutoff)
+    terms = subs.where("customerid is not null and startdate <= enddate")
+    by_start = terms.groupBy("customerid", "startdate").agg(F.max("enddate").alias("enddate"))
+    ordered = Window.partitionBy("customerid").orderBy("startdate")
+    covered = F.max("enddate").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.coalesce(F.datediff("startdate", covered) > 1, F.lit(False)).cast("int")
+    gaps = F.sum("gap").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    first = by_start.withColumn("gap", gap).withColumn("gaps", gaps).where("gaps = 0").groupBy("customerid")
+    first = first.agg(F.min("startdate").alias("began"), F.max("enddate").alias("ended")).where(F.col("began") <= t)
+    left = F.col("ended") < t
+    counts = first.groupBy((F.datediff(F.when(left, F.col("ended")).otherwise(t), "began") + 1).alias("days"))
+    counts = counts.agg(F.count("*").alias("customers"), F.count_if(left).alias("leavers"))
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counts.withColumn("at_risk", F.sum("customers").over(longer)).where("leavers > 0")
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select("days", "at_risk", "leavers", F.product(1 - F.col("leavers") / F.col("at_risk")).over(shorter).alias("survival"))
+
+
+def earned_revenue_by_month(subs: DataFrame) -> DataFrame:
+    """Per month and product, the price of the subscription days in it: each term's price is
+    spread evenly over its days.  Versions of a term that change neither its days nor its
+    price count once."""
+    usable = subs.where("startdate <= enddate and totalprice is not null")
+    priced = usable.select("subscriptionid", "customerid", "productid", "startdate", "enddate", "totalprice").distinct()
+    alike = priced.groupBy("productid", "startdate", "enddate").agg(F.sum("totalprice").alias("price"), F.count("*").alias("terms"))
+    months = F.sequence(F.trunc("startdate", "month"), F.trunc("enddate", "month"), F.expr("interval 1 month"))
+    spread = alike.select("*", F.explode(months).alias("month"))
+    days = F.datediff(F.least("enddate", F.last_day("month")), F.greatest("startdate", "month")) + 1
+    share = F.col("price") * days / (F.datediff("enddate", "startdate") + 1)
+    return spread.groupBy("month", "productid").agg(F.sum(share).alias("revenue"), F.sum("terms").alias("terms"))
+
+
 def subscription_spells(subs: DataFrame) -> DataFrame:
     """Each customer's uninterrupted spells of subscription and the gaps before them.
 

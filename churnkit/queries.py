@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
 from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
-from churnkit.operators import filters, quality, reports, trends
+from churnkit.operators import filters, matching, quality, reports, trends
 from churnkit.modeling import evaluation, model
 from churnkit.plans import forecast, ingest, loading, merge, pipeline, storage, training
 from churnkit.schemas import TABLE_NAMES, TABLE_SCHEMAS
@@ -342,6 +342,28 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.subscription_spells(tables.subscriptions(spark, data_dir))
 
 
+def subscription_survival_curve(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Share of customers still in their first spell after each number of days."""
+    return trends.subscription_survival_curve(tables.subscriptions(spark, data_dir), cutoff)
+
+
+def earned_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product earned per month, subscription prices spread over their days."""
+    return trends.earned_revenue_by_month(tables.subscriptions(spark, data_dir))
+
+
+# --------------------------------------------------------------- matching
+def complaints_with_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complaint with the subscription it concerns and how far into its term it came."""
+    return matching.complaints_with_subscription(tables.complaints(spark, data_dir), tables.subscriptions(spark, data_dir))
+
+
+def credits_with_last_complaint(spark: SparkSession, data_dir: str, code: str = "COM") -> DataFrame:
+    """Every complaint credit with the customer's latest complaint before it."""
+    subs, complaints = tables.subscriptions(spark, data_dir), tables.complaints(spark, data_dir)
+    return matching.credits_with_last_complaint(tables.credit(spark, data_dir), subs, complaints, code)
+
+
 # ------------------------------------------------------ delivered files
 def _load(spark: SparkSession, data_dir: str, table: str, text_zip: bool = False) -> DataFrame:
     out_dir = storage.new_run_dir(spark, f"load_{table}")
@@ -609,3 +631,8 @@ def credit_share_by_label(
 def churn_rate_by_tenure(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
     """Churn rate among labelled customers per whole year of tenure at the cutoff."""
     return reports.churn_rate_by_tenure(tables.subscriptions(spark, data_dir), cutoff)
+
+
+def churn_rate_breakdown(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Churn rate by product, payment type and district with all subtotals."""
+    return reports.churn_rate_breakdown(tables.subscriptions(spark, data_dir), tables.customers(spark, data_dir), cutoff)
