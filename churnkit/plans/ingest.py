@@ -7,8 +7,8 @@ batch's ledger partition written.  A batch counts as committed when
 its ledger partition exists.  On restart, committed batches are skipped
 and an interrupted batch is processed again; because every write replaces
 exactly its own ``batch_id`` partition, a retried batch never duplicates
-rows.  The typed table seen by readers is the stored table plus the
-appended partitions.
+rows.  Rows that a table held before the first batch are copied into a partition
+without a ``batch_id`` once, so the typed table is complete (``typed_table``).
 
 The pending lines are first stored by batch, so that each batch reads its own
 lines only and the feed is read once, whatever the number of batches.
@@ -23,14 +23,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.plans.storage import path_exists
+from churnkit.plans.storage import path_exists, write_table
 from churnkit.schemas import TABLE_SCHEMAS
 from churnkit.sources import feed as feedmod
-from churnkit.sources import tables
 
 LEDGER = "_ledger"
 PENDING = "_pending"
 QUARANTINE = "_quarantine"
+#: The partition of rows without a batch, by its name in storage.
+EARLIER_ROWS = "batch_id=__HIVE_DEFAULT_PARTITION__"
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ def _ingest_chunk(spark: SparkSession, feed: DataFrame, batch_ids: list[int], wo
         cols = [n for n, _, _ in feedmod.column_specs(table)]
         # The rejected-file list has at most one row per file of the chunk.
         accepted = rows.join(F.broadcast(rejected_df), feedmod.FILE_KEY, "left_anti")
-        replace_partitions(accepted.select(*cols, "line_no", "batch_id"), f"{work_dir}/{table}")
+        replace_partitions(accepted.select(*cols, "line_no", "received_at", "batch_id"), f"{work_dir}/{table}")
     if rejected:
         # Rejected files are kept apart, raw, for inspection.
         quarantined = lines.join(F.broadcast(rejected_df), feedmod.FILE_KEY, "left_semi")
@@ -96,6 +97,7 @@ def ingest_feed_batches(
     work_dir: str,
     stop_after: int | None = None,
     batches_per_commit: int = 1,
+    stored: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Ingest pending batches in increasing batch_id; returns the ledger, one row per
     file: batch_id, source_file, status ('loaded' or 'rejected'), rows_loaded.
@@ -103,7 +105,10 @@ def ingest_feed_batches(
     Batches are committed ``batches_per_commit`` at a time (one batch by
     default; larger chunks make a backfill cheaper).  ``stop_after`` ends the
     run after that many newly committed batches (a planned stop; a later call
-    resumes)."""
+    resumes).  ``stored`` gives the rows that typed tables held before, by table."""
+    for table, rows in (stored or {}).items():
+        if not path_exists(spark, f"{work_dir}/{table}/{EARLIER_ROWS}"):
+            write_table(rows.select(*TABLE_SCHEMAS[table].names), f"{work_dir}/{table}/{EARLIER_ROWS}")
     done = committed_batches(spark, work_dir)
     # Batch ids are metadata (one value per delivery), not table rows.
     pending = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect() if r.batch_id not in done)
@@ -130,24 +135,20 @@ def ledger(spark: SparkSession, work_dir: str) -> DataFrame:
     )
 
 
-def ingested_rows(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
-    """Rows appended to ``table`` by the ingest, with batch_id and line_no."""
-    cols = [n for n, _, _ in feedmod.column_specs(table)]
-    path = f"{work_dir}/{table}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], TABLE_SCHEMAS[table]).withColumn("batch_id", F.lit(None).cast("bigint")).withColumn(
-            "line_no", F.lit(None).cast("bigint")
-        )
+def typed_table(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """The typed table as it stands: earlier rows and every row ingested since, the latter
+    with batch_id, line_no and received_at."""
     # Read with the declared schema: a kind whose files were all rejected has a
     # folder without data files.
     fields = [f"{n} {k}" for n, k, _ in feedmod.column_specs(table)]
-    schema = ", ".join([*fields, "line_no bigint", "batch_id bigint"])
-    return spark.read.schema(schema).parquet(path).select(*cols, "batch_id", "line_no")
-
+    schema = ", ".join([*fields, "line_no bigint", "received_at timestamp", "batch_id bigint"])
+    path = f"{work_dir}/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
-def typed_table(spark: SparkSession, data_dir: str, work_dir: str, table: str) -> DataFrame:
-    """The typed table after ingest: stored rows plus every appended row."""
-    stored = tables.read_table(spark, data_dir, table)
-    appended = ingested_rows(spark, work_dir, table).select(*stored.columns)
-    return stored.unionByName(appended)
 
+def ingested_rows(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """Rows that the ingest added to ``table``, with batch_id and line_no."""
+    rows = typed_table(spark, work_dir, table).where("batch_id is not null")
+    return rows.select(*TABLE_SCHEMAS[table].names, "batch_id", "line_no")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
+from churnkit.operators.history import version_history
 from churnkit.operators.upsert import upsert
-from churnkit.plans.storage import write_table
+from churnkit.plans.storage import path_exists, write_table
 from churnkit.sources import feed as feedmod
 
 KEYS = {"subscriptions": "subscriptionid", "customers": "customerid"}
@@ -34,3 +35,18 @@ def merge_updates_job(
     finally:
         parsed.unpersist()
     return spark.read.parquet(path)
+
+
+def build_customer_history_job(spark: SparkSession, stored: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Store every version of the customers with its validity (``<out_dir>/customer_history``).
+
+    ``stored`` is the customers table as it was before the first feed.  Customer lines of
+    earlier calls are kept in ``<out_dir>/customer_lines``, so later feeds may hold new
+    batches only, in any order, and applying one again changes nothing."""
+    lines = feedmod.load_file(feed, "customers", keep_arrival=True)
+    path = f"{out_dir}/customer_lines"
+    if path_exists(spark, path):
+        lines = spark.read.parquet(path).unionByName(lines).dropDuplicates(["batch_id", "line_no"])
+    write_table(lines, path)
+    write_table(version_history(stored, spark.read.parquet(path), "customerid"), f"{out_dir}/customer_history")
+    return spark.read.parquet(f"{out_dir}/customer_history")

@@ -25,11 +25,40 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/churnkit/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Store ``df`` at ``path``, in place of an earlier table.
+
+    The new table is written beside the earlier one and takes its place once it is
+    complete, so a job that fails leaves the earlier table as it was, and ``df`` may read
+    it.  The earlier table moves to the folder ``_replaced`` beside it; nothing is deleted.
+    """
+    spark = df.sparkSession
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex[:12]
+    new, earlier = f"{folder}/_writing/{name}-{run}", f"{folder}/_replaced/{name}-{run}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(new)
+    replaced = path_exists(spark, path)
+    if replaced:
+        move(spark, path, earlier)
+    try:
+        move(spark, new, path)
+    except OSError:
+        if replaced:
+            move(spark, earlier, path)
+        raise
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within one file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    old, new = path(source), path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"{source} can't be moved to {target}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

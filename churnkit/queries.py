@@ -17,7 +17,7 @@ from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
 from churnkit.operators import filters, matching, quality, reports, trends
 from churnkit.modeling import evaluation, model
-from churnkit.plans import forecast, ingest, loading, merge, pipeline, storage, training
+from churnkit.plans import forecast, ingest, loading, merge, monthly_subscribers, pipeline, storage, training
 from churnkit.schemas import TABLE_NAMES, TABLE_SCHEMAS
 from churnkit.sources import catalog, feed, tables
 from churnkit.streaming import feed_stream
@@ -442,10 +442,19 @@ def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed batch by batch into the typed tables, exactly once and resumable."""
     return ingest.ingest_feed_batches(
-        spark, tables.read_feed_lines(spark, data_dir), storage.new_run_dir(spark, "ingest")
+        spark,
+        tables.read_feed_lines(spark, data_dir),
+        storage.new_run_dir(spark, "ingest"),
+        stored={name: tables.read_table(spark, data_dir, name) for name in TABLE_SCHEMAS},
     )
 
 
+def build_customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of the customers, stored and fed, with its validity."""
+    customers, lines = tables.customers(spark, data_dir), tables.read_feed_lines(spark, data_dir)
+    return merge.build_customer_history_job(spark, customers, lines, storage.new_run_dir(spark, "customer_history"))
+
+
 def recreate_subscriptions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the subscriptions table and recreate it empty with its declared types."""
     # The name first refers to the stored rows, as after an earlier load.
@@ -597,6 +606,13 @@ def churn_end_to_end_run(spark: SparkSession, data_dir: str, cutoff: DateLike =
     )
 
 
+def subscribers_in_any_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of different subscribers in every range of months, from stored summaries."""
+    return monthly_subscribers.build_month_summaries_job(
+        spark, tables.subscriptions(spark, data_dir), storage.new_run_dir(spark, "subscribers_by_month")
+    )
+
+
 # ------------------------------------------------------- further reports
 def churn_rate_by_payment_type(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
     """Churn rate among labelled customers per payment type held before the cutoff."""
