@@ -276,3 +276,23 @@ def retained_features(
     starts on the cutoff and who therefore have no label."""
     retained = retained_summary(subs, cutoff)
     return with_credits_and_complaints(retained, subs, credit, complaints, cutoff).select("customerid", *FEATURES)
+
+
+def customer_states(
+    subs: DataFrame, credit: DataFrame, complaints: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF
+) -> DataFrame:
+    """What the modelling table needs of each customer (the NULL one included), labelled or
+    not: ``labelled``, ``active``, ``late`` and the eight features.  A customer's row depends
+    on its own rows only, so it can be renewed without the others."""
+    summary = customer_summary(subs, cutoff).select("customerid", "labelled", "active", "late", *SUBSCRIPTION_FEATURES, "badproduct")
+    own = _null_features_for_null_key(summary, (*SUBSCRIPTION_FEATURES, "badproduct"))
+    states = with_credits_and_complaints(own, subs, credit, complaints, cutoff)
+    return states.select("customerid", "labelled", "active", "late", *FEATURES)
+
+
+def model_table_of(states: DataFrame) -> DataFrame:
+    """The modelling table, key kept, from ``customer_states``."""
+    nobody = states.where(F.col("customerid").isNull())
+    facts = nobody.agg(F.struct(*[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("active", "late")]).alias("facts")).scalar()
+    churn = _churned(facts.getField("active"), facts.getField("late"))
+    return states.where("labelled").select("customerid", churn.alias("churn"), *FEATURES)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
 from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
-from churnkit.operators import filters, matching, quality, reports, trends
+from churnkit.operators import filters, matching, quality, reports, sequences, trends
 from churnkit.modeling import evaluation, model
-from churnkit.plans import forecast, ingest, loading, merge, monthly_subscribers, pipeline, storage, training
+from churnkit.plans import forecast, ingest, loading, merge, monthly_subscribers, pipeline, refresh, storage, training
 from churnkit.schemas import TABLE_NAMES, TABLE_SCHEMAS
 from churnkit.sources import catalog, feed, tables
 from churnkit.streaming import feed_stream
@@ -352,6 +352,11 @@ def earned_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.earned_revenue_by_month(tables.subscriptions(spark, data_dir))
 
 
+def churner_product_sequences(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Orders in which customers take products, and how common each is among churned ones."""
+    return sequences.churner_product_sequences(tables.subscriptions(spark, data_dir), cutoff)
+
+
 # --------------------------------------------------------------- matching
 def complaints_with_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint with the subscription it concerns and how far into its term it came."""
@@ -599,6 +604,13 @@ def build_model_table_job(spark: SparkSession, data_dir: str, cutoff: DateLike =
     )
 
 
+def refresh_model_table_job(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Apply the feed's batches to the stored modelling table, for the customers they affect."""
+    stored = {name: tables.read_table(spark, data_dir, name) for name in refresh.SOURCES}
+    lines = tables.read_feed_lines(spark, data_dir)
+    return refresh.refresh_model_table_job(spark, stored, lines, storage.new_run_dir(spark, "refresh"), cutoff)
+
+
 def churn_end_to_end_run(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
     """The whole job from delivered files to the evaluation report."""
     return pipeline.churn_end_to_end_run(
