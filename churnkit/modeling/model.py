@@ -25,23 +25,23 @@ from churnkit.schemas import FEATURES
 LABEL = "churn"
 
 
-def complete_rows(model_rows: DataFrame) -> DataFrame:
-    """Modelling rows whose eight features are all non-NULL (the rows a model can
+def complete_rows(model_rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Modelling rows whose features are all non-NULL (the rows a model can
     be trained on or applied to)."""
     cond = None
-    for f in FEATURES:
+    for f in features:
         c = F.col(f).isNotNull()
         cond = c if cond is None else cond & c
     return model_rows.where(cond)
 
 
-def with_numeric_features(df: DataFrame) -> DataFrame:
+def with_numeric_features(df: DataFrame, features: tuple[str, ...] = FEATURES, label: str = LABEL) -> DataFrame:
     """Cast the features to double (badproduct as 1/0) and the label to 0/1."""
     out = df
-    for f in FEATURES:
+    for f in features:
         out = out.withColumn(f, F.col(f).cast("double"))
-    if LABEL in df.columns:
-        out = out.withColumn("label", F.col(LABEL).cast("double"))
+    if label in df.columns:
+        out = out.withColumn("label", F.col(label).cast("double"))
     return out
 
 
@@ -76,6 +76,8 @@ def fit_churn_model(
     max_iter: int = 10000,
     tol: float = 1e-9,
     rows_per_partition: int = 100_000,
+    features: tuple[str, ...] = FEATURES,
+    label: str = LABEL,
 ) -> PipelineModel:
     """Fit the L2-penalised logistic regression on complete rows of ``train``.
 
@@ -83,7 +85,7 @@ def fit_churn_model(
     cached.  More partitions than cores are merged to about ``rows_per_partition``
     rows each, which saves every iteration many near-empty tasks.
     """
-    rows = with_numeric_features(complete_rows(train)).select(*FEATURES, "label")
+    rows = with_numeric_features(complete_rows(train, features), features, label).select(*features, "label")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sized = None
     try:
@@ -97,7 +99,7 @@ def fit_churn_model(
             sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
             sized.count()
             rows.unpersist()
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         lr = LogisticRegression(
             featuresCol="features",
             labelCol="label",

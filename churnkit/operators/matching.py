@@ -106,3 +106,17 @@ def credits_with_last_complaint(credit: DataFrame, subs: DataFrame, complaints:
         "complaint.complaintdate",
         F.datediff("processingdate", "complaint.complaintdate").alias("days_waited"),
     )
+
+
+def complaints_without_credit(complaints: DataFrame, answers: DataFrame, days: int = 30) -> DataFrame:
+    """Distinct complaints whose customer has no row in ``answers`` (customerid and day of a
+    credit) from the day of the complaint to ``days`` later.  Complaints without a
+    customer are never answered, those without a date are left out."""
+    complaints = complaints.where("complaintdate is not null").distinct()
+    asked = complaints.where("customerid is not null").select("customerid", F.col("complaintdate").alias("day"), F.lit(False).alias("credited"))
+    both = asked.union(answers.select("customerid", "day", F.lit(True))).groupBy("customerid", "day").agg(F.max("credited").alias("credited"))
+    waiting = Window.partitionBy("customerid").orderBy(F.unix_date("day")).rangeBetween(0, days)
+    answered = both.withColumn("answered", F.max("credited").over(waiting)).where("answered")
+    answered = answered.select(F.col("customerid").alias("claimant"), "day")
+    same = (F.col("customerid") == F.col("claimant")) & (F.col("complaintdate") == F.col("day"))
+    return complaints.join(answered, same, "left_anti")

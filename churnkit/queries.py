@@ -17,10 +17,10 @@ from churnkit.operators import aggregates as agg
 from churnkit.operators import cohorts
 from churnkit.operators import filters, matching, quality, reports, sequences, trends
 from churnkit.modeling import evaluation, model
-from churnkit.plans import forecast, ingest, loading, merge, monthly_subscribers, pipeline, refresh, storage, training
+from churnkit.plans import credit_effect, forecast, ingest, loading, merge, monthly_subscribers, pipeline, refresh, storage, training
 from churnkit.schemas import TABLE_NAMES, TABLE_SCHEMAS
 from churnkit.sources import catalog, feed, tables
-from churnkit.streaming import feed_stream
+from churnkit.streaming import feed_stream, uncredited_complaints
 
 
 # ---------------------------------------------------------------- filters
@@ -584,6 +584,14 @@ def stream_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.stream_complaint_counts(spark, loader.output)
 
 
+def stream_uncredited_complaints(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Stream complaints and credits, and list the complaints without a credit within 30 days."""
+    complaints, credit = (tables.table_path(data_dir, t) for t in ("complaints", "credit"))
+    work_dir = storage.new_run_dir(spark, "stream_uncredited")
+    uncredited_complaints.follow(spark, complaints, credit, tables.subscriptions(spark, data_dir), work_dir)
+    return uncredited_complaints.uncredited_complaints(spark, work_dir, days)
+
+
 # ------------------------------------------------------------------- jobs
 def build_churn_labels_job(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
     """Store the pre-cutoff history and the churn labels; returns the labels."""
@@ -611,6 +619,12 @@ def refresh_model_table_job(spark: SparkSession, data_dir: str, cutoff: DateLike
     return refresh.refresh_model_table_job(spark, stored, lines, storage.new_run_dir(spark, "refresh"), cutoff)
 
 
+def credit_effect_on_churn_job(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
+    """Pair credited customers with similar others, to compare how many left."""
+    subs, credit, complaints = (tables.read_table(spark, data_dir, t) for t in ("subscriptions", "credit", "complaints"))
+    return credit_effect.credit_effect_on_churn_job(subs, credit, complaints, storage.new_run_dir(spark, "credit_effect"), cutoff)
+
+
 def churn_end_to_end_run(spark: SparkSession, data_dir: str, cutoff: DateLike = DEFAULT_CUTOFF) -> DataFrame:
     """The whole job from delivered files to the evaluation report."""
     return pipeline.churn_end_to_end_run(
