@@ -14,42 +14,43 @@ from pyspark.sql import functions as F
 from churnkit.operators.joins import left_join_null_safe
 
 
-def term_spans(terms: DataFrame, keys: list[str]) -> DataFrame:
-    """Terms reduced to one row per key and first and last day: the greatest subscriptionid
-    with exactly these days, and ``running``, how many ids run from the first to the last.
+def year_pieces(terms: DataFrame, keys: list[str], first: Column, last: Column) -> DataFrame:
+    """Terms cut into years between two days, and all that cover the same days of a year
+    taken together: how many subscription ids run on these days (``running``), and first day
+    and id of the term begun last (``latest``).
 
+    A key has at most one row per first and last day of a year, however many terms it has.
     Versions of one id that overlap are joined before they are counted, so that the sum of
-    ``running`` over the spans of a day counts every id once."""
+    ``running`` over the pieces of a day counts every id once."""
     versions = terms.select(*keys, "subscriptionid", "startdate", "enddate").distinct()
-    greatest = versions.groupBy(*keys, "startdate", "enddate").agg(F.max("subscriptionid").alias("subscriptionid"))
     ordered = Window.partitionBy(*keys, "subscriptionid").orderBy("startdate")
     before = F.max("enddate").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("startdate") > before, F.lit(True)).cast("int")
     stretch = F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     joined = versions.withColumn("opens", opens).withColumn("stretch", stretch).groupBy(*keys, "subscriptionid", "stretch")
     joined = joined.agg(F.min("startdate").alias("startdate"), F.max("enddate").alias("enddate"))
-    counts = joined.groupBy(*keys, "startdate", "enddate").agg(F.count("*").alias("running"))
-    return greatest.withColumn("running", F.lit(0).cast("long")).unionByName(
-        counts.withColumn("subscriptionid", F.lit(None).cast("string"))
-    )
-
-
-def months_of(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month")))
+    latest = F.struct("startdate", "subscriptionid")
+    counted = joined.select(*keys, "startdate", "enddate", F.lit(1).alias("running"), F.when(F.lit(False), latest).alias("latest"))
+    spans = versions.select(*keys, "startdate", "enddate", F.lit(0).alias("running"), latest.alias("latest")).unionByName(counted)
+    start, end = F.greatest("startdate", first), F.least("enddate", last)
+    spans = spans.withColumn("year", F.explode(F.sequence(F.year(start), F.year(end))))
+    begins, ends = F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31))
+    pieces = spans.groupBy(*keys, "year", F.greatest("startdate", begins).alias("from"), F.least("enddate", ends).alias("to"))
+    return pieces.agg(F.sum("running").alias("running"), F.max("latest").alias("latest"))
 
 
 def running_on(points: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
     """For each of ``points`` (the keys and ``day``, without repeats) that has a running
     term: the number of ids running, and id and first day of the term begun last.
 
-    Terms meet the points by key and month, so a customer with very many terms is spread
-    over its months."""
+    Only terms of keys with points are cut up.  They meet the points by key and year, so a
+    customer with very many terms is spread over its years."""
     first, last = points.agg(F.min("day")).scalar(), points.agg(F.max("day")).scalar()
     usable = terms.where("subscriptionid is not null and startdate <= enddate").where((F.col("startdate") <= last) & (F.col("enddate") >= first))
-    spans = term_spans(usable, keys).withColumn("month", months_of(F.greatest("startdate", first), F.least("enddate", last)))
-    paired = points.withColumn("month", F.trunc("day", "month")).join(spans, [*keys, "month"]).where("day between startdate and enddate")
-    latest = F.max(F.when(F.col("subscriptionid").isNotNull(), F.struct("startdate", "subscriptionid"))).alias("latest")
-    return paired.groupBy(*keys, "day").agg(F.sum("running").alias("running"), latest)
+    asked = usable.join(points.select(*keys).distinct(), keys, "left_semi")
+    pieces = year_pieces(asked, keys, first, last)
+    paired = points.withColumn("year", F.year("day")).join(pieces, [*keys, "year"]).where("day between from and to")
+    return paired.groupBy(*keys, "day").agg(F.sum("running").alias("running"), F.max("latest").alias("latest"))
 
 
 def complaints_with_subscription(complaints: DataFrame, subs: DataFrame) -> DataFrame:
