@@ -47,11 +47,19 @@ def load_delivered_files(
     return spark.read.parquet(f"{out_dir}/{name}")
 
 
+def lines_by_kind(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
+    """The feed stored by kind of file (``<out_dir>/_lines``), so that each kind reads its own
+    lines only and the feed itself is read once."""
+    write_table(feed, f"{out_dir}/_lines", partition_by=["source_file"])
+    return spark.read.schema(feed.schema).parquet(f"{out_dir}/_lines").select(*feed.columns)
+
+
 def quarantine_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     """Judge every delivered file of every kind; write the report of rejected files
     (``<out_dir>/rejected_files``) and their raw lines, kept apart for inspection
     (``<out_dir>/rejected_lines``, partitioned by source file).  Returns the report
     as stored: batch_id, source_file, first_bad_line, bad_lines."""
+    feed = lines_by_kind(spark, feed, out_dir)
     report = feedmod.rejected_files(feed)
     write_table(report, f"{out_dir}/rejected_files")
     stored = spark.read.parquet(f"{out_dir}/rejected_files")
@@ -70,6 +78,7 @@ def load_all_delivered(
     The verdicts of all kinds form the quarantine report
     ``<out_dir>/rejected_files``; the raw lines of rejected files go to
     ``<out_dir>/rejected_lines``.  Returns the stored tables by name."""
+    feed = lines_by_kind(spark, feed, out_dir)
     loaded, verdict_paths = {}, []
     for table in TABLE_SCHEMAS:
         cols = [n for n, _, _ in feedmod.column_specs(table)]

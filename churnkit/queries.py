@@ -10,6 +10,8 @@ flagged product) with the pipeline's defaults.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike
@@ -553,15 +555,18 @@ def score_customers_at_later_cutoff(
 
 
 def build_next_year_churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly snapshots of current subscribers and whether they left within a year,
-    stored as a catalog table of its own for every run."""
-    run_dir = storage.new_run_dir(spark, "churn_panel")
-    run = run_dir.rsplit("-", 1)[-1]
-    names = {}
-    for name in ("subscriptions", "credit", "complaints"):
-        names[name] = f"{name}_{run}"
-        tables.read_table(spark, data_dir, name).createOrReplaceTempView(names[name])
-    return forecast.build_next_year_churn_panel(spark, run_dir, f"next_year_churn_panel_{run}", **names)
+    """Yearly snapshots of current subscribers and whether they left within a year, stored
+    as one catalog table for each data folder; a repeated run replaces its snapshots."""
+    source = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    names = {name: f"{name}_{source}" for name in ("subscriptions", "credit", "complaints")}
+    for name, view in names.items():
+        tables.read_table(spark, data_dir, name).createOrReplaceTempView(view)
+    try:
+        out_dir = f"{storage.shared_dir(spark)}/churnkit/next_year_churn_panel/{source}"
+        return forecast.build_next_year_churn_panel(spark, out_dir, f"next_year_churn_panel_{source}", **names)
+    finally:
+        for view in names.values():
+            spark.catalog.dropTempView(view)
 
 
 def backtest_next_year_churn(spark: SparkSession, data_dir: str) -> DataFrame:

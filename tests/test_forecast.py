@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from churnkit import queries
 from churnkit.plans import forecast
 from churnkit.plans.storage import new_run_dir
 from churnkit.schemas import FEATURES
@@ -24,6 +25,14 @@ def test_one_snapshot_is_rebuilt_alone(spark, data_root):
     assert after == {r: n for r, n in before.items() if r[0] == dt.date(2009, 1, 5)}
 
 
+def test_repeated_panel_is_one_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = spark_rows(queries.build_next_year_churn_panel(spark, folder))
+    tables_before = {t.name for t in spark.catalog.listTables()}
+    assert spark_rows(queries.build_next_year_churn_panel(spark, folder)) == first
+    assert {t.name for t in spark.catalog.listTables()} == tables_before
+
+
 def test_backtest_of_made_up_customers(spark):
     """Customers with a complaint leave, others stay; nobody leaves in the first year."""
     rows = [
