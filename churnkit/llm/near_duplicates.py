@@ -40,6 +40,7 @@ from churnkit.llm.text_arrays import BASE, mixed, pieces_of, span_hashes, utf8_b
 
 BANDS, BAND_ROWS = 25, 5
 CENTRES = 8
+COMMON, SLICE = 10_000, 1000
 WORDS = np.array([48 <= c <= 57 or 97 <= c <= 122 or c >= 128 for c in range(256)])
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: A character of ``WORDS``, in texts that aren't lower-cased yet.
@@ -109,10 +110,28 @@ def jaccard(a: pa.Array, b: pa.Array, size: int) -> np.ndarray:
 
 def shared_bands(texts: DataFrame) -> DataFrame:
     """Each of ``texts`` (node, first_id, bands) in each band it shares with another
-    (own, band), with the smallest and the largest there (low, high)."""
+    (own, band), with the smallest and the largest there (low, high) and their number (members).
+
+    Texts of common bands, those with over 1 / ``COMMON`` of all rows, stay in the tasks that
+    read them.  There are fewer than ``COMMON`` such bands, so every task can get the list.
+    """
     banded = texts.select(F.struct("node", "first_id").alias("own"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    return banded.join(shared, "band")
+    facts = banded.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("members"))
+    facts = stored(facts.where("low < high"), "band-sizes")
+    is_common = F.col("members") > texts.count() * BANDS / COMMON
+    common = F.broadcast(facts.where(is_common))
+    others = banded.join(common.select("band"), "band", "left_anti").join(facts.where(~is_common), "band")
+    return banded.join(common, "band").unionByName(others)
+
+
+def joined_by_band(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """``rows`` (band, members, own, ...) with the ``facts`` (band, members, ...) of their band.
+
+    A band of more than ``SLICE`` members is dealt to several tasks, and its facts go to each."""
+    slices = F.ceil(F.col("members") / SLICE)
+    dealt = rows.withColumn("slice", F.pmod(F.xxhash64("own"), slices))
+    everywhere = facts.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+    return dealt.join(everywhere, ["band", "members", "slice"]).drop("slice")
 
 
 def ordered_pairs(pairs: DataFrame) -> DataFrame:
@@ -124,13 +143,13 @@ def outer_pairs(shared: DataFrame) -> DataFrame:
     return ordered_pairs(shared.select("own", F.explode(F.array("low", "high")).alias("other")).where("own != other"))
 
 
-def mixed_bands(shared: DataFrame, roots: DataFrame, members: int) -> DataFrame:
-    """The texts (band, own, node, root) of bands that hold several groups and at least
-    ``members`` texts besides the smallest and the largest, which ``outer_pairs`` settles."""
-    inner = shared.where("own != low and own != high").select("band", "own", F.col("own.node").alias("node"))
-    placed = inner.join(roots, "node", "left").select("band", "own", "node", F.coalesce("root", "node").alias("root"))
-    sizes = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2"), F.count("*").alias("members"))
-    return placed.join(sizes.where((F.col("members") >= members) & (F.col("r1") < F.col("r2"))).select("band"), "band")
+def mixed_bands(shared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
+    """The texts (band, members, own, node, root) of bands that hold several groups and at least
+    ``least`` texts besides the smallest and the largest, which ``outer_pairs`` settles."""
+    inner = shared.where("own != low and own != high").select("band", "members", "own", F.col("own.node").alias("node"))
+    placed = inner.join(roots, "node", "left").select("band", "members", "own", "node", F.coalesce("root", "node").alias("root"))
+    sizes = placed.groupBy("band", "members").agg(F.min("root").alias("r1"), F.max("root").alias("r2"), F.count("*").alias("inside"))
+    return joined_by_band(placed, sizes.where((F.col("inside") >= least) & (F.col("r1") < F.col("r2"))).select("band", "members"))
 
 
 def central_pairs(shared: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
@@ -140,8 +159,8 @@ def central_pairs(shared: DataFrame, links: DataFrame, roots: DataFrame) -> Data
     placed = mixed_bands(shared, roots, 2).join(degrees, "node", "left").drop("node")
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("degree"), "own"))
     centres = placed.withColumn("rank", rank).where(F.col("rank") <= CENTRES)
-    others = centres.select("band", F.col("own").alias("other"), F.col("root").alias("other_root"))
-    return ordered_pairs(placed.join(others, "band").where("root != other_root"))
+    others = centres.select("band", "members", F.col("own").alias("other"), F.col("root").alias("other_root"))
+    return ordered_pairs(joined_by_band(placed, others).where("root != other_root"))
 
 
 def early_shingle_pairs(texts: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:

@@ -132,8 +132,12 @@ def test_edited_copies_join_through_their_original(spark):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
-def test_near_duplicates_on_one_template_are_found(spark):
-    """Forms share 0.77 of their text; every third one has a copy that shares 0.81."""
+@pytest.mark.parametrize("common, size", [(10_000, 1000), (1, 4)])
+def test_near_duplicates_on_one_template_are_found(spark, monkeypatch, common, size):
+    """Forms share 0.77 of their text; every third one has a copy that shares 0.81.  The
+    result is the same however the bands are dealt to tasks."""
+    monkeypatch.setattr(near_duplicates, "COMMON", common)
+    monkeypatch.setattr(near_duplicates, "SLICE", size)
     rng = random.Random(12)
     template, texts, group = sentence(rng, 700), [], []
     for i in range(90):
