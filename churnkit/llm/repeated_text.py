@@ -13,7 +13,9 @@ stretches cover.
    on the spot, so that thousands of copies leave one.  The others become a run, stored
    front-coded: the length of the prefix shared with the suffix before, and the rest.
 2. Runs are exchanged in parts, by a hash of the suffixes' first ``PREFIX`` bytes.
-   Equal suffixes so meet in one part, and parts are even without sampled bounds.
+   Equal suffixes so meet in one part, and parts are even without sampled bounds.  A
+   prefix that would fill a part by itself, such as a phrase that many documents have in
+   different surroundings, is dealt by more bytes (see ``parts_for``).
 3. Equal stretches share ``HALF`` bytes that start or end with the anchor's.  Suffixes
    whose hashes of those bytes are unique in the part repeat nothing and are left out.
    A loser tree merges the others.  It carries for each run how many bytes its next
@@ -46,6 +48,8 @@ PLACES = LENGTH - PREFIX + 1
 HALF = (LENGTH + PREFIX) // 2
 PLACE_BITS = np.uint64((1 << 31) - 1)
 PART_BYTES = 1 << 24
+#: One document in so many is read to find common prefixes; one counts from so many suffixes in them.
+SAMPLED, LEAST_SEEN = 64, 8
 PART = pa.schema([("part", pa.int32()), ("run", pa.binary()), *((n, pa.int64()) for n in ("doc_id", "version", "start", "end"))])
 SPAN = pa.schema([(n, pa.int64()) for n in ("doc_id", "version", "start", "end")])
 ENTRY = np.dtype([("doc", "<i4"), ("anchor", "<i4"), ("before", "u1"), ("after", "u1"), ("shared", "u1"), ("left", "<u4"), ("right", "<u4")])
@@ -264,19 +268,57 @@ def later_stretches(found: list[tuple[bytes, tuple]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[row_of], version[row_of], start[new], end)], schema=SPAN)
 
 
-def sorted_runs(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
+def parts_for(prefix: np.ndarray, left: np.ndarray, right: np.ndarray, common: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index and part of every suffix, some twice.
+
+    Equal stretches with a ``common`` prefix also share the ``HALF`` bytes that start with
+    it or the ``HALF`` bytes that end with it.  Such a suffix goes to the part of each, so
+    that it meets all its equals in one of the two.  That some also meet in the other is no
+    harm: what is removed there has an earlier equal too.
+    """
+
+    def part_of(values: np.ndarray) -> np.ndarray:
+        return ((mixed(values) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)  # anchors have small hashes
+
+    split = np.isin(prefix, common)
+    starting, ending = part_of(prefix + mixed(right.astype(np.uint64))), part_of(prefix + mixed(left.astype(np.uint64)))
+    part = np.where(split, np.where(right != 0, starting, ending), part_of(prefix))
+    again = np.flatnonzero(split & (right != 0) & (left != 0) & (starting != ending))
+    return np.r_[np.arange(len(prefix)), again], np.r_[part, ending[again]]
+
+
+def common_prefixes(docs: DataFrame, parts: int) -> np.ndarray:
+    """Hashes of the prefixes that more suffixes of ``docs`` (doc_id, version, text) start with
+    than a part holds on average: fewer than there are parts.  They are found in a sample, as they
+    decide only where suffixes meet, not what is removed."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "version"), F.lit(SAMPLED)) == 0).select("text")
+
+    def count(batches):
+        for batch in batches:
+            for piece in pieces_of(batch, "text", 1 << 24):
+                prefix, suffixes = np.unique(all_anchors(*utf8_bytes(piece.column("text")))[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), pa.array(suffixes)], names=["prefix", "suffixes"])
+
+    counts = sample.mapInArrow(count, "prefix long, suffixes long").groupBy("prefix").agg(F.sum("suffixes").alias("suffixes"))
+    share = counts.agg((F.sum("suffixes") / parts).alias("share"))
+    common = counts.where(F.col("suffixes") >= LEAST_SEEN).join(F.broadcast(share), F.col("suffixes") > F.col("share"))
+    return np.array([r.prefix for r in common.select("prefix").collect()], np.int64).view(np.uint64)
+
+
+def sorted_runs(batch: pa.RecordBatch, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The runs of some documents, one row for each part, and the spans of bytes that
     are repeated among these documents."""
     batch = batch.sort_by([("doc_id", "ascending"), ("version", "ascending")])
+    ids = np.c_[np.asarray(batch.column("doc_id")), np.asarray(batch.column("version"))]
+    new = np.r_[True, (ids[1:] != ids[:-1]).any(axis=1)][: len(ids)]
+    batch, ids = batch.filter(pa.array(new)), ids[new]
     data, offsets = utf8_bytes(batch.column("text"))
     if len(data) < LENGTH:
         return
-    ids = np.c_[np.asarray(batch.column("doc_id")), np.asarray(batch.column("version"))]
     at, low, high, hashes, left, right = all_anchors(data, offsets)
     doc = np.searchsorted(offsets, at, side="right") - 1
     raw = data.tobytes()
     keys = [raw[m : h + LENGTH] + raw[l:m] for m, l, h in zip(at.tolist(), low.tolist(), high.tolist(), strict=True)]
-    part = ((mixed(hashes) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)  # anchors have small hashes
     entries = np.zeros(len(at), ENTRY)
     entries["doc"], entries["anchor"] = doc, at - offsets[doc]
     entries["before"], entries["after"] = at - low, high + LENGTH - at
@@ -296,8 +338,9 @@ def sorted_runs(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
     spans = [pa.array(x) for x in (ids[own, 0], ids[own, 1], start - offsets[own], end - offsets[own])]
     yield pa.RecordBatch.from_arrays([pa.array(own % parts, pa.int32()), pa.nulls(len(own), pa.binary()), *spans], schema=PART)
     order = order[~same]
-    by_part = order[np.argsort(part[order], kind="stable")]
-    cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
+    index, part = parts_for(hashes[order], left[order], right[order], common, parts)
+    in_parts = np.lexsort((index, part))
+    by_part, cuts = order[index[in_parts]], np.searchsorted(part[in_parts], np.arange(parts + 1))
     for k in np.flatnonzero(np.diff(cuts)):
         chosen = by_part[cuts[k] : cuts[k + 1]]
         run = packed_run(entries[chosen], [keys[i] for i in chosen.tolist()], ids)
@@ -317,6 +360,8 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     found, held, alike, settled = [], 0, [], []
     for shared, key, place in merge_runs([suffixes(*run, own) for run, own in zip(runs, wanted, strict=True)]):
         if alike and shared == len(key) == len(alike[-1][0]) and place[3] == alike[-1][1][3]:
+            if place == alike[-1][1]:  # a repeated row
+                continue
             first, later = sorted((alike[-1][1], place))
             alike[-1] = key, first
             settled.append((*later[:2], later[2] - later[3], later[2] - later[3] + len(key)))
@@ -346,14 +391,17 @@ def remove_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
+    texts = docs.select(*key, F.col(text).alias("text"))
+    common = common_prefixes(texts, parts)
+
     def sort(batches):
         for batch in batches:
             for piece in pieces_of(batch, "text", 1 << 24):
-                yield from sorted_runs(piece, parts)
+                yield from sorted_runs(piece, parts, common)
 
     columns = "doc_id long, version long, start long, end long"
-    runs = docs.select(*key, F.col(text).alias("text")).mapInArrow(sort, f"part int, run binary, {columns}")
-    spans = runs.groupBy("part").applyInArrow(lambda table: pa.Table.from_batches(repeated_spans(iter(table.to_batches())), SPAN), columns)
+    runs = texts.mapInArrow(sort, f"part int, run binary, {columns}")
+    spans = runs.repartitionById(parts, F.col("part")).mapInArrow(repeated_spans, columns)
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     rows = docs.select(F.struct(*others).alias("row"), *key, F.encode(text, "UTF-8").alias("packed"))

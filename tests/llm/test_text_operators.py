@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -69,7 +70,10 @@ def test_tokens_equal_the_library_and_decode_back(spark):
         assert r.ids == expected and r.decoded == library.decode(expected)
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("sampled", [64, 1])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, sampled):
+    """With every document in the sample, prefixes are common and dealt by more bytes."""
+    monkeypatch.setattr(repeated_text, "SAMPLED", sampled)
     rng = random.Random(2)
     base = [sentence(rng, 60) for _ in range(4)]
     texts = odd_texts()
@@ -89,6 +93,37 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert (found[i].n_removed, found[i].n_spans) == (sum(covered), len(re.findall(b"\1+", bytes(covered))))
 
 
+def test_suffixes_with_a_common_prefix_meet_their_equals():
+    """One phrase in many surroundings is spread over the parts, and each passage of 100
+    bytes around it still meets all its equals in one part."""
+    rng = random.Random(13)
+    sides = [sentence(rng, 40) for _ in range(60)]
+    texts = [f"{a[-90:]} all rights reserved {b[:90]}" for a, b in zip(rng.choices(sides, k=600), rng.choices(sides, k=600), strict=True)]
+    raw = [t.encode() for t in texts]
+    offsets = np.r_[0, np.cumsum([len(r) for r in raw])]
+    at, low, high, prefix, left, right = repeated_text.all_anchors(np.frombuffer(b"".join(raw), np.uint8), offsets)
+    common = np.unique(prefix)
+    index, part = repeated_text.parts_for(prefix, left, right, common, 32)
+    assert np.bincount(part, minlength=32).max() < 3 * len(part) / 32
+    data, where, holders = b"".join(raw), {}, {}
+    for i, p in zip(index.tolist(), part.tolist(), strict=True):
+        where.setdefault(i, set()).add(p)
+    for i, (a, b) in enumerate(zip(low.tolist(), high.tolist(), strict=True)):
+        for start in range(a, b + 1):
+            holders.setdefault(data[start : start + 100], []).append(where[i])
+    assert any(len(own) > 1 for own in holders.values())
+    assert all(set.intersection(*own) for own in holders.values())
+
+
+def test_repeated_rows_keep_their_text(spark):
+    text = sentence(random.Random(14), 60)
+    rows = [(1, text), (1, text), (2, text[:150] + "!"), (None, "short"), (None, "short")]
+    for partitions in (1, 4):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+        found = sorted((r.doc_id or 0, r.n_removed) for r in repeated_text.remove_repeated_text(docs).collect())
+        assert found == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 150)]
+
+
 def test_tables_of_short_texts_keep_all_bytes(spark):
     texts = ["x" * 60, "x" * 60, "y" * 99, "z" * 50]
     assert [r.n_removed for r in repeated_text.remove_repeated_text(frame(spark, texts)).collect()] == [0] * 4
