@@ -45,6 +45,7 @@ from churnkit.llm.text_arrays import BASE, mixed, pieces_of, utf8_bytes
 
 LENGTH, PREFIX = 100, 16
 PLACES = LENGTH - PREFIX + 1
+SPACING = (PLACES + 1) / 2  # bytes from one anchor to the next, on average
 HALF = (LENGTH + PREFIX) // 2
 PLACE_BITS = np.uint64((1 << 31) - 1)
 PART_BYTES = 1 << 24
@@ -287,10 +288,10 @@ def parts_for(prefix: np.ndarray, left: np.ndarray, right: np.ndarray, common: n
     return np.r_[np.arange(len(prefix)), again], np.r_[part, ending[again]]
 
 
-def common_prefixes(docs: DataFrame, parts: int) -> np.ndarray:
+def common_prefixes(docs: DataFrame, part_bytes: float) -> np.ndarray:
     """Hashes of the prefixes that more suffixes of ``docs`` (doc_id, version, text) start with
-    than a part holds on average: fewer than there are parts.  They are found in a sample, as they
-    decide only where suffixes meet, not what is removed."""
+    than ``part_bytes`` of text have, so that there are about as many as parts at most.  They are
+    found in a sample, as they decide only where suffixes meet, not what is removed."""
     sample = docs.where(F.pmod(F.xxhash64("doc_id", "version"), F.lit(SAMPLED)) == 0).select("text")
 
     def count(batches):
@@ -300,9 +301,8 @@ def common_prefixes(docs: DataFrame, parts: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), pa.array(suffixes)], names=["prefix", "suffixes"])
 
     counts = sample.mapInArrow(count, "prefix long, suffixes long").groupBy("prefix").agg(F.sum("suffixes").alias("suffixes"))
-    share = counts.agg((F.sum("suffixes") / parts).alias("share"))
-    common = counts.where(F.col("suffixes") >= LEAST_SEEN).join(F.broadcast(share), F.col("suffixes") > F.col("share"))
-    return np.array([r.prefix for r in common.select("prefix").collect()], np.int64).view(np.uint64)
+    several = F.col("suffixes") > max(LEAST_SEEN, part_bytes / SPACING / SAMPLED)
+    return np.array([r.prefix for r in counts.where(several).select("prefix").collect()], np.int64).view(np.uint64)
 
 
 def sorted_runs(batch: pa.RecordBatch, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -392,7 +392,7 @@ def remove_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
     texts = docs.select(*key, F.col(text).alias("text"))
-    common = common_prefixes(texts, parts)
+    common = common_prefixes(texts, size / parts)
 
     def sort(batches):
         for batch in batches:
