@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--cutoff", default=DEFAULT_CUTOFF)
         if name == "ingest":
             p.add_argument("--stop-after", type=int, default=None)
-            p.add_argument("--batches-per-commit", type=int, default=1)
+            p.add_argument("--batches-per-commit", type=int, default=20)
     p = sub.add_parser("stream")
     p.add_argument("--feed", required=True, help="folder (or file) of arriving feed-line Parquet files")
     p.add_argument("--out", required=True)

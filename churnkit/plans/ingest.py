@@ -11,7 +11,9 @@ rows.  Rows that a table held before the first batch are copied into a partition
 without a ``batch_id`` once, so the typed table is complete (``typed_table``).
 
 The pending lines are first stored by batch, so that each batch reads its own
-lines only and the feed is read once, whatever the number of batches.
+lines only and the feed is read once, whatever the number of batches.  They are dealt to
+tasks in the order of the batches: a task writes the files of few batches, and a large
+batch is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -96,14 +98,14 @@ def ingest_feed_batches(
     feed: DataFrame,
     work_dir: str,
     stop_after: int | None = None,
-    batches_per_commit: int = 1,
+    batches_per_commit: int = 20,
     stored: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Ingest pending batches in increasing batch_id; returns the ledger, one row per
     file: batch_id, source_file, status ('loaded' or 'rejected'), rows_loaded.
 
-    Batches are committed ``batches_per_commit`` at a time (one batch by
-    default; larger chunks make a backfill cheaper).  ``stop_after`` ends the
+    Batches are committed ``batches_per_commit`` at a time; an interrupted run repeats
+    as many at most.  ``stop_after`` ends the
     run after that many newly committed batches (a planned stop; a later call
     resumes).  ``stored`` gives the rows that typed tables held before, by table."""
     for table, rows in (stored or {}).items():
@@ -117,7 +119,8 @@ def ingest_feed_batches(
     if not pending:
         return ledger(spark, work_dir)
     by_batch = f"{work_dir}/{PENDING}/{uuid.uuid4().hex[:12]}"
-    todo = feed.where(F.col("batch_id").isin(pending)).sortWithinPartitions("batch_id", "source_file", "line_no")
+    order = ["batch_id", "source_file", "line_no"]
+    todo = feed.where(F.col("batch_id").isin(pending)).repartitionByRange(*order).sortWithinPartitions(*order)
     todo.write.partitionBy("batch_id").parquet(by_batch)
     feed = spark.read.schema(feed.schema).parquet(by_batch)
     step = max(1, batches_per_commit)

@@ -1,4 +1,8 @@
-"""Load delivered files into typed tables, quarantining rejected files."""
+"""Load delivered files into typed tables, quarantining rejected files.
+
+The list of rejected files is stored before it is joined with the lines: Spark then knows
+its size, and broadcasts it only while it is small.
+"""
 
 from __future__ import annotations
 
@@ -36,11 +40,11 @@ def load_delivered_files(
             f"{out_dir}/{name}_rejected_files",
         )
         rejected_keys = spark.read.parquet(f"{out_dir}/{name}_rejected_files").select(*feedmod.FILE_KEY)
-        quarantined = feed.join(F.broadcast(rejected_keys), feedmod.FILE_KEY, "left_semi")
+        quarantined = feed.join(rejected_keys, feedmod.FILE_KEY, "left_semi")
         write_table(quarantined, f"{out_dir}/{name}_rejected_lines")
         cols = [n for n, _, _ in feedmod.column_specs(table, text_zip)]
         extra = ["received_at"] if keep_arrival else []
-        accepted = parsed.join(F.broadcast(rejected_keys), feedmod.FILE_KEY, "left_anti")
+        accepted = parsed.join(rejected_keys, feedmod.FILE_KEY, "left_anti")
         write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{name}")
     finally:
         parsed.unpersist()
@@ -63,7 +67,7 @@ def quarantine_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataF
     report = feedmod.rejected_files(feed)
     write_table(report, f"{out_dir}/rejected_files")
     stored = spark.read.parquet(f"{out_dir}/rejected_files")
-    lines = feed.join(F.broadcast(stored.select(*feedmod.FILE_KEY)), feedmod.FILE_KEY, "left_semi")
+    lines = feed.join(stored.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_semi")
     write_table(lines, f"{out_dir}/rejected_lines", partition_by=["source_file"])
     return stored
 
@@ -90,7 +94,7 @@ def load_all_delivered(
             write_table(rejected.select("batch_id", "source_file", "first_bad_line", "bad_lines"), verdict_path)
             verdict_paths.append(verdict_path)
             keys = spark.read.parquet(verdict_path).select(*feedmod.FILE_KEY)
-            accepted = parsed.join(F.broadcast(keys), feedmod.FILE_KEY, "left_anti")
+            accepted = parsed.join(keys, feedmod.FILE_KEY, "left_anti")
             write_table(accepted.select(*cols, "batch_id", "line_no", *extra), f"{out_dir}/{table}")
         finally:
             parsed.unpersist()
@@ -98,6 +102,6 @@ def load_all_delivered(
     report = spark.read.parquet(*verdict_paths)
     write_table(report, f"{out_dir}/rejected_files")
     report = spark.read.parquet(f"{out_dir}/rejected_files")
-    lines = feed.join(F.broadcast(report.select(*feedmod.FILE_KEY)), feedmod.FILE_KEY, "left_semi")
+    lines = feed.join(report.select(*feedmod.FILE_KEY), feedmod.FILE_KEY, "left_semi")
     write_table(lines, f"{out_dir}/rejected_lines", partition_by=["source_file"])
     return loaded

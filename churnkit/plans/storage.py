@@ -25,6 +25,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/churnkit/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_list(df: DataFrame, name: str) -> DataFrame:
+    """``df``, usually a short list, written to a fresh shared folder and read back.
+
+    Spark then knows its size: it broadcasts the list in joins while it is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Store ``df`` at ``path``, in place of an earlier table.
 

@@ -9,10 +9,10 @@ any bad line is rejected whole.
 
 File verdicts are an aggregate per file (map-side combined, so one huge
 file never lands in one task) and are applied back with a join on the
-file key.  Tables keyed by file hold one row per delivered file — delivery
-metadata, bounded by the number of deliveries, not by their size — so
-those joins broadcast them and the lines themselves are never shuffled
-(a shuffle by file key would put a huge file into one task).
+file key.  Lists of files hold one row per rejected or repeated file.  They are
+stored before they are joined, so that Spark knows their size: while a list is
+small it is broadcast and the lines themselves aren't shuffled; a list too large
+for that is joined by shuffling.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.parsing import parse_field, split_fields, strip_line, unquote, well_formed
+from churnkit.plans.storage import stored_list
 from churnkit.schemas import CODE_WIDTHS, SOURCE_FILES, TABLE_SCHEMAS
 
 # Spark type name -> field parser kind.
@@ -103,7 +104,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines of files with no bad line."""
     rejected = file_verdicts(parsed).where(F.col("bad_lines") > 0).select(*FILE_KEY)
-    return parsed.join(F.broadcast(rejected), FILE_KEY, "left_anti")
+    return parsed.join(stored_list(rejected, "rejected_files"), FILE_KEY, "left_anti")
 
 
 def load_file(feed: DataFrame, table: str, text_zip: bool = False, keep_arrival: bool = False) -> DataFrame:
@@ -151,13 +152,12 @@ def resent_files(feed: DataFrame) -> DataFrame:
     candidates = prints.join(originals, group).where(
         F.col("batch_id") > F.col("original_batch_id")
     ).select("batch_id", "source_file", "original_batch_id", "n_lines")
-    cand_lines = feed.join(F.broadcast(candidates), FILE_KEY).select(
+    candidates = stored_list(candidates, "resent_files")
+    cand_lines = feed.join(candidates, FILE_KEY).select(
         "batch_id", "source_file", "original_batch_id", "n_lines", "line_no", "line"
     )
-    originals_used = candidates.select(
-        F.col("original_batch_id").alias("batch_id"), "source_file"
-    ).distinct()
-    orig_lines = feed.join(F.broadcast(originals_used), FILE_KEY, "left_semi").select(
+    originals_used = candidates.select(F.col("original_batch_id").alias("batch_id"), "source_file")
+    orig_lines = feed.join(originals_used, FILE_KEY, "left_semi").select(
         F.col("batch_id").alias("original_batch_id"), "source_file", "line_no",
         F.col("line").alias("orig_line"),
     )

@@ -12,10 +12,10 @@ has ended (``finish``).
 
 Each trigger (``foreachBatch``):
 
-1. stages its lines under ``staging/epoch=<id>/batch_id=<b>`` and, for every
-   batch it saw (of every file kind), the batch's arrival day under
-   ``seen/epoch=<id>`` (a replayed epoch rewrites the same folders, so a
-   restart never stages a line twice);
+1. stages its lines under ``staging/batch_id=<b>/epoch=<id>`` and notes under
+   ``seen/epoch=<id>`` the arrival day of every batch seen so far, of every file
+   kind (a replayed epoch rewrites the same folders, so a restart never stages a
+   line twice);
 2. judges every complete batch that has lines it wasn't judged with, by the same
    rules as the batch loaders, and writes its accepted rows to
    ``<out>/<table>/batch_id=<b>`` (a rewrite of a batch replaces it);
@@ -26,6 +26,10 @@ bounded runs) therefore cause it to be judged again, as a whole.
 
 The query's checkpoint records which input was consumed, so a restarted
 stream continues where it stopped and neither loses nor repeats rows.
+
+A trigger's notes take over those of the trigger before it, and a batch's lines lie in
+one folder.  A trigger therefore reads the latest notes and the lines of the batches it
+judges, however long the stream has been running.
 """
 
 from __future__ import annotations
@@ -45,8 +49,8 @@ log = logging.getLogger(__name__)
 
 # Bookkeeping tables are read with their schemas: a trigger that saw no rows
 # leaves a folder without data files, from which no schema can be inferred.
-STAGED_SCHEMA = "received_at timestamp, source_file string, line_no bigint, line string, epoch bigint, batch_id bigint"
-SEEN_SCHEMA = "batch_id bigint, day date, epoch bigint"
+STAGED_SCHEMA = "received_at timestamp, source_file string, line_no bigint, line string, epoch bigint"
+SEEN_SCHEMA = "batch_id bigint, day date, last_epoch bigint"
 
 
 class FeedFileStream:
@@ -68,10 +72,14 @@ class FeedFileStream:
         return f"{self.work_dir}/{table}"
 
     # -- state kept in storage -------------------------------------------------
-    def _staged(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.staging):
+    def _seen(self, epoch: int) -> DataFrame:
+        """Every batch seen up to ``epoch``: its first arrival day and the last epoch with lines of it."""
+        return self.spark.read.schema(SEEN_SCHEMA).parquet(f"{self.seen}/epoch={epoch}")
+
+    def _last_epoch(self) -> int | None:
+        if not path_exists(self.spark, self.seen):
             return None
-        return self.spark.read.schema(STAGED_SCHEMA).parquet(self.staging)
+        return self.spark.read.schema(f"{SEEN_SCHEMA}, epoch bigint").parquet(self.seen).agg(F.max("epoch")).first()[0]
 
     def _judged_epochs(self) -> dict[int, int]:
         """The last epoch that each judged batch was judged with."""
@@ -80,19 +88,16 @@ class FeedFileStream:
         return {r.batch_id: r.epoch for r in self.spark.read.parquet(self.emitted).select("batch_id", "epoch").collect()}
 
     def _emit(self, batches: dict[int, int]) -> None:
-        staged = self._staged()
-        if staged is None:
-            return
         for b, epoch in sorted(batches.items()):
-            lines = (
-                staged.where(F.col("batch_id") == F.lit(b))
-                .select(
-                    F.col("batch_id").cast("bigint").alias("batch_id"),
-                    "received_at", "source_file", "line_no", "line",
+            staged = f"{self.staging}/batch_id={b}"
+            # A batch may hold other kinds of file only.
+            tables = self.tables if path_exists(self.spark, staged) else []
+            for table in tables:
+                lines = (
+                    self.spark.read.schema(STAGED_SCHEMA).parquet(staged)
+                    .select(F.lit(b).cast("bigint").alias("batch_id"), "received_at", "source_file", "line_no", "line")
+                    .dropDuplicates(["source_file", "line_no"])
                 )
-                .dropDuplicates(["batch_id", "source_file", "line_no"])
-            )
-            for table in self.tables:
                 cols = [n for n, _, _ in feedmod.column_specs(table)]
                 # Parsed once: judging the files and writing their rows read the cache.
                 parsed = feedmod.parse_lines(lines, table).persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,30 +113,28 @@ class FeedFileStream:
             )
             log.info("%s: batch %s judged and emitted", ", ".join(self.tables), b)
 
-    def _pending_complete(self, final: bool) -> dict[int, int]:
+    def _pending_complete(self, epoch: int, final: bool) -> dict[int, int]:
         """Complete batches with lines they weren't judged with, and their last epoch."""
-        if not path_exists(self.spark, self.seen):
-            return {}
-        # Per-delivery metadata: one small row per batch and trigger.
-        days, last = {}, {}
-        for r in self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen).select("batch_id", "day", "epoch").collect():
-            days[r.batch_id] = min(days.get(r.batch_id, r.day), r.day)
-            last[r.batch_id] = max(last.get(r.batch_id, r.epoch), r.epoch)
-        latest = max(days.values(), default=None)
+        # Per-delivery metadata: one small row per batch.
+        seen = self._seen(epoch).collect()
+        latest = max((r.day for r in seen), default=None)
         judged = self._judged_epochs()
-        return {b: last[b] for b, day in days.items() if judged.get(b, -1) < last[b] and (final or day < latest)}
+        return {r.batch_id: r.last_epoch for r in seen if judged.get(r.batch_id, -1) < r.last_epoch and (final or r.day < latest)}
 
     # -- streaming -------------------------------------------------------------
     def _on_batch(self, df: DataFrame, epoch_id: int) -> None:
         # Arrival day in UTC, whatever the session's time zone.
         utc_day = F.to_date(F.to_utc_timestamp(F.col("received_at"), F.current_timezone()))
-        df.groupBy("batch_id").agg(F.min(utc_day).alias("day")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.seen}/epoch={epoch_id}")
+        seen = df.groupBy("batch_id").agg(F.min(utc_day).alias("day")).withColumn("last_epoch", F.lit(epoch_id).cast("bigint"))
+        if epoch_id > 0:
+            seen = self._seen(epoch_id - 1).union(seen)
+        seen = seen.groupBy("batch_id").agg(F.min("day").alias("day"), F.max("last_epoch").alias("last_epoch"))
+        seen.coalesce(1).write.mode("overwrite").parquet(f"{self.seen}/epoch={epoch_id}")
         wanted = [SOURCE_FILES[t] for t in self.tables]
-        mine = df.where(F.col("source_file").isin(wanted))
-        mine.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.staging}/epoch={epoch_id}")
-        self._emit(self._pending_complete(final=False))
+        mine = df.where(F.col("source_file").isin(wanted)).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+        writer = mine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id", "epoch").parquet(self.staging)
+        self._emit(self._pending_complete(epoch_id, final=False))
 
     def start(self, source: str, available_now: bool = True, max_files_per_trigger: int | None = None):
         reader = self.spark.readStream.schema(FEED_LINES_SCHEMA)
@@ -149,7 +152,9 @@ class FeedFileStream:
 
     def finish(self) -> None:
         """The stream has ended: every staged batch is complete."""
-        self._emit(self._pending_complete(final=True))
+        epoch = self._last_epoch()
+        if epoch is not None:
+            self._emit(self._pending_complete(epoch, final=True))
 
     def result(self, table: str | None = None) -> DataFrame:
         """Typed rows emitted so far for ``table`` (the first kind by default)."""
