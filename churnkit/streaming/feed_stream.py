@@ -99,10 +99,12 @@ class FeedFileStream:
                     .dropDuplicates(["source_file", "line_no"])
                 )
                 cols = [n for n, _, _ in feedmod.column_specs(table)]
-                # Parsed once: judging the files and writing their rows read the cache.
+                # Parsed once: judging the file and writing its rows read the cache.
                 parsed = feedmod.parse_lines(lines, table).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
-                    feedmod.accepted_lines(parsed).select(*cols, "line_no").write.mode("overwrite").parquet(
+                    # The lines of one kind in one batch are one file: a bad line rejects them all.
+                    accepted = parsed.where("not line_ok").isEmpty()
+                    parsed.where(F.lit(accepted)).select(*cols, "line_no").write.mode("overwrite").parquet(
                         f"{self.output_path(table)}/batch_id={b}"
                     )
                 finally:
