@@ -254,3 +254,23 @@ def test_bounded_runs_during_a_batch_lose_nothing(spark, tmp_path):
     # A bad line that arrives last rejects the file after all.
     arrive(live, "c", [(1, 1, 4, "4;40000;REG;12")])
     assert stream.run(str(live)).count() == 0
+
+
+def test_number_of_jobs_does_not_grow_with_the_batches(spark, tmp_path):
+    """Batches that are complete at the same time are judged together."""
+
+    def jobs(name, batches):
+        live, group = tmp_path / name, f"stream-{name}"
+        days = range(1, batches + 1)
+        arrive(live, "a", [x for b in days for x in ((b, b, 1, HEADER), (b, b, 2, f"{b};1;REG;12"))])
+        stream = FeedFileStream(spark, "formula", run_dir(spark, group))
+        stream.start(str(live)).awaitTermination()
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            stream._emit({b: 1 for b in days})
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(int(r.formulaid) for r in stream.result().collect()) == list(days)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs("many", 12) == jobs("few", 3)
