@@ -274,3 +274,29 @@ def test_number_of_jobs_does_not_grow_with_the_batches(spark, tmp_path):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs("many", 12) == jobs("few", 3)
+
+
+def test_complaint_counts_from_many_batches_take_few_tasks(spark, tmp_path):
+    """Every task reports to the driver, so their number must not follow the batches."""
+    import datetime as dt
+
+    # Made-up complaints: one batch a day, all of one customer.
+    header = "ComplaintID;CustomerID;ProductID;ComplaintDate;ComplaintType;SolutionType;FeedbackType"
+    lines = [(b, n, text) for b in range(1, 13) for n, text in ((1, header), (2, f"{b};7;1;2009-12-{b:02d};2;3;5"))]
+    source = str(tmp_path / "feed")
+    spark.createDataFrame(
+        [(b, dt.datetime(2010, 3, b, 8), "complaints.txt", n, text) for b, n, text in lines],
+        "batch_id bigint, received_at timestamp, source_file string, line_no bigint, line string",
+    ).coalesce(1).write.parquet(source)
+    stream = FeedFileStream(spark, "complaints", run_dir(spark, "stream-tasks"))
+    stream.start(source).awaitTermination()
+    spark.sparkContext.setJobGroup("complaint-tasks", "judge again")
+    try:
+        stream._emit({b: 1 for b in range(1, 13)})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup("complaint-tasks") for i in tracker.getJobInfo(job).stageIds}
+    assert sum(info.numTasks for i in stages if (info := tracker.getStageInfo(i))) < 60
+    counts = stream_complaint_counts(spark, stream.output).collect()
+    assert [tuple(r) for r in counts] == [("7", 12, dt.date(2009, 12, 12))]
