@@ -6,8 +6,10 @@ unpenalised intercept on the eight unscaled features.  MLlib minimises
 ``C * n`` shows the two agree when ``regParam = 1 / (C * n)`` with
 ``standardization = False`` and ``elasticNetParam = 0``.
 
-Training runs on the executors (each L-BFGS step is one distributed
-aggregate of gradients); only coefficients reach the driver.
+Training runs on the executors (each step is one distributed sum over the
+rows); only these sums and the coefficients reach the driver.  The optimum is found
+by Newton's method (``churnkit.modeling.newton``) and given to MLlib as the only
+point its bounds allow, so the fitted model is an ordinary MLlib model.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from churnkit.modeling import newton
 from churnkit.schemas import FEATURES
 
 LABEL = "churn"
@@ -81,15 +85,14 @@ def fit_churn_model(
 ) -> PipelineModel:
     """Fit the L2-penalised logistic regression on complete rows of ``train``.
 
-    Every L-BFGS iteration is one pass over the training rows, so they are
-    cached.  More partitions than cores are merged to about ``rows_per_partition``
+    Every iteration is one pass over the training rows, so they are cached.  More partitions than cores are merged to about ``rows_per_partition``
     rows each, which saves every iteration many near-empty tasks.
     """
     rows = with_numeric_features(complete_rows(train, features), features, label).select(*features, "label")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sized = None
     try:
-        n = rows.count()
+        n, labels = rows.agg(F.count("*"), F.count_distinct("label")).first()
         if n == 0:
             raise ValueError("no complete training rows")
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -110,6 +113,11 @@ def fit_churn_model(
             maxIter=max_iter,
             tol=tol,
         )
+        if labels > 1:
+            *weights, intercept = newton.minimise(sized, features, "label", c, max_iter, tol).tolist()
+            point, base = Matrices.dense(1, len(weights), weights), Vectors.dense([intercept])
+            lr = lr.setLowerBoundsOnCoefficients(point).setUpperBoundsOnCoefficients(point)
+            lr = lr.setLowerBoundsOnIntercepts(base).setUpperBoundsOnIntercepts(base)
         return Pipeline(stages=[assembler, lr]).fit(sized)
     finally:
         rows.unpersist()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit import queries
-from churnkit.modeling import evaluation, model
+from churnkit.modeling import evaluation, model, newton
 from churnkit.schemas import FEATURES
 
 
@@ -85,3 +85,22 @@ def test_prediction_threshold(spark, model_rows):
     scored = model.predict_churn(fitted, model_rows)
     assert scored.where(F.col("predicted") != (F.col("probability") > 0.5)).count() == 0
     assert scored.count() == model.complete_rows(model_rows).count()
+
+
+def test_fit_takes_few_passes_beside_a_reseller(spark, monkeypatch):
+    """One customer with values far above all others must not slow the fit down."""
+    # Made-up customers; the last one is a reseller.
+    people = [(i % 3 == 0, 1 + i % 4, 30 * (i % 50), 1 + i % 7, 10.0 * (i % 90), float(i % 5), i % 3, i % 6, i % 2 == 0) for i in range(3000)]
+    people.append((False, 5, 3000, 900_000, 9e7, 3e6, 400_000, 300_000, True))
+    names = ["churn", *FEATURES]
+    passes, sums = [], newton._sums
+    monkeypatch.setattr(newton, "_sums", lambda *args: passes.append(1) or sums(*args))
+    fitted = model.fit_churn_model(spark.createDataFrame(people, names)).stages[-1]
+    assert 0 < len(passes) <= 30 and fitted.summary.totalIterations <= 1
+    x = np.array([row[1:] for row in people], dtype=float)
+    y = np.array([row[0] for row in people], dtype=float)
+    w = fitted.coefficients.toArray()
+    p = 1 / (1 + np.exp(-np.clip(x @ w + fitted.intercept, -700, 700)))
+    # At the optimum the gradient is zero, measured against the size of its terms.
+    assert np.all(np.abs(w + x.T @ (p - y)) <= 1e-6 * (np.abs(x).T @ np.abs(p - y) + 1))
+    assert abs((p - y).sum()) < 1e-4
