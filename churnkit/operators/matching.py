@@ -47,7 +47,9 @@ def running_on(points: DataFrame, terms: DataFrame, keys: list[str]) -> DataFram
     customer with very many terms is spread over its years."""
     first, last = points.agg(F.min("day")).scalar(), points.agg(F.max("day")).scalar()
     usable = terms.where("subscriptionid is not null and startdate <= enddate").where((F.col("startdate") <= last) & (F.col("enddate") >= first))
-    asked = usable.join(points.select(*keys).distinct(), keys, "left_semi")
+    asked = usable.join(points.select(*keys).distinct(), keys, "left_semi").select(*keys, "subscriptionid", "startdate", "enddate")
+    # By subscription too: the join leaves all terms of one key in one task.
+    asked = asked.repartition(*keys, "subscriptionid")
     pieces = year_pieces(asked, keys, first, last)
     paired = points.withColumn("year", F.year("day")).join(pieces, [*keys, "year"]).where("day between from and to")
     return paired.groupBy(*keys, "day").agg(F.sum("running").alias("running"), F.max("latest").alias("latest"))

@@ -102,3 +102,29 @@ def test_month_ranges_stay_within_five_percent(spark, sf_dir):
         for last in months[i:]:
             seen |= held[last]
             assert abs(found[first, last] - len(seen)) <= 0.05 * len(seen)
+
+
+def test_terms_of_one_reseller_are_spread_over_tasks(spark, monkeypatch):
+    from churnkit.operators import matching
+
+    # Made-up: one customer holds 800 terms of one product.
+    day = dt.date(2010, 1, 5)
+    subs = spark.createDataFrame(
+        [(f"s{i}", "reseller", "1", day, dt.date(2010, 12, 31)) for i in range(800)],
+        "subscriptionid string, customerid string, productid string, startdate date, enddate date",
+    )
+    points = spark.createDataFrame([("reseller", "1", day)], "customerid string, productid string, day date")
+    given, pieces = [], matching.year_pieces
+    monkeypatch.setattr(matching, "year_pieces", lambda terms, *rest: given.append(terms) or pieces(terms, *rest))
+    earlier = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    # Small tables would otherwise be broadcast, or read by one task.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = matching.running_on(points, subs, ["customerid", "productid"]).collect()
+        sizes = [r["count"] for r in given[0].groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+    assert [r.running for r in found] == [800]
+    assert sum(sizes) == 800 and max(sizes) < 200
