@@ -300,3 +300,23 @@ def test_complaint_counts_from_many_batches_take_few_tasks(spark, tmp_path):
     assert sum(info.numTasks for i in stages if (info := tracker.getStageInfo(i))) < 60
     counts = stream_complaint_counts(spark, stream.output).collect()
     assert [tuple(r) for r in counts] == [("7", 12, dt.date(2009, 12, 12))]
+
+
+def test_ingest_types_all_batches_together(spark):
+    """A batch that is committed on its own costs few jobs more."""
+    import datetime as dt
+
+    def jobs(batches):
+        # Made-up plan catalogues, one a day; each is committed on its own.
+        lines = [(b, dt.datetime(2010, 3, b), "formula.txt", n, text) for b in range(1, batches + 1) for n, text in ((1, HEADER), (2, f"{b};1;REG;12"))]
+        group, work = f"ingest-{batches}", run_dir(spark, f"ingest-{batches}")
+        given = spark.createDataFrame(lines, "batch_id bigint, received_at timestamp, source_file string, line_no bigint, line string")
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            ingest.ingest_feed_batches(spark, given, work, batches_per_commit=1)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert ingest.ingested_rows(spark, work, "formula").count() == batches
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(8) - jobs(2) <= 2 * 6
