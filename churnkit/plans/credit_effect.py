@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.dates import DEFAULT_CUTOFF
 from churnkit.modeling import model
 from churnkit.operators.pairing import pair_by_score
-from churnkit.plans.forecast import panel_snapshot
+from churnkit.plans.forecast import panel_snapshots
 from churnkit.plans.storage import cut_lineage, write_table
 from churnkit.schemas import FEATURES
 
@@ -28,7 +28,7 @@ def credit_effect_on_churn_job(
     Also stores ``<out_dir>/churn_rates``, how many of the paired customers left in either
     group, and ``<out_dir>/balance``, the mean of every feature in both groups before and
     after pairing, which shows whether the pairs are alike."""
-    people = model.complete_rows(panel_snapshot(subs, credit, complaints, day)).drop("snapshot")
+    people = model.complete_rows(panel_snapshots(subs, credit, complaints, (day,))).drop("snapshot")
     people = cut_lineage(people.withColumn("credited", F.col("numcredits") > 0))
     kinds = people.agg(F.min("credited"), F.max("credited")).first()
     if kinds[0] == kinds[1]:

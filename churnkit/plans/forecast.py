@@ -9,16 +9,17 @@ compares its forecast for the next one with what happened.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.functions.dates import date_lit, to_date
+from churnkit.functions.dates import date_lit, days_between, to_date
 from churnkit.modeling import model
-from churnkit.operators import cohorts
-from churnkit.operators.filters import is_active
-from churnkit.operators.joins import flag_keys
-from churnkit.plans.storage import write_table
+from churnkit.operators.filters import complaints_before, credits_before, is_active
+from churnkit.plans.storage import path_exists, put_in_place, write_table
 from churnkit.schemas import FEATURES
 
 SNAPSHOTS = ("2006-01-05", "2007-01-05", "2008-01-05", "2009-01-05", "2010-01-05", "2011-01-05")
@@ -29,14 +30,85 @@ def next_year(day: str) -> str:
     return day.replace(year=day.year + 1).isoformat()
 
 
-def panel_snapshot(subs: DataFrame, credit: DataFrame, complaints: DataFrame, day: str) -> DataFrame:
-    """Customers who subscribed before ``day`` and still do on it: ``churn`` (no
-    subscription runs a year later) and the eight features known at ``day``."""
-    known = subs.where(F.col("customerid").isNotNull())
-    current = cohorts.customer_summary(known, day, features_before_cutoff=True).where("labelled and active")
-    labelled = flag_keys(current, known.where(is_active(next_year(day))), "customerid", "stays")
-    rows = cohorts.with_credits_and_complaints(labelled, known, credit, complaints, day)
-    return rows.select(date_lit(day).alias("snapshot"), "customerid", (~F.col("stays")).alias("churn"), *FEATURES)
+def panel_snapshots(subs: DataFrame, credit: DataFrame, complaints: DataFrame, days: tuple[str, ...]) -> DataFrame:
+    """For each of ``days``, customers who subscribed before it and still do on it: ``churn``
+    (no subscription runs a year later) and the eight features known on that day.
+
+    Each table is read and shuffled once, however many days there are: every aggregate has
+    one column for each day, and a customer's days become rows at the end only."""
+    days = tuple(dict.fromkeys(to_date(d).isoformat() for d in days))
+    by_customer = _subscriptions_by_day(subs, days)
+    joined = by_customer.join(_subscription_counts_by_day(subs, days), "customerid", "left")
+    joined = joined.join(_credits_by_day(credit, subs, days), "customerid", "left")
+    joined = joined.join(_complaints_by_day(complaints, days), "customerid", "left")
+    snapshots = [
+        F.struct(
+            date_lit(day).alias("snapshot"),
+            (F.col(f"active_{day}") & (F.col("first_start") < date_lit(day))).alias("current"),
+            (~F.col(f"active_{next_year(day)}")).alias("churn"),
+            days_between(F.col(f"last_end_{day}"), F.col("first_start")).alias("customerlifetime"),
+            *[F.col(f"{f}_{day}").alias(f) for f in FEATURES if f != "customerlifetime"],
+        )
+        for day in days
+    ]
+    rows = joined.select("customerid", F.inline(F.filter(F.array(*snapshots), lambda s: s["current"])))
+    rows = rows.fillna({"totalcredit": 0.0, "numcredits": 0, "numcomplaints": 0, "badproduct": False})
+    return rows.select("snapshot", "customerid", "churn", *FEATURES)
+
+
+def _subscriptions_by_day(subs: DataFrame, days: tuple[str, ...], product: str = "4") -> DataFrame:
+    """Per customer with a subscription on one of ``days``: first start, whether one runs on each
+    day and a year later, and what the terms begun before each day say."""
+    dates = sorted({*days, *map(next_year, days)})
+    terms = subs.where(F.col("customerid").isNotNull() & (F.col("startdate") <= date_lit(dates[-1])))
+    # First by product: distinct products are then counted without a copy of the rows for each day.
+    by_product = terms.groupBy("customerid", "productid").agg(
+        F.min("startdate").alias("first_start"),
+        *[F.coalesce(F.max(is_active(d)), F.lit(False)).alias(f"active_{d}") for d in dates],
+        *[F.max(_before("startdate", d, "enddate")).alias(f"last_end_{d}") for d in days],
+        *[F.sum(_before("startdate", d, "totalprice")).alias(f"totalpaid_{d}") for d in days],
+    )
+    by_customer = by_product.groupBy("customerid").agg(
+        F.min("first_start").alias("first_start"),
+        *[F.max(f"active_{d}").alias(f"active_{d}") for d in dates],
+        *[F.max(f"last_end_{d}").alias(f"last_end_{d}") for d in days],
+        *[F.sum(f"totalpaid_{d}").alias(f"totalpaid_{d}") for d in days],
+        *[F.count(_before("first_start", d, "productid")).alias(f"numproducts_{d}") for d in days],
+        *[F.max(_before("first_start", d, "productid") == product).alias(f"badproduct_{d}") for d in days],
+    )
+    return by_customer.where(reduce(Column.__or__, [F.col(f"active_{d}") for d in days]))
+
+
+def _subscription_counts_by_day(subs: DataFrame, days: tuple[str, ...]) -> DataFrame:
+    """Distinct subscriptions of each customer begun before each of ``days``."""
+    begun = subs.where(F.col("customerid").isNotNull() & (F.col("startdate") < date_lit(max(days))))
+    first = begun.groupBy("customerid", "subscriptionid").agg(F.min("startdate").alias("first_start"))
+    return first.groupBy("customerid").agg(
+        *[F.count(_before("first_start", d, "subscriptionid")).alias(f"numsubscriptions_{d}") for d in days]
+    )
+
+
+def _credits_by_day(credit: DataFrame, subs: DataFrame, days: tuple[str, ...]) -> DataFrame:
+    """Complaint credits of each customer before each of ``days``, once per stored row of their subscription."""
+    per_subscription = credits_before(credit, max(days)).groupBy("subscriptionid").agg(
+        *[F.sum(_before("processingdate", d, "amount")).alias(f"totalcredit_{d}") for d in days],
+        *[F.count(_before("processingdate", d, "creditid")).alias(f"numcredits_{d}") for d in days],
+    )
+    holders = subs.where(F.col("customerid").isNotNull()).select("subscriptionid", "customerid")
+    sums = [f"{name}_{d}" for name in ("totalcredit", "numcredits") for d in days]
+    return per_subscription.join(holders, "subscriptionid").groupBy("customerid").agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def _complaints_by_day(complaints: DataFrame, days: tuple[str, ...]) -> DataFrame:
+    """Complaints of each customer before each of ``days``."""
+    known = complaints_before(complaints, max(days)).where(F.col("customerid").isNotNull())
+    return known.groupBy("customerid").agg(
+        *[F.count(_before("complaintdate", d, "complaintid")).alias(f"numcomplaints_{d}") for d in days]
+    )
+
+
+def _before(date: str, day: str, value: str) -> Column:
+    return F.when(F.col(date) < date_lit(day), F.col(value))
 
 
 def build_next_year_churn_panel(
@@ -51,9 +123,16 @@ def build_next_year_churn_panel(
     """Build the given snapshots from catalog tables, replacing those only, and
     register the panel under ``out_dir`` as the catalog table ``table``."""
     path = f"{out_dir}/panel"
+    rows = panel_snapshots(spark.table(subscriptions), spark.table(credit), spark.table(complaints), snapshots)
+    new = f"{path}/_writing/{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy("snapshot").parquet(new)
     for day in snapshots:
-        rows = panel_snapshot(spark.table(subscriptions), spark.table(credit), spark.table(complaints), day)
-        write_table(rows.drop("snapshot"), f"{path}/snapshot={day}")
+        part = f"snapshot={to_date(day).isoformat()}"
+        if path_exists(spark, f"{new}/{part}"):
+            put_in_place(spark, f"{new}/{part}", f"{path}/{part}")
+        else:
+            # Nobody subscribed on that day.
+            write_table(rows.drop("snapshot").limit(0), f"{path}/{part}")
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, path, source="parquet")
     spark.catalog.recoverPartitions(table)

@@ -42,14 +42,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     complete, so a job that fails leaves the earlier table as it was, and ``df`` may read
     it.  The earlier table moves to the folder ``_replaced`` beside it; nothing is deleted.
     """
-    spark = df.sparkSession
     folder, name = path.rstrip("/").rsplit("/", 1)
-    run = uuid.uuid4().hex[:12]
-    new, earlier = f"{folder}/_writing/{name}-{run}", f"{folder}/_replaced/{name}-{run}"
+    new = f"{folder}/_writing/{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(new)
+    put_in_place(df.sparkSession, new, path)
+
+
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move the complete table ``new`` to ``path``; an earlier one moves to ``_replaced`` beside it."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    earlier = f"{folder}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
     replaced = path_exists(spark, path)
     if replaced:
         move(spark, path, earlier)

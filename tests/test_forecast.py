@@ -6,7 +6,7 @@ import os
 from churnkit import queries
 from churnkit.plans import forecast
 from churnkit.plans.storage import new_run_dir
-from churnkit.schemas import FEATURES
+from churnkit.schemas import FEATURES, TABLE_SCHEMAS
 from churnkit.sources import tables
 from tests.oracle import spark_rows
 
@@ -51,3 +51,26 @@ def test_backtest_of_made_up_customers(spark):
         2008: (20, 20, 10, 1.0, 0.5, 1.0),
         2009: (20, 0, 0, None, None, None),
     }
+
+
+def test_more_snapshots_take_no_more_jobs(spark):
+    """All snapshots come from one pass over the tables."""
+    names = {n: f"{n}_for_jobs_test" for n in ("subscriptions", "credit", "complaints")}
+    for name, view in names.items():
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).createOrReplaceTempView(view)
+    # A made-up customer with one term from 2005 to the end of 2009.
+    term = {"subscriptionid": "1", "customerid": "c", "productid": "4", "startdate": dt.date(2005, 3, 1), "enddate": dt.date(2009, 12, 31)}
+    spark.createDataFrame([term], TABLE_SCHEMAS["subscriptions"]).createOrReplaceTempView(names["subscriptions"])
+
+    def jobs(days):
+        out = new_run_dir(spark, "test-panel-jobs")
+        group = "panel_" + out.rsplit("-", 1)[-1]
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            panel = forecast.build_next_year_churn_panel(spark, out, group, days, **names)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {(r.snapshot.isoformat(), r.churn) for r in panel.collect()} == {(d, d == "2009-01-05") for d in days}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(("2006-01-05", "2007-01-05", "2008-01-05", "2009-01-05")) == jobs(("2009-01-05",))
