@@ -25,6 +25,9 @@ from churnkit.schemas import SOURCE_FILES
 SOURCES = ("subscriptions", "complaints", "credit")
 STATES = "_customer_states"
 REFRESHED = "_refreshed_batches"
+ARRIVAL = ("received_at", "batch_id", "line_no")
+#: Columns of a subscription that a customer's state depends on.
+USED = ("subscriptionid", "customerid", "productid", "startdate", "enddate", "totalprice")
 
 
 def of_customers(rows: DataFrame, customers: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -35,8 +38,7 @@ def of_customers(rows: DataFrame, customers: DataFrame, how: str = "left_semi")
 
 def current_subscriptions(typed: DataFrame) -> DataFrame:
     """The newest version of every subscription in the typed table."""
-    arrival = ["received_at", "batch_id", "line_no"]
-    return upsert(typed.where("batch_id is null").drop(*arrival), typed.where("batch_id is not null"), "subscriptionid")
+    return upsert(typed.where("batch_id is null").drop(*ARRIVAL), typed.where("batch_id is not null"), "subscriptionid")
 
 
 def affected_customers(subs: DataFrame, complaints: DataFrame, credit: DataFrame, batches: list[int]) -> DataFrame:
@@ -51,10 +53,12 @@ def affected_customers(subs: DataFrame, complaints: DataFrame, credit: DataFrame
 
 def renewed_states(subs: DataFrame, complaints: DataFrame, credit: DataFrame, customers: DataFrame, cutoff: DateLike) -> DataFrame:
     """The states of the given customers, from their own rows.  All versions of their
-    subscriptions are read, as a newer one may name another customer."""
+    subscriptions are read, as a newer one may name another customer.  The newest ones are
+    stored, without the columns that no state needs: each part of a state reads them."""
+    subs = subs.select(*USED, *ARRIVAL)
     held = of_customers(subs, customers).select("subscriptionid").distinct()
     versions = subs.join(held, "subscriptionid", "left_semi").unionByName(of_customers(subs.where("subscriptionid is null"), customers))
-    own = of_customers(current_subscriptions(versions), customers)
+    own = cut_lineage(of_customers(current_subscriptions(versions), customers))
     paid = credit.join(own.select("subscriptionid").distinct(), "subscriptionid", "left_semi")
     return customer_states(own, paid, of_customers(complaints, customers), cutoff)
 

@@ -104,12 +104,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame
-    reading it back, so later steps neither recompute its plan nor lose it with
-    an executor."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = new_run_dir(spark, "stored")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Store ``df`` in a fresh shared folder and return a DataFrame reading it back, so
+    later steps neither recompute its plan nor lose it with an executor.
+
+    A table rather than ``df.checkpoint()``, which works out the last stage twice and
+    stores its rows uncompressed."""
+    return stored_list(df, "stored")

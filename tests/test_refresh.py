@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import cohorts
 from churnkit.plans.merge import merged_table
-from churnkit.plans.refresh import STATES, refresh_model_table_job
+from churnkit.plans.refresh import STATES, refresh_model_table_job, renewed_states
 from churnkit.plans.storage import new_run_dir, write_table
+from churnkit.schemas import TABLE_SCHEMAS
 from churnkit.sources import feed, tables
 from tests.oracle import spark_rows
 
@@ -39,3 +40,20 @@ def test_a_batch_touches_its_own_customers_only(spark, sf_dir):
     batch = spark.createDataFrame(rows, "batch_id long, source_file string, line_no long, line string").withColumn("received_at", F.lit("2011-01-01").cast("timestamp"))
     found = refresh_model_table_job(spark, stored, batch.select(*lines.columns), out)
     assert {r.customerid for r in found.where("numproducts >= 0").collect()} - {None} == {customer}
+
+
+def test_states_read_the_subscriptions_once(spark, tmp_path):
+    """The newest versions are stored, so the parts of a state don't each work them out."""
+    # A made-up subscription that moves from one customer to another.
+    moved = [("1", "a", None), ("1", "b", 7)]
+    fields = "subscriptionid string, customerid string, batch_id long"
+    typed = spark.createDataFrame(moved, fields).selectExpr(
+        "*", "'4' as productid", "date'2009-01-01' as startdate", "date'2010-12-31' as enddate", "5D as totalprice",
+        "batch_id as line_no", "timestamp'2010-02-01 00:00:00' as received_at",
+    )
+    typed.write.parquet(str(tmp_path / "subscriptions"))
+    none = {name: spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("complaints", "credit")}
+    customers = spark.createDataFrame([("a",), ("b",)], "customerid string")
+    states = renewed_states(spark.read.parquet(str(tmp_path / "subscriptions")), **none, customers=customers, cutoff="2010-01-05")
+    assert not [f for f in states.inputFiles() if str(tmp_path) in f]
+    assert [(r.customerid, r.active, r.totalpaid) for r in states.collect()] == [("b", True, 5.0)]
