@@ -85,8 +85,9 @@ def fit_churn_model(
 ) -> PipelineModel:
     """Fit the L2-penalised logistic regression on complete rows of ``train``.
 
-    Every iteration is one pass over the training rows, so they are cached.  More partitions than cores are merged to about ``rows_per_partition``
-    rows each, which saves every iteration many near-empty tasks.
+    Every iteration is one pass over the training rows, so they are cached, in partitions
+    of at most about ``rows_per_partition`` rows.  More partitions than cores are merged up
+    to that size, which saves every iteration many near-empty tasks.
     """
     rows = with_numeric_features(complete_rows(train, features), features, label).select(*features, "label")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,8 +97,9 @@ def fit_churn_model(
         if n == 0:
             raise ValueError("no complete training rows")
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        parts = min(rows.rdd.getNumPartitions(), max(cores, -(-n // rows_per_partition)))
-        sized = rows.repartition(parts) if parts != rows.rdd.getNumPartitions() else rows
+        found = rows.rdd.getNumPartitions()
+        parts = max(min(found, cores), -(-n // rows_per_partition))
+        sized = rows.repartition(parts) if parts != found else rows
         if sized is not rows:
             sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
             sized.count()

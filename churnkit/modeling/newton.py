@@ -13,25 +13,41 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.storagelevel import StorageLevel
 
 
-def _sums(rows: DataFrame, features: tuple[str, ...], label: str, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _packed(rows: DataFrame, features: tuple[str, ...], label: str) -> DataFrame:
+    """``rows`` as blocks of numbers (features, a one for the intercept, label), which every
+    pass reads as they are instead of converting each row again."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = [batch.column(f).to_numpy(zero_copy_only=False) for f in features]
+            y = batch.column(label).to_numpy(zero_copy_only=False)
+            block = np.column_stack([*x, np.ones(batch.num_rows), y])
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block.tobytes()], pa.binary())})
+
+    return rows.mapInArrow(pack, "block binary")
+
+
+def _sums(blocks: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Logistic loss of ``weights`` (the intercept last), its gradient and second derivatives."""
     size = len(weights)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 + size + size * size)
         for batch in batches:
-            x = np.column_stack([*(batch.column(f).to_numpy(zero_copy_only=False) for f in features), np.ones(batch.num_rows)])
-            y = batch.column(label).to_numpy(zero_copy_only=False)
-            z = x @ weights
-            p = np.exp(-np.logaddexp(0, -z))
-            total[0] += (np.logaddexp(0, z) - y * z).sum()
-            total[1 : 1 + size] += x.T @ (p - y)
-            total[1 + size :] += (x.T @ (x * (p * np.exp(-np.logaddexp(0, z)))[:, None])).ravel()
+            for block in batch.column("block"):
+                table = np.frombuffer(block.as_buffer()).reshape(-1, size + 1)
+                x, y = table[:, :size], table[:, size]
+                z = x @ weights
+                p = np.exp(-np.logaddexp(0, -z))
+                total[0] += (np.logaddexp(0, z) - y * z).sum()
+                total[1 : 1 + size] += x.T @ (p - y)
+                total[1 + size :] += (x.T @ (x * (p * np.exp(-np.logaddexp(0, z)))[:, None])).ravel()
         yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tolist()], pa.list_(pa.float64()))})
 
-    total = np.sum([r.sums for r in rows.mapInArrow(partial, "sums array<double>").collect()], axis=0)
+    total = np.sum([r.sums for r in blocks.mapInArrow(partial, "sums array<double>").collect()], axis=0)
     return total[0], total[1 : 1 + size], total[1 + size :].reshape(size, size)
 
 
@@ -40,10 +56,18 @@ def minimise(
 ) -> np.ndarray:
     """Coefficients and, last, the intercept that minimise ``0.5 * |w|^2 + c * loss`` over
     ``rows``, which hold numbers only and both labels."""
-    penalty = np.append(np.ones(len(features)), 0.0)
+    blocks = _packed(rows, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _newton(blocks, len(features), c, max_iter, tol)
+    finally:
+        blocks.unpersist()
+
+
+def _newton(blocks: DataFrame, n_features: int, c: float, max_iter: int, tol: float) -> np.ndarray:
+    penalty = np.append(np.ones(n_features), 0.0)
 
     def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        loss, gradient, curvature = _sums(rows, features, label, weights)
+        loss, gradient, curvature = _sums(blocks, weights)
         return 0.5 * penalty @ weights**2 + c * loss, penalty * weights + c * gradient, np.diag(penalty) + c * curvature
 
     weights = np.zeros(len(penalty))

@@ -104,3 +104,12 @@ def test_fit_takes_few_passes_beside_a_reseller(spark, monkeypatch):
     # At the optimum the gradient is zero, measured against the size of its terms.
     assert np.all(np.abs(w + x.T @ (p - y)) <= 1e-6 * (np.abs(x).T @ np.abs(p - y) + 1))
     assert abs((p - y).sum()) < 1e-4
+
+
+def test_passes_read_packed_rows_in_partitions_of_bounded_size(spark, monkeypatch):
+    # Made-up customers, all in one partition.
+    people = [(i % 3 == 0, 1 + i % 4, 30 * (i % 50), 1 + i % 7, 10.0 * (i % 90), float(i % 5), i % 3, i % 6, i % 2 == 0) for i in range(3000)]
+    read, sums = [], newton._sums
+    monkeypatch.setattr(newton, "_sums", lambda rows, *args: read.append(rows) or sums(rows, *args))
+    model.fit_churn_model(spark.createDataFrame(people, ["churn", *FEATURES]).coalesce(1), rows_per_partition=500)
+    assert {(*rows.columns, rows.rdd.getNumPartitions()) for rows in read} == {("block", 6)}
