@@ -10,7 +10,7 @@ row per task before it is exchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, days_between
@@ -136,3 +136,27 @@ def product_flag_per_customer(subs: DataFrame, product: str = "4") -> DataFrame:
         .groupBy("customerid")
         .agg(F.coalesce(F.max(F.col("productid") == F.lit(product)), F.lit(False)).alias("badproduct"))
     )
+
+
+def credits_by_day(credit: DataFrame, subs: DataFrame, days: tuple[str, ...]) -> DataFrame:
+    """Complaint credits of each customer before each of ``days``, once per stored row of their subscription."""
+    per_subscription = credits_before(credit, max(days)).groupBy("subscriptionid").agg(
+        *[F.sum(value_before("processingdate", d, "amount")).alias(f"totalcredit_{d}") for d in days],
+        *[F.count(value_before("processingdate", d, "creditid")).alias(f"numcredits_{d}") for d in days],
+    )
+    holders = subs.where(F.col("customerid").isNotNull()).select("subscriptionid", "customerid")
+    sums = [f"{name}_{d}" for name in ("totalcredit", "numcredits") for d in days]
+    return per_subscription.join(holders, "subscriptionid").groupBy("customerid").agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def complaints_by_day(complaints: DataFrame, days: tuple[str, ...]) -> DataFrame:
+    """Complaints of each customer before each of ``days``."""
+    known = complaints_before(complaints, max(days)).where(F.col("customerid").isNotNull())
+    return known.groupBy("customerid").agg(
+        *[F.count(value_before("complaintdate", d, "complaintid")).alias(f"numcomplaints_{d}") for d in days]
+    )
+
+
+def value_before(date: str, day: str, value: str) -> Column:
+    """``value`` of the rows dated before ``day``, otherwise NULL."""
+    return F.when(F.col(date) < date_lit(day), F.col(value))

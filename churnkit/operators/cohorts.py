@@ -30,12 +30,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, days_between
-from churnkit.operators.aggregates import credits_per_customer, prior_complaints_per_customer
+from churnkit.functions.dates import DEFAULT_CUTOFF, DateLike, date_lit, days_between, to_date
+from churnkit.operators.aggregates import (
+    complaints_by_day,
+    credits_by_day,
+    credits_per_customer,
+    prior_complaints_per_customer,
+)
 from churnkit.operators.filters import complaints_before, is_active
 from churnkit.schemas import FEATURES
 
 SUBSCRIPTION_FEATURES = ("numproducts", "customerlifetime", "numsubscriptions", "totalpaid")
+DATED_FEATURES = ("totalcredit", "numcredits", "numcomplaints")
 
 
 def customer_summary(
@@ -43,6 +49,7 @@ def customer_summary(
     cutoff: DateLike = DEFAULT_CUTOFF,
     product: str = "4",
     features_before_cutoff: bool = False,
+    later: DateLike | None = None,
 ) -> DataFrame:
     """One row per customerid (NULL group included) with label inputs and features.
 
@@ -51,7 +58,8 @@ def customer_summary(
 
     With ``features_before_cutoff`` the five subscription features use only
     terms begun strictly before the cutoff (no look-ahead); label inputs always
-    use every row.
+    use every row.  With a ``later`` date, ``active_later`` tells whether a term is
+    active then.
 
     The two exact distinct counts are two aggregates, each with a single
     distinct column, so Spark plans neither with an Expand that copies every
@@ -76,6 +84,7 @@ def customer_summary(
         F.coalesce(F.max(scoped(F.col("productid") == F.lit(product))), F.lit(False)).alias(
             "badproduct"
         ),
+        *([] if later is None else [F.coalesce(F.max(is_active(later)), F.lit(False)).alias("active_later")]),
     )
     ids = subs.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
         F.count_distinct(scoped(F.col("subscriptionid"))).alias("numsubscriptions")
@@ -89,6 +98,7 @@ def customer_summary(
         F.coalesce(F.col("first_start") < t, F.lit(False)).alias("labelled"),
         *SUBSCRIPTION_FEATURES,
         "badproduct",
+        *([] if later is None else ["active_later"]),
     )
 
 
@@ -269,13 +279,38 @@ def with_credits_and_complaints(
     )
 
 
-def retained_features(
-    subs: DataFrame, credit: DataFrame, complaints: DataFrame, cutoff: DateLike = DEFAULT_CUTOFF
+def labelled_and_retained(
+    subs: DataFrame, credit: DataFrame, complaints: DataFrame, cutoff: DateLike, later: DateLike
 ) -> DataFrame:
-    """The eight features of every retained customer, also of those whose first term
-    starts on the cutoff and who therefore have no label."""
-    retained = retained_summary(subs, cutoff)
-    return with_credits_and_complaints(retained, subs, credit, complaints, cutoff).select("customerid", *FEATURES)
+    """One row per customer for a model fitted at ``cutoff`` and applied at ``later``.
+
+    ``labelled`` and ``churn`` are those of the modelling table at ``cutoff``; ``retained``
+    tells whether the customer is retained at ``later``, also if its first term starts on
+    that day.  The features from subscriptions are the same on both dates; those from
+    credits and complaints have a column for each date, such as ``numcredits_2010-01-05``.
+    Each table is read and shuffled for both dates at once."""
+    days = tuple(dict.fromkeys(to_date(d).isoformat() for d in (cutoff, later)))
+    summary = customer_summary(subs, cutoff, later=later).where(F.col("customerid").isNotNull())
+    null_active, null_late = null_customer_facts(subs, cutoff)
+    _, null_late_then = null_customer_facts(subs, later)
+    late_then = F.coalesce(F.col("first_start") > date_lit(later), F.lit(False))
+    joined = summary.join(credits_by_day(credit, subs, days), "customerid", "left")
+    joined = joined.join(complaints_by_day(complaints, days), "customerid", "left")
+    return joined.select(
+        "customerid",
+        "labelled",
+        _churned(null_active, null_late).alias("churn"),
+        (F.col("active_later") & ~late_then & ~null_late_then).alias("retained"),
+        *SUBSCRIPTION_FEATURES,
+        "badproduct",
+        *[F.coalesce(F.col(f"{f}_{d}"), F.lit(0)).alias(f"{f}_{d}") for f in DATED_FEATURES for d in days],
+    )
+
+
+def features_on(customers: DataFrame, day: DateLike) -> DataFrame:
+    """Rows of ``labelled_and_retained`` with the eight features as of ``day``, one of its dates."""
+    dated = {f: F.col(f"{f}_{to_date(day).isoformat()}") for f in DATED_FEATURES}
+    return customers.select("customerid", "churn", *[dated.get(f, F.col(f)).alias(f) for f in FEATURES])
 
 
 def customer_states(

@@ -86,8 +86,10 @@ def score_at_later_cutoff(
     """Fit at ``cutoff`` on every complete modelling row, then score every customer
     retained at ``score_date`` whose features at that date are complete; rank them
     by churn probability (1 = most at risk)."""
-    fitted = model.fit_churn_model(cohorts.model_table(subs, credit, complaints, cutoff))
-    candidates = cohorts.retained_features(subs, credit, complaints, score_date)
+    # Fitting and scoring both read these rows: they are worked out once.
+    customers = cut_lineage(cohorts.labelled_and_retained(subs, credit, complaints, cutoff, score_date))
+    fitted = model.fit_churn_model(cohorts.features_on(customers.where("labelled"), cutoff))
+    candidates = cohorts.features_on(customers.where("retained"), score_date)
     scored = model.predict_churn(fitted, candidates, keep=("customerid",)).select("customerid", "probability")
     # Ranking reads the scores three times (quantiles, value counts, join back).
     scored = cut_lineage(scored)

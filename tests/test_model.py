@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnkit import queries
 from churnkit.modeling import evaluation, model, newton
+from churnkit.operators import cohorts
 from churnkit.schemas import FEATURES
 
 
@@ -113,3 +114,11 @@ def test_passes_read_packed_rows_in_partitions_of_bounded_size(spark, monkeypatc
     monkeypatch.setattr(newton, "_sums", lambda rows, *args: read.append(rows) or sums(rows, *args))
     model.fit_churn_model(spark.createDataFrame(people, ["churn", *FEATURES]).coalesce(1), rows_per_partition=500)
     assert {(*rows.columns, rows.rdd.getNumPartitions()) for rows in read} == {("block", 6)}
+
+
+def test_later_scores_summarise_the_customers_once(spark, data_root, monkeypatch):
+    """One summary serves the fit at the cutoff and the scores at the later date."""
+    calls, summary = [], cohorts.customer_summary
+    monkeypatch.setattr(cohorts, "customer_summary", lambda *args, **kw: calls.append(1) or summary(*args, **kw))
+    assert queries.score_customers_at_later_cutoff(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(calls) == 1
