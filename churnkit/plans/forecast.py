@@ -10,15 +10,18 @@ compares its forecast for the next one with what happened.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import date_lit, days_between, to_date
 from churnkit.modeling import model
-from churnkit.operators.filters import complaints_before, credits_before, is_active
+from churnkit.operators.aggregates import complaints_by_day, credits_by_day, value_before
+from churnkit.operators.filters import is_active
 from churnkit.plans.storage import path_exists, put_in_place, write_table
 from churnkit.schemas import FEATURES
 
@@ -39,8 +42,8 @@ def panel_snapshots(subs: DataFrame, credit: DataFrame, complaints: DataFrame, d
     days = tuple(dict.fromkeys(to_date(d).isoformat() for d in days))
     by_customer = _subscriptions_by_day(subs, days)
     joined = by_customer.join(_subscription_counts_by_day(subs, days), "customerid", "left")
-    joined = joined.join(_credits_by_day(credit, subs, days), "customerid", "left")
-    joined = joined.join(_complaints_by_day(complaints, days), "customerid", "left")
+    joined = joined.join(credits_by_day(credit, subs, days), "customerid", "left")
+    joined = joined.join(complaints_by_day(complaints, days), "customerid", "left")
     snapshots = [
         F.struct(
             date_lit(day).alias("snapshot"),
@@ -65,16 +68,16 @@ def _subscriptions_by_day(subs: DataFrame, days: tuple[str, ...], product: str =
     by_product = terms.groupBy("customerid", "productid").agg(
         F.min("startdate").alias("first_start"),
         *[F.coalesce(F.max(is_active(d)), F.lit(False)).alias(f"active_{d}") for d in dates],
-        *[F.max(_before("startdate", d, "enddate")).alias(f"last_end_{d}") for d in days],
-        *[F.sum(_before("startdate", d, "totalprice")).alias(f"totalpaid_{d}") for d in days],
+        *[F.max(value_before("startdate", d, "enddate")).alias(f"last_end_{d}") for d in days],
+        *[F.sum(value_before("startdate", d, "totalprice")).alias(f"totalpaid_{d}") for d in days],
     )
     by_customer = by_product.groupBy("customerid").agg(
         F.min("first_start").alias("first_start"),
         *[F.max(f"active_{d}").alias(f"active_{d}") for d in dates],
         *[F.max(f"last_end_{d}").alias(f"last_end_{d}") for d in days],
         *[F.sum(f"totalpaid_{d}").alias(f"totalpaid_{d}") for d in days],
-        *[F.count(_before("first_start", d, "productid")).alias(f"numproducts_{d}") for d in days],
-        *[F.max(_before("first_start", d, "productid") == product).alias(f"badproduct_{d}") for d in days],
+        *[F.count(value_before("first_start", d, "productid")).alias(f"numproducts_{d}") for d in days],
+        *[F.max(value_before("first_start", d, "productid") == product).alias(f"badproduct_{d}") for d in days],
     )
     return by_customer.where(reduce(Column.__or__, [F.col(f"active_{d}") for d in days]))
 
@@ -84,33 +87,10 @@ def _subscription_counts_by_day(subs: DataFrame, days: tuple[str, ...]) -> DataF
     begun = subs.where(F.col("customerid").isNotNull() & (F.col("startdate") < date_lit(max(days))))
     first = begun.groupBy("customerid", "subscriptionid").agg(F.min("startdate").alias("first_start"))
     return first.groupBy("customerid").agg(
-        *[F.count(_before("first_start", d, "subscriptionid")).alias(f"numsubscriptions_{d}") for d in days]
+        *[F.count(value_before("first_start", d, "subscriptionid")).alias(f"numsubscriptions_{d}") for d in days]
     )
 
 
-def _credits_by_day(credit: DataFrame, subs: DataFrame, days: tuple[str, ...]) -> DataFrame:
-    """Complaint credits of each customer before each of ``days``, once per stored row of their subscription."""
-    per_subscription = credits_before(credit, max(days)).groupBy("subscriptionid").agg(
-        *[F.sum(_before("processingdate", d, "amount")).alias(f"totalcredit_{d}") for d in days],
-        *[F.count(_before("processingdate", d, "creditid")).alias(f"numcredits_{d}") for d in days],
-    )
-    holders = subs.where(F.col("customerid").isNotNull()).select("subscriptionid", "customerid")
-    sums = [f"{name}_{d}" for name in ("totalcredit", "numcredits") for d in days]
-    return per_subscription.join(holders, "subscriptionid").groupBy("customerid").agg(*[F.sum(c).alias(c) for c in sums])
-
-
-def _complaints_by_day(complaints: DataFrame, days: tuple[str, ...]) -> DataFrame:
-    """Complaints of each customer before each of ``days``."""
-    known = complaints_before(complaints, max(days)).where(F.col("customerid").isNotNull())
-    return known.groupBy("customerid").agg(
-        *[F.count(_before("complaintdate", d, "complaintid")).alias(f"numcomplaints_{d}") for d in days]
-    )
-
-
-def _before(date: str, day: str, value: str) -> Column:
-    return F.when(F.col(date) < date_lit(day), F.col(value))
-
-
 def build_next_year_churn_panel(
     spark: SparkSession,
     out_dir: str,
@@ -163,9 +143,21 @@ def backtest_snapshot(panel: DataFrame, earlier: str, day: str, model_path: str)
     )
 
 
-def backtest_next_year_churn(panel: DataFrame, out_dir: str, snapshots: tuple[str, ...] = SNAPSHOTS) -> DataFrame:
-    """Backtest every snapshot but the first; stores each year's model and the report."""
-    for earlier, day in zip(snapshots, snapshots[1:], strict=False):
+def backtest_next_year_churn(
+    panel: DataFrame, out_dir: str, snapshots: tuple[str, ...] = SNAPSHOTS, years_at_once: int = 3
+) -> DataFrame:
+    """Backtest every snapshot but the first; stores each year's model and the report.
+
+    The years don't depend on each other.  A fit is many short passes, so a few years run at
+    a time and fill the cores that one year leaves idle."""
+    spark = panel.sparkSession
+
+    def backtest(earlier: str, day: str) -> None:
         report = backtest_snapshot(panel, earlier, day, f"{out_dir}/models/{day}")
         write_table(report, f"{out_dir}/report/{day}")
-    return panel.sparkSession.read.parquet(*[f"{out_dir}/report/{day}" for day in snapshots[1:]])
+
+    with ThreadPoolExecutor(years_at_once) as pool:
+        years = zip(snapshots, snapshots[1:], strict=False)
+        for year in [pool.submit(inheritable_thread_target(spark)(backtest), *pair) for pair in years]:
+            year.result()
+    return spark.read.parquet(*[f"{out_dir}/report/{day}" for day in snapshots[1:]])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 from churnkit import queries
 from churnkit.plans import forecast
@@ -74,3 +75,15 @@ def test_more_snapshots_take_no_more_jobs(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs(("2006-01-05", "2007-01-05", "2008-01-05", "2009-01-05")) == jobs(("2009-01-05",))
+
+
+def test_years_of_the_backtest_run_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def report(panel, earlier, day, model_path):
+        both.wait()
+        return panel.select("id").limit(1)
+
+    monkeypatch.setattr(forecast, "backtest_snapshot", report)
+    days = ("2006-01-05", "2007-01-05", "2008-01-05")
+    assert forecast.backtest_next_year_churn(spark.range(3), new_run_dir(spark, "test-years"), days).count() == 2
