@@ -38,27 +38,35 @@ def panel_snapshots(subs: DataFrame, credit: DataFrame, complaints: DataFrame, d
     (no subscription runs a year later) and the eight features known on that day.
 
     Each table is read and shuffled once, however many days there are: every aggregate has
-    one column for each day, and a customer's days become rows at the end only."""
+    one column for each day, and a customer's days become rows at the end only.  The joins
+    carry a feature's days as one array: rows of dozens of columns make them slower."""
     days = tuple(dict.fromkeys(to_date(d).isoformat() for d in days))
-    by_customer = _subscriptions_by_day(subs, days)
-    joined = by_customer.join(_subscription_counts_by_day(subs, days), "customerid", "left")
-    joined = joined.join(credits_by_day(credit, subs, days), "customerid", "left")
-    joined = joined.join(complaints_by_day(complaints, days), "customerid", "left")
-    snapshots = [
-        F.struct(
-            date_lit(day).alias("snapshot"),
-            (F.col(f"active_{day}") & (F.col("first_start") < date_lit(day))).alias("current"),
-            (~F.col(f"active_{next_year(day)}")).alias("churn"),
-            days_between(F.col(f"last_end_{day}"), F.col("first_start")).alias("customerlifetime"),
-            *[F.col(f"{f}_{day}").alias(f) for f in FEATURES if f != "customerlifetime"],
-        )
-        for day in days
-    ]
-    rows = joined.select("customerid", F.inline(F.filter(F.array(*snapshots), lambda s: s["current"])))
+    joined = _subscriptions_by_day(subs, days)
+    for by_day, names in (
+        (_subscription_counts_by_day(subs, days), ("numsubscriptions",)),
+        (credits_by_day(credit, subs, days), ("totalcredit", "numcredits")),
+        (complaints_by_day(complaints, days), ("numcomplaints",)),
+    ):
+        joined = joined.join(_in_arrays(by_day, days, *names), "customerid", "left")
+    i = F.col("i")
+    rows = joined.select("*", F.posexplode("active").alias("i", "current"))
+    rows = rows.withColumn("snapshot", F.array(*map(date_lit, days))[i])
+    rows = rows.where(F.col("current") & (F.col("first_start") < F.col("snapshot"))).select(
+        "snapshot",
+        "customerid",
+        (~F.col("active_next_year")[i]).alias("churn"),
+        days_between(F.col("last_end")[i], F.col("first_start")).alias("customerlifetime"),
+        *[F.col(f)[i].alias(f) for f in FEATURES if f != "customerlifetime"],
+    )
     rows = rows.fillna({"totalcredit": 0.0, "numcredits": 0, "numcomplaints": 0, "badproduct": False})
     return rows.select("snapshot", "customerid", "churn", *FEATURES)
 
 
+def _in_arrays(by_day: DataFrame, days: tuple[str, ...], *names: str) -> DataFrame:
+    """For each customer, the columns ``<name>_<day>`` as one array ``<name>`` in the order of ``days``."""
+    return by_day.select("customerid", *[F.array(*[f"{name}_{d}" for d in days]).alias(name) for name in names])
+
+
 def _subscriptions_by_day(subs: DataFrame, days: tuple[str, ...], product: str = "4") -> DataFrame:
     """Per customer with a subscription on one of ``days``: first start, whether one runs on each
     day and a year later, and what the terms begun before each day say."""
@@ -79,7 +87,14 @@ def _subscriptions_by_day(subs: DataFrame, days: tuple[str, ...], product: str =
         *[F.count(value_before("first_start", d, "productid")).alias(f"numproducts_{d}") for d in days],
         *[F.max(value_before("first_start", d, "productid") == product).alias(f"badproduct_{d}") for d in days],
     )
-    return by_customer.where(reduce(Column.__or__, [F.col(f"active_{d}") for d in days]))
+    subscribed = by_customer.where(reduce(Column.__or__, [F.col(f"active_{d}") for d in days]))
+    names = ("active", "last_end", "totalpaid", "numproducts", "badproduct")
+    return subscribed.select(
+        "customerid",
+        "first_start",
+        F.array(*[f"active_{next_year(d)}" for d in days]).alias("active_next_year"),
+        *[F.array(*[f"{name}_{d}" for d in days]).alias(name) for name in names],
+    )
 
 
 def _subscription_counts_by_day(subs: DataFrame, days: tuple[str, ...]) -> DataFrame:
@@ -130,7 +145,7 @@ def backtest_snapshot(panel: DataFrame, earlier: str, day: str, model_path: str)
     if asked.n and 0 < seen.churned < seen.n:
         fitted = model.fit_churn_model(train)
         fitted.write().overwrite().save(model_path)
-        scored = model.predict_churn(fitted, test).persist()
+        scored = model.predict_churn(fitted, test, keep=("churn",)).persist()
         accuracy = scored.agg(F.avg((F.col("predicted") == F.col("churn")).cast("double"))).first()[0]
         if 0 < asked.churned < asked.n:
             label = scored.select("probability", F.col("churn").cast("double").alias("label"))

@@ -77,6 +77,21 @@ def test_more_snapshots_take_no_more_jobs(spark):
     assert jobs(("2006-01-05", "2007-01-05", "2008-01-05", "2009-01-05")) == jobs(("2009-01-05",))
 
 
+def test_joins_of_the_panel_are_as_narrow_for_many_days(spark):
+    subs, credit, complaints = (spark.createDataFrame([], TABLE_SCHEMAS[t]) for t in ("subscriptions", "credit", "complaints"))
+
+    def widths(plan):
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        own = [plan.output().size()] if plan.nodeName() == "Join" else []
+        return own + [w for child in children for w in widths(child)]
+
+    def joins(days):
+        rows = forecast.panel_snapshots(subs, credit, complaints, days)
+        return widths(rows._jdf.queryExecution().analyzed())[:3]
+
+    assert joins(forecast.SNAPSHOTS) == joins(forecast.SNAPSHOTS[:1])
+
+
 def test_years_of_the_backtest_run_side_by_side(spark, monkeypatch):
     both = threading.Barrier(2, timeout=30)
 
